@@ -1,0 +1,69 @@
+"""Projections, filters, casts and whole-row de-duplication."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project(df: DataFrame, exprs: dict | None = None, rename: dict | None = None, drop=(), keep=None) -> DataFrame:
+    """Keep columns, derive new ones, rename and drop in one projection."""
+    out = df.select(*keep) if keep else df
+    if exprs:
+        out = out.withColumns(exprs)
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    if drop:
+        out = out.drop(*drop)
+    return out
+
+
+def normalize_columns(df: DataFrame, case: str = "lower") -> DataFrame:
+    """Lower- or upper-case every column name."""
+    names = [c.lower() if case == "lower" else c.upper() for c in df.columns]
+    return df.toDF(*names)
+
+
+def filter_rows(df: DataFrame, predicate) -> DataFrame:
+    """Rows where the predicate is true (NULL is not true). Accepts a Column or SQL text."""
+    return df.where(predicate if isinstance(predicate, Column) else F.expr(predicate))
+
+
+def filter_text(df: DataFrame, col: str, like=None, regex=None, prefix=None, contains_any=()) -> DataFrame:
+    """Rows whose text matches a LIKE pattern, a regex, a prefix or any of several substrings."""
+    c = F.col(col)
+    cond = F.lit(True)
+    if like is not None:
+        cond = cond & c.like(like)
+    if regex is not None:
+        cond = cond & c.rlike(regex)
+    if prefix is not None:
+        cond = cond & c.startswith(prefix)
+    if contains_any:
+        any_hit = None
+        for s in contains_any:
+            any_hit = c.contains(s) if any_hit is None else any_hit | c.contains(s)
+        cond = cond & any_hit
+    return df.where(cond)
+
+
+def fill_nulls(df: DataFrame, defaults: dict | None = None, by_type: dict | None = None) -> DataFrame:
+    """Replace NULLs by column (`defaults`) or by Spark type name (`by_type`, e.g. {'string': ''})."""
+    values = dict(defaults or {})
+    for name, typ in df.dtypes:
+        base = typ.split("(")[0]
+        if by_type and base in by_type and name not in values:
+            values[name] = by_type[base]
+    if not values:
+        return df
+    return df.withColumns({k: F.coalesce(F.col(k), F.lit(v).cast(dict(df.dtypes)[k])) for k, v in values.items()})
+
+
+def cast_columns(df: DataFrame, types: dict) -> DataFrame:
+    """Cast columns; values that cannot be cast become NULL instead of failing."""
+    return df.withColumns({k: F.col(k).try_cast(v) for k, v in types.items()})
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row de-duplication (exact repeats collapse to one row)."""
+    return df.distinct()
