@@ -156,3 +156,18 @@ def ntile_groups(df: DataFrame, order, n: int, name: str = "tile") -> DataFrame:
         rem + F.floor((F.col("_pos") - 1 - big) / q) + 1
     )
     return pos.withColumn(name, tile.cast("int")).drop("_n")
+
+
+def group_positions(df: DataFrame, keys, order, name: str = "rank") -> DataFrame:
+    """1-based row number within each group under a total order, safe for hot groups.
+
+    Instead of a window partitioned by the group (one task per group), rows
+    are numbered globally by (group, order) with `global_positions`, which
+    range-partitions and so splits a group holding a third of the rows over
+    many tasks; each group's first position comes from a grouped min.
+    """
+    k = _keys(keys)
+    pos = global_positions(df, [*[F.col(c) for c in k], *_order(order)])
+    first = pos.groupBy(*k).agg(F.min("_pos").alias("_first"))
+    out = pos.join(first, k)
+    return out.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_pos", "_first", "_n")
