@@ -102,8 +102,14 @@ def unique_claims(t: Tables) -> DataFrame:
     c = t.claim_det
     decided = F.when(F.col("clm_stat_code").isin("A", "D"), 0).otherwise(1)
     ranked = c.withColumn("_pref", decided)
-    order = [F.col("_pref"), F.col("clm_stat_code"), F.col("clm_aprov_dt").desc_nulls_last(), F.col("clm_recv_dt"), F.col("cli_num"), F.col("pol_num")]
-    return pick_per_key(ranked, "clm_id", order).drop("_pref")
+    return pick_per_key(ranked, "clm_id", claim_row_order(c.columns)).drop("_pref")
+
+
+def claim_row_order(columns) -> list:
+    """Total order of a claim's rows: decided first, latest approval, then every other column."""
+    head = ["clm_stat_code", "clm_aprov_dt", "clm_recv_dt"]
+    rest = [F.col(c).asc_nulls_last() for c in columns if c not in head + ["clm_id", "_pref"]]
+    return [F.col("_pref"), F.col("clm_stat_code"), F.col("clm_aprov_dt").desc_nulls_last(), F.col("clm_recv_dt").desc_nulls_last(), *rest]
 
 
 def valid_hits(t: Tables) -> DataFrame:
