@@ -45,7 +45,7 @@ def committed_batches(spark: SparkSession, log_dir: str) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Newest row per key by `order`; ties between different rows are broken by their values."""
     tie = [F.col(c) for c in df.columns if c not in (key, order)]
-    w = Window.partitionBy(key).orderBy(F.col(order).desc(), *[c.asc_nulls_first() for c in tie])
+    w = Window.partitionBy(key).orderBy(F.col(order).desc(), *[c.asc_nulls_last() for c in tie])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

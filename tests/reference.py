@@ -10,12 +10,13 @@ from decimal import Decimal
 
 import duckdb
 
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "lifelens", "plans")
+LIB_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "lifelens")
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL files of the library, keyed by the report they state."""
     out = {}
-    for path in sorted(glob.glob(os.path.join(SQL_DIR, "*.sql"))):
+    for path in sorted(glob.glob(os.path.join(LIB_DIR, "*", "*.sql"))):
         with open(path, encoding="utf-8") as fh:
             out[os.path.splitext(os.path.basename(path))[0]] = fh.read()
     return out
