@@ -203,10 +203,14 @@ def preapproval_eligibility(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> Da
 
 def exclusion_funnel(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """For each exclusion rule applied to the whole owner population independently: owners hit,
-    percent and owners remaining."""
+    percent and owners remaining.
+
+    Rule hits are reduced to one row per owner with a flag per rule, then one
+    global aggregate counts the population and every rule at once; the result
+    is unpivoted to one row per rule.
+    """
     snap = snapshot(t, as_of).select("pol_num", "po_num", "pol_stat_cd")
     pols = snap.select("pol_num", "po_num")
-    total = snap.agg(F.count_distinct("po_num").alias("total")).withColumn("_k", F.lit(1))
     hits = (
         t.claim_det.select("pol_num").join(pols, "pol_num").select("po_num").withColumn("rule", F.lit("HAS_CLAIM"))
         .unionByName(t.cvg_dtl.where(F.col("face_ratg") > 100).select("pol_num").join(pols, "pol_num").select("po_num").withColumn("rule", F.lit("RATED")))
@@ -215,11 +219,13 @@ def exclusion_funnel(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame
             t.cvg_dtl.where(F.col("smkr_code") == "Y").select("pol_num", "cli_num").join(pols, "pol_num").where(F.col("cli_num") == F.col("po_num")).select("po_num").withColumn("rule", F.lit("SMOKER"))
         )
     )
-    rules = hits.sparkSession.createDataFrame([(r,) for r in ("HAS_CLAIM", "RATED", "DECLINED", "SMOKER")], "rule string")
-    per_rule = hits.groupBy("rule").agg(F.count_distinct("po_num").alias("hit"))
-    out = rules.join(per_rule, "rule", "left").withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    hit = F.coalesce("hit", F.lit(0)).cast("bigint")
-    return out.select("rule", F.col("total").cast("bigint").alias("total"), hit.alias("hit"), F.try_divide(100.0 * hit, F.col("total").cast("double")).alias("pct_hit"), (F.col("total") - hit).cast("bigint").alias("remaining"))
+    rules = ["HAS_CLAIM", "RATED", "DECLINED", "SMOKER"]
+    flags = hits.groupBy("po_num").agg(*[F.bool_or(F.col("rule") == r).alias(r) for r in rules])
+    owners = snap.select("po_num").distinct().join(flags, "po_num", "left")
+    counts = owners.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(F.coalesce(F.col(r), F.lit(False))).alias(r) for r in rules])
+    long = counts.unpivot(["total"], rules, "rule", "hit")
+    hit = F.col("hit").cast("bigint")
+    return long.select("rule", F.col("total").cast("bigint").alias("total"), hit.alias("hit"), F.try_divide(100.0 * hit, F.col("total").cast("double")).alias("pct_hit"), (F.col("total") - hit).cast("bigint").alias("remaining"))
 
 
 def _title_rank(cfg: Config):
