@@ -77,7 +77,7 @@ def join_snapshot(events: DataFrame, snapshots: DataFrame, keys, event_date: str
     return ev.join(sn, k + ["_snap"], how).withColumnRenamed("_snap", "snap_date")
 
 
-def join_asof(left: DataFrame, right: DataFrame, keys, left_at: str, right_at: str, right_cols: Sequence[str], how: str = "left", max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_asof(left: DataFrame, right: DataFrame, keys, left_at: str, right_at: str, right_cols: Sequence[str], how: str = "left", max_broadcast_rows: int = BROADCAST_ROWS, right_is_small: bool | None = None) -> DataFrame:
     """For each left row, the right row with the latest right_at <= left_at on the same keys.
 
     The right side is turned into validity intervals [right_at, next right_at)
@@ -86,13 +86,15 @@ def join_asof(left: DataFrame, right: DataFrame, keys, left_at: str, right_at: s
     keys: a bounded right side is broadcast (no shuffle of the left side at
     all); a large one gives a sort-merge join whose hot keys AQE splits.
     Right rows with equal right_at on a key are ordered by their values so the
-    pick is deterministic.
+    pick is deterministic. `right_is_small` skips the row-bound check when the
+    caller has already proven (True) or ruled out (False) that bound.
     """
     k = _keys(keys)
     extra = [c for c in right_cols if c != right_at]
     w = Window.partitionBy(*k).orderBy(F.col(right_at), *[F.col(c) for c in extra])
     r = right.select(*k, F.col(right_at).alias("_from"), *[F.col(c) for c in right_cols]).withColumn("_to", F.lead("_from").over(w))
-    r = broadcast_if_small(r, max_broadcast_rows).alias("_r")
+    small = is_small(right, max_broadcast_rows) if right_is_small is None else right_is_small
+    r = (F.broadcast(r) if small else r).alias("_r")
     l_ = left.alias("_l")
     cond = [F.col(f"_l.{c}") == F.col(f"_r.{c}") for c in k]
     at = F.col(f"_l.{left_at}")
@@ -109,14 +111,14 @@ def join_interval(left: DataFrame, right: DataFrame, keys, at: str, lo: str, hi:
     return out.drop(*[right[c] for c in k])
 
 
-def join_effective(facts: DataFrame, rates: DataFrame, keys, at: str, eff: str, value: str, months: int = 3, fallback: DataFrame | None = None) -> DataFrame:
+def join_effective(facts: DataFrame, rates: DataFrame, keys, at: str, eff: str, value: str, months: int = 3, fallback: DataFrame | None = None, rates_are_small: bool | None = None) -> DataFrame:
     """Rate effective at `at`: the latest `eff` <= at, used only within `months` whole months of it.
 
     Outside that validity the value is taken from `fallback` (same keys, one
     row per key) when given, else NULL. Adds columns `value` and `<value>_eff`.
     """
     k = _keys(keys)
-    picked = join_asof(facts, rates, k, at, eff, [eff, value])
+    picked = join_asof(facts, rates, k, at, eff, [eff, value], right_is_small=rates_are_small)
     valid = F.col(at) < F.add_months(F.col(eff), months)
     out = picked.withColumn(value, F.when(valid, F.col(value))).withColumnRenamed(eff, f"{value}_eff")
     if fallback is not None:

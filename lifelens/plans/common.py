@@ -40,7 +40,7 @@ def inforce_snapshot(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame
 
 def plans(t: Tables) -> DataFrame:
     """Product catalogue, one row per (plan_code, vers_num); a bounded lookup, broadcast when proven small."""
-    return broadcast_if_small(t.plan_dim.dropDuplicates(["plan_code", "vers_num"]), 100_000)
+    return t.memo("plans", lambda: broadcast_if_small(t.plan_dim.dropDuplicates(["plan_code", "vers_num"]), 100_000))
 
 
 def mode_months(col: str = "pmt_mode") -> Column:

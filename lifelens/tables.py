@@ -38,6 +38,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._memo: dict = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -54,6 +55,12 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def memo(self, key: str, build):
+        """A value derived once per bundle (e.g. a size-checked lookup or a size check)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables replaced."""
         merged = dict(self._frames)
