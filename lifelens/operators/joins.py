@@ -183,5 +183,8 @@ def resolve_ids(df: DataFrame, merges: DataFrame, col: str, mode: str = "swap",
 
 def compare_to_group(df: DataFrame, key, col: str, agg: str = "max", name: str | None = None) -> DataFrame:
     """Attach a per-group aggregate beside each row (decorrelated scalar subquery)."""
-    fn = getattr(F, agg)
-    return df.withColumn(name or f"{agg}_{col}", fn(col).over(Window.partitionBy(*_keys(key))))
+    k = _keys(key)
+    out = name or f"{agg}_{col}"
+    per_group = df.groupBy(*k).agg(getattr(F, agg)(col).alias(out))
+    cond = [df[c].eqNullSafe(per_group[c]) for c in k]
+    return df.join(per_group, cond, "left").drop(*[per_group[c] for c in k])

@@ -27,4 +27,4 @@ def union_prefer(frames: Sequence[DataFrame], keys, order=()) -> DataFrame:
     """One row per key across sources; the earlier source wins, then `order` breaks ties."""
     tagged = [f.withColumn("_src", F.lit(i)) for i, f in enumerate(frames)]
     u = union_all(tagged)
-    return pick_per_key(u, keys, [F.col("_src"), *[F.col(o) if isinstance(o, str) else o for o in order]]).drop("_src")
+    return pick_per_key(u, keys, ["_src", *order]).drop("_src")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.files import checkpoint_root
+
 
 def _keys(keys) -> list:
     if keys is None:
@@ -22,19 +24,101 @@ def _keys(keys) -> list:
 
 
 def _order(order) -> list[Column]:
-    return [F.col(o) if isinstance(o, str) else o for o in ([order] if isinstance(order, (str, Column)) else order)]
+    return order_columns(order)
+
+
+_NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
+def parse_order(spec: str) -> tuple[str, bool, bool]:
+    """'col [asc|desc] [nulls first|last]' -> (column, descending, nulls_last), Spark defaults."""
+    parts = spec.split()
+    desc = len(parts) > 1 and parts[1].lower() == "desc"
+    nulls_last = desc
+    if len(parts) >= 3 and parts[-2].lower() == "nulls":
+        nulls_last = parts[-1].lower() == "last"
+    return parts[0], desc, nulls_last
+
+
+def order_columns(order) -> list[Column]:
+    """Sort columns from string specs or Columns."""
+    out = []
+    for o in ([order] if isinstance(order, (str, Column)) else order):
+        if isinstance(o, Column):
+            out.append(o)
+            continue
+        name, desc, nulls_last = parse_order(o)
+        c = F.col(name)
+        if desc:
+            out.append(c.desc_nulls_last() if nulls_last else c.desc_nulls_first())
+        else:
+            out.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
+    return out
+
+
+def _ascending_key(df: DataFrame, order) -> Column | None:
+    """A struct that sorts ascending exactly as `order` does, or None when a descending text
+    column (or a Column argument) makes that impossible."""
+    if isinstance(order, (str, Column)):
+        order = [order]
+    types = dict(df.dtypes)
+    fields = []
+    for i, o in enumerate(order):
+        if not isinstance(o, str):
+            return None
+        name, desc, nulls_last = parse_order(o)
+        c, t = F.col(name), types[name]
+        flag = c.isNull() if nulls_last else c.isNotNull()
+        if not desc:
+            value = c
+        elif t.startswith(_NUMERIC):
+            value = -(c.cast("decimal(38,10)") if t.startswith("decimal") else c.cast("double") if t in ("float", "double") else c.cast("bigint"))
+        elif t == "date":
+            value = -F.unix_date(c)
+        elif t == "timestamp":
+            value = -F.unix_micros(c)
+        elif t == "timestamp_ntz":
+            value = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        elif t == "boolean":
+            value = ~c
+        else:
+            return None
+        fields += [flag.alias(f"n{i}"), value.alias(f"v{i}")]
+    return F.struct(*fields)
 
 
 def pick_per_key(df: DataFrame, keys, order) -> DataFrame:
-    """The first row per key under a total order (latest, earliest or best row)."""
-    w = Window.partitionBy(*_keys(keys)).orderBy(*_order(order))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """The first row per key under a total order (latest, earliest or best row).
+
+    With an order given as text specs ('pol_eff_dt desc', 'pol_num') the pick is
+    a `min_by` aggregate over an ascending struct key: Spark combines it on
+    the map side, so a key holding a third of the rows is reduced before the
+    shuffle instead of being sorted in one task. Orders it cannot express
+    that way (descending text, Column objects) use a row_number window.
+    """
+    key = _ascending_key(df, order)
+    if key is None:
+        w = Window.partitionBy(*_keys(keys)).orderBy(*order_columns(order))
+        return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.groupBy(*_keys(keys)).agg(F.min_by(row, key).alias("_row")).select("_row.*")
 
 
 def latest_with_ties(df: DataFrame, keys, order) -> DataFrame:
-    """All rows that tie for first place per key (e.g. every row of the latest run)."""
-    w = Window.partitionBy(*_keys(keys)).orderBy(*_order(order))
-    return df.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    """All rows that tie for first place per key (e.g. every row of the latest run).
+
+    With text specs the best key value per group is a grouped min (combined on
+    the map side) joined back to the rows; otherwise a rank window.
+    """
+    key = _ascending_key(df, order)
+    k = _keys(keys)
+    if key is None:
+        w = Window.partitionBy(*k).orderBy(*_order(order))
+        return df.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    keyed = df.withColumn("_ok", key)
+    best = keyed.groupBy(*k).agg(F.min("_ok").alias("_best"))
+    cond = [keyed[c].eqNullSafe(best[c]) for c in k] + [keyed["_ok"] == best["_best"]]
+    return keyed.join(best, cond, "left_semi").drop("_ok")
 
 
 def sequence_rank(df: DataFrame, keys, order, method: str = "row_number", name: str = "seq") -> DataFrame:
@@ -45,15 +129,24 @@ def sequence_rank(df: DataFrame, keys, order, method: str = "row_number", name:
 
 
 def neighbours(df: DataFrame, keys, order, cols: Sequence[str], prev: bool = True, nxt: bool = True) -> DataFrame:
-    """Previous and next values of cols within each key."""
-    w = Window.partitionBy(*_keys(keys)).orderBy(*_order(order))
-    exprs = {}
-    for c in cols:
-        if prev:
-            exprs[f"prev_{c}"] = F.lag(c).over(w)
-        if nxt:
-            exprs[f"next_{c}"] = F.lead(c).over(w)
-    return df.withColumns(exprs)
+    """Previous and next values of cols within each key (prev_<col>, next_<col>).
+
+    Rows are numbered once over the whole table by (keys, order) with
+    `global_positions`; a row's neighbour is the row at position -1 or +1 when
+    it has the same key. The neighbour lookup is an equi-join on a unique
+    position, so a key holding a third of the rows is still spread over many
+    tasks. `order` must be a total order within each key.
+    """
+    k = _keys(keys)
+    pos = global_positions(df, [*[F.col(c) for c in k], *_order(order)]).drop("_n")
+    out = pos
+    for enabled, step, prefix in ((prev, 1, "prev_"), (nxt, -1, "next_")):
+        if not enabled:
+            continue
+        nb = pos.select((F.col("_pos") + step).alias("_pos"), *[F.col(c).alias(f"_nk_{c}") for c in k], *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+        cond = [out["_pos"] == nb["_pos"]] + [out[c].eqNullSafe(nb[f"_nk_{c}"]) for c in k]
+        out = out.join(nb, cond, "left").drop(nb["_pos"]).drop(*[f"_nk_{c}" for c in k])
+    return out.drop("_pos")
 
 
 def first_last(df: DataFrame, keys, order: str, cols: Sequence[str], tie: str | None = None) -> DataFrame:
@@ -67,11 +160,18 @@ def first_last(df: DataFrame, keys, order: str, cols: Sequence[str], tie: str |
 
 
 def latest_and_previous(df: DataFrame, keys, order, cols: Sequence[str]) -> DataFrame:
-    """Newest row per key with the prior row's cols beside it (prev_<col>)."""
-    desc = [o.desc() for o in _order(order)]
-    w = Window.partitionBy(*_keys(keys)).orderBy(*desc)
-    out = df.withColumns({f"prev_{c}": F.lead(c).over(w) for c in cols}).withColumn("_rn", F.row_number().over(w))
-    return out.where(F.col("_rn") == 1).drop("_rn")
+    """Newest row per key (by `order`, newest last) with the prior row's cols beside it (prev_<col>).
+
+    Both rows come from a skew-safe per-key numbering; the newest and the
+    second-newest meet in a join that has one row per key on each side.
+    """
+    k = _keys(keys)
+    desc = [o.desc() if isinstance(o, Column) else F.col(parse_order(o)[0]).desc() for o in ([order] if isinstance(order, (str, Column)) else order)]
+    ranked = group_positions(df, k, desc, name="_rk")
+    latest = ranked.where(F.col("_rk") == 1).drop("_rk")
+    before = ranked.where(F.col("_rk") == 2).select(*[F.col(c).alias(f"_pk_{c}") for c in k], *[F.col(c).alias(f"prev_{c}") for c in cols])
+    cond = [latest[c].eqNullSafe(before[f"_pk_{c}"]) for c in k]
+    return latest.join(before, cond, "left").drop(*[f"_pk_{c}" for c in k])
 
 
 def group_size(df: DataFrame, keys, name: str = "group_rows") -> DataFrame:
@@ -93,8 +193,7 @@ def top_k(df: DataFrame, order, k: int) -> DataFrame:
 
 def cap_per_group(df: DataFrame, keys, order, k: int, rank_col: str = "rank") -> tuple[DataFrame, DataFrame]:
     """Top k rows per group and the overflow, kept apart; both carry the rank."""
-    w = Window.partitionBy(*_keys(keys)).orderBy(*_order(order))
-    ranked = df.withColumn(rank_col, F.row_number().over(w))
+    ranked = group_positions(df, keys, order, name=rank_col)
     return ranked.where(F.col(rank_col) <= k), ranked.where(F.col(rank_col) > k)
 
 
@@ -104,14 +203,20 @@ def global_positions(df: DataFrame, order, partitions: int | None = None, name:
     Rows are range-partitioned on the order (Spark samples the keys, so a hot
     value is split by the tie-break columns), sorted within each partition,
     and numbered locally with `monotonically_increasing_id` (which encodes the
-    partition and the row index). Per-partition counts form a table with one
-    row per partition; its running sum gives each partition's offset.
+    partition and the row index), then checkpointed. Per-partition counts form
+    a table with one row per partition; its running sum gives each
+    partition's offset.
     Adds `name` and `_n` (total rows).
     """
     cols = _order(order)
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn("_id", F.monotonically_increasing_id())
+    # The numbered rows are written once to the checkpoint directory: partition
+    # counts and positions then read the same rows, and a lost executor's
+    # partitions are re-read rather than re-sampled into different ranges.
+    checkpoint_root(spark)
+    tagged = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_id", 33)).withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

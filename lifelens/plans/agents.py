@@ -116,7 +116,7 @@ def partner_relationship(t: Tables, as_of=AS_OF, partner_channel: str = "BANCA",
     sits there). A partner is a location of the partner channel, named by its location code."""
     ag = t.agt_dim.where(F.col("channel") == partner_channel).select("agt_code", F.col("loc_cd").alias("partner"))
     pol = snapshot(t, as_of).where(F.col("pol_eff_dt").isNotNull()).select("pol_num", "po_num", "wa_code", "sa_code", "pol_eff_dt", "pol_stat_cd")
-    first = pick_per_key(pol, "po_num", [F.col("pol_eff_dt"), F.col("pol_num")])
+    first = pick_per_key(pol, "po_num", ["pol_eff_dt", "pol_num"])
     onboarded = first.join(ag.withColumnRenamed("agt_code", "wa_code"), "wa_code").select("po_num", "partner").withColumn("onboarded", F.lit(True))
     served = pol.where(in_force(cfg=cfg)).join(ag.withColumnRenamed("agt_code", "sa_code"), "sa_code").select("po_num", "partner").distinct().withColumn("served", F.lit(True))
     j = onboarded.join(served, ["po_num", "partner"], "full")

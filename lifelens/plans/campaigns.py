@@ -39,7 +39,7 @@ def campaign_attribution(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataF
     cand = cov.join(leads, "po_num").where(F.col("cvg_iss_dt").between(F.col("batch_start_date"), F.col("batch_end_date")))
     days = cfg.confirm_days
     confirmed = F.when(F.col("new_cnfrm_dt").isNull(), F.col("cvg_iss_dt") >= F.date_sub(d, days)).otherwise(F.datediff("new_cnfrm_dt", "cvg_iss_dt") <= days)
-    best = pick_per_key(cand.where(confirmed), "cvg_id", [F.col("priority"), F.col("batch_start_date").desc(), F.col("tgt_id")])
+    best = pick_per_key(cand.where(confirmed), "cvg_id", ["priority", "batch_start_date desc", "tgt_id"])
     return best.select("cvg_id", "tgt_id", "cmpgn_id", "pol_num", "cvg_iss_dt")
 
 
@@ -121,7 +121,7 @@ def regional_sales_loss(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFr
     leads = t.lead_tgt.where(F.col("tgt_agt_code").isNotNull()).select("tgt_id", "cmpgn_id", "tgt_agt_code", F.col("tgt_cust_id").alias("po_num"), "priority", "batch_start_date", "batch_end_date")
     cov = _coverage_ape(t, as_of, cfg).withColumn("sale_dt", F.when(F.col("cvg_typ") == "B", F.col("cvg_iss_dt")).otherwise(F.col("cvg_eff_dt")))
     cand = cov.join(leads, "po_num").where(F.col("sale_dt").between(F.col("batch_start_date"), F.col("batch_end_date")))
-    best = pick_per_key(cand, "cvg_id", [F.col("priority"), F.col("batch_start_date").desc(), F.col("tgt_id")])
+    best = pick_per_key(cand, "cvg_id", ["priority", "batch_start_date desc", "tgt_id"])
     ag = t.agt_dim.select("agt_code", "rh_code")
     j = best.join(ag.select(F.col("agt_code").alias("wa_code"), F.col("rh_code").alias("seller_region")), "wa_code", "left")
     j = j.join(ag.select(F.col("agt_code").alias("tgt_agt_code"), F.col("rh_code").alias("lead_region")), "tgt_agt_code", "left")
@@ -246,7 +246,7 @@ def preapproval_sizing(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFra
     pol = pol.join(elig, "po_num")
     ag = t.agt_dim.where(F.col("stat_cd") == "1").select(F.col("agt_code").alias("sa_code"), "title")
     cand = pol.join(ag, "sa_code").withColumn("_title_rank", F.try_element_at(_title_rank(cfg), F.col("title")))
-    best = pick_per_key(cand, "po_num", [F.col("_title_rank").desc_nulls_last(), F.col("pol_eff_dt").desc_nulls_last(), F.col("pol_num").desc()])
+    best = pick_per_key(cand, "po_num", ["_title_rank desc nulls last", "pol_eff_dt desc nulls last", "pol_num"])
     owner_ape = pol.groupBy("po_num").agg(F.sum("ape").alias("owner_ape"))
     j = best.select("po_num", "sa_code", "title", "prod_cat").join(owner_ape, "po_num")
     ape_band = band(F.col("owner_ape"), [0, 20000, 65000, 150000], ["<20k", "20-65k", "65-150k", "150k+"], null_label="UNKNOWN")
@@ -262,7 +262,7 @@ def owner_assignment(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame
     pol = inforce_snapshot(t, as_of, cfg).select("pol_num", "po_num", "sa_code", "pol_eff_dt").join(elig, "po_num")
     ag = t.agt_dim.where(F.col("stat_cd") == "1").select(F.col("agt_code").alias("sa_code"), "title")
     cand = pol.join(ag, "sa_code").withColumn("_title_rank", F.try_element_at(_title_rank(cfg), F.col("title")))
-    best = pick_per_key(cand, "po_num", [F.col("_title_rank").desc_nulls_last(), F.col("pol_eff_dt").desc_nulls_last(), F.col("pol_num").desc()])
+    best = pick_per_key(cand, "po_num", ["_title_rank desc nulls last", "pol_eff_dt desc nulls last", "pol_num"])
     return best.select("po_num", F.col("sa_code").alias("agt_code"), "title")
 
 

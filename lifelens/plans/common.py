@@ -105,11 +105,11 @@ def unique_claims(t: Tables) -> DataFrame:
     return pick_per_key(ranked, "clm_id", claim_row_order(c.columns)).drop("_pref")
 
 
-def claim_row_order(columns) -> list:
+def claim_row_order(columns) -> list[str]:
     """Total order of a claim's rows: decided first, latest approval, then every other column."""
     head = ["clm_stat_code", "clm_aprov_dt", "clm_recv_dt"]
-    rest = [F.col(c).asc_nulls_last() for c in columns if c not in head + ["clm_id", "_pref"]]
-    return [F.col("_pref"), F.col("clm_stat_code"), F.col("clm_aprov_dt").desc_nulls_last(), F.col("clm_recv_dt").desc_nulls_last(), *rest]
+    rest = [f"{c} asc nulls last" for c in columns if c not in head + ["clm_id", "_pref"]]
+    return ["_pref", "clm_stat_code", "clm_aprov_dt desc nulls last", "clm_recv_dt desc nulls last", *rest]
 
 
 def valid_hits(t: Tables) -> DataFrame:

@@ -75,7 +75,7 @@ def anniversary_segments(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataF
     pol = with_ape(inforce_snapshot(t, as_of, cfg).select("pol_num", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode", "pol_eff_dt", "lapse_decile", "sa_code", "wa_code"), t, cfg)
     owner_ape = pol.groupBy("po_num").agg(F.sum("ape").cast(MONEY).alias("owner_ape"))
     cand = pol.where(F.col("pol_eff_dt") <= F.add_months(lit_date(as_of), -36))
-    latest = pick_per_key(cand, "po_num", [F.col("pol_eff_dt").desc(), F.col("pol_num")])
+    latest = pick_per_key(cand, "po_num", ["pol_eff_dt desc", "pol_num"])
     j = latest.join(owner_ape, "po_num")
     d = F.col("lapse_decile")
     seg = (
@@ -93,7 +93,7 @@ def _tenure_band(years):
 def tenure_profile(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """In-force customers by their own tenure band and their servicing agent's tenure band."""
     pol = inforce_snapshot(t, as_of, cfg).select("pol_num", "po_num", "sa_code", "pol_eff_dt")
-    latest = pick_per_key(pol, "po_num", [F.col("pol_eff_dt").desc_nulls_last(), F.col("pol_num")]).select("po_num", "sa_code")
+    latest = pick_per_key(pol, "po_num", ["pol_eff_dt desc nulls last", "pol_num"]).select("po_num", "sa_code")
     cli = clients(t).select(F.col("cli_num").alias("po_num"), whole_years(F.col("frst_join_dt"), lit_date(as_of)).alias("_cy"))
     ag = t.agt_dim.select(F.col("agt_code").alias("sa_code"), whole_years(F.col("agt_join_dt"), lit_date(as_of)).alias("_ay"))
     j = latest.join(cli, "po_num", "left").join(ag, "sa_code", "left")
@@ -135,7 +135,8 @@ def vip_payment_ratio(t: Tables, year: int = 2024, cfg: Config = DEFAULT) -> Dat
     pay = unreversed(premium_payments(t).where(F.year("trxn_dt") == year), t)
     paid = pay.groupBy("pol_num").agg(F.sum("trxn_amt").alias("paid"))
     j = pol.join(vip, "po_num").join(paid, "pol_num", "left").withColumn("paid", F.coalesce(F.col("paid"), F.lit(Decimal("0"))).cast(MONEY))
-    owner_paid = F.sum("paid").over(Window.partitionBy("po_num"))
+    j = j.join(j.groupBy("po_num").agg(F.sum("paid").alias("_owner_paid")), "po_num")
+    owner_paid = F.col("_owner_paid")
     return j.select(
         "pol_num", "po_num", "tier", F.col("ape").cast(MONEY).alias("ape"), "paid",
         F.when(F.col("ape") == 0, F.lit(None).cast("double")).otherwise(F.col("paid").cast("double") / F.col("ape").cast("double")).alias("policy_ratio"),
@@ -167,7 +168,7 @@ def promoter_class(score):
 def survey_profile(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Latest and previous survey response per client, with promoter class."""
     r = t.survey_resp.where(F.col("cli_num").isNotNull() & F.col("score").isNotNull())
-    lp = latest_and_previous(r, "cli_num", [F.col("local_dt"), F.col("response_id")], ["score"])
+    lp = latest_and_previous(r, "cli_num", ["local_dt", "response_id"], ["score"])
     return lp.select(
         "cli_num", F.col("score").cast("int").alias("last_score"), F.col("local_dt").alias("last_dt"),
         promoter_class(F.col("score")).alias("last_class"), F.col("prev_score").cast("int").alias("prev_score"),

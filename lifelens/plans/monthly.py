@@ -121,7 +121,7 @@ def customer_attrition(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFra
     left = status.where(~F.col("_any_in_force") & F.col("_any_exit")).select("po_num")
     exits = snap.where(F.col("pol_stat_cd").isin(*cfg.exit_statuses)).withColumn("exit_dt", F.coalesce("pol_trmn_dt", "xpry_dt"))
     exits = exits.join(left, "po_num", "left_semi")
-    last = pick_per_key(exits, "po_num", [F.col("exit_dt").desc_nulls_last(), F.col("pol_num")])
+    last = pick_per_key(exits, "po_num", ["exit_dt desc nulls last", "pol_num"])
     return last.select("po_num", "exit_dt", recode(F.col("pol_stat_cd"), cfg.exit_reasons, "OTHER").alias("exit_reason"))
 
 
@@ -165,7 +165,7 @@ def customer_360(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
         F.coalesce(F.sum("_nbv"), F.lit(Decimal("0"))).cast(MONEY).alias("total_nbv"),
         F.count(F.lit(1)).alias("inforce_policies"),
     )
-    latest = pick_per_key(pol, "po_num", [F.col("pol_eff_dt").desc_nulls_last(), F.col("pol_num").desc()]).select(
+    latest = pick_per_key(pol, "po_num", ["pol_eff_dt desc nulls last", "pol_num"]).select(
         "po_num", F.col("pol_num").alias("latest_pol_num"), F.col("sales_channel").alias("latest_channel"), F.col("sa_code").alias("latest_agent")
     )
     cli = clients(t).select(

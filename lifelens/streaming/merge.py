@@ -18,9 +18,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.windows import pick_per_key
+
 BUCKET = "_bucket"
 
 
@@ -44,9 +46,8 @@ def committed_batches(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Newest row per key by `order`; ties between different rows are broken by their values."""
-    tie = [F.col(c) for c in df.columns if c not in (key, order)]
-    w = Window.partitionBy(key).orderBy(F.col(order).desc(), *[c.asc_nulls_last() for c in tie])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    tie = [f"{c} asc nulls last" for c in df.columns if c not in (key, order)]
+    return pick_per_key(df, key, [f"{order} desc", *tie])
 
 
 def apply_loads(
