@@ -2,7 +2,8 @@
 
 from .dates import (anniversary, calendar_month_diff, days_between, elapsed, epoch_to_timestamp, month_end, month_start,
                     period_key, period_year, to_local_time, whole_months, whole_years, year_start)
-from .rules import band, band_labels, benefit_mix, classify_keywords, classify_tokens, first_match, recode
+from .rules import (band, band_labels, benefit_mix, classify_keywords, classify_tokens, first_match, product_category, recode,
+                    row_extreme)
 from .text import (address_status, blank_to_null, clean_text, compose_key, digits_only, email_status, fold_accents,
                    format_measure, json_path, mask_id, name_key, normalize_names, normalized_mobile, phone_status,
                    regex_field, split_label, strip_pattern, xml_elements)

@@ -134,3 +134,21 @@ def benefit_mix(col) -> Column:
         ],
         "NONE",
     )
+
+
+def row_extreme(cols, kind: str = "max") -> Column:
+    """Row-wise largest or smallest of several columns, skipping NULLs (NULL only when all are)."""
+    cs = [_c(c) for c in cols]
+    return F.greatest(*cs) if kind == "max" else F.least(*cs)
+
+
+def product_category(plan_type, plan_code, rules: Sequence[tuple[str, Sequence[str], Sequence[str]]], default: str = "OTHER") -> Column:
+    """Product family from configured rules: (family, plan types, plan-code prefixes); the first
+    rule whose type list holds the plan type, or one of whose prefixes starts the plan code, wins."""
+    cases = []
+    for family, types, prefixes in rules:
+        cond = _c(plan_type).isin(*types) if types else F.lit(False)
+        for p in prefixes:
+            cond = cond | _c(plan_code).startswith(p)
+        cases.append((cond, family))
+    return first_match(cases, default)

@@ -1,0 +1,101 @@
+"""Spreadsheet workbooks (.xlsx) as a DataFrame.
+
+Spark lists and distributes the files (`binaryFile`); each task opens its
+workbooks with the standard zip and XML modules inside `mapInPandas` and
+emits one row per sheet row below the header. Empty cells become NULL; the
+text values are then cast to the declared schema with `try_cast`, so a bad
+cell gives NULL instead of failing the job.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _row_index(ref: str) -> int:
+    return int(re.search(r"\d+", ref).group(0)) - 1
+
+
+def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    sheets = wb.findall("m:sheets/m:sheet", _NS)
+    chosen = sheets[0] if sheet is None else next(s for s in sheets if s.get("name") == sheet)
+    rid = chosen.get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS) if r.get("Id") == rid)
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def read_sheet(content: bytes, sheet: str | None = None, anchor: str = "A1") -> tuple[list[str], list[list[str | None]]]:
+    """Header and rows of one sheet, starting at the anchor cell."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+    grid: dict[int, dict[int, str]] = {}
+    for c in ET.fromstring(z.read(_sheet_path(z, sheet))).iter(f"{{{_NS['m']}}}c"):
+        ref, kind = c.get("r"), c.get("t")
+        v = c.find("m:v", _NS)
+        if kind == "inlineStr":
+            text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+        elif v is None or v.text is None:
+            continue
+        elif kind == "s":
+            text = shared[int(v.text)]
+        else:
+            text = v.text
+        grid.setdefault(_row_index(ref), {})[_col_index(ref)] = text
+    top, left = _row_index(anchor), _col_index(anchor)
+    header_cells = grid.get(top, {})
+    width = max((i for i in header_cells if i >= left), default=left - 1) - left + 1
+    header = [header_cells.get(left + i, f"_c{i}") for i in range(width)]
+    rows = []
+    for r in sorted(i for i in grid if i > top):
+        cells = grid[r]
+        values = [cells.get(left + i) for i in range(width)]
+        values = [None if v is None or v == "" else v for v in values]
+        if any(v is not None for v in values):
+            rows.append(values)
+    return header, rows
+
+
+def scan_workbooks(spark: SparkSession, paths, schema: T.StructType, sheet: str | None = None, anchor: str = "A1") -> DataFrame:
+    """Rows of one sheet of every workbook under `paths`, typed by `schema`, plus `source_file`."""
+    names = [f.name for f in schema.fields]
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("source_file", T.StringType())])
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                header, rows = read_sheet(bytes(content), sheet, anchor)
+                pos = {h: i for i, h in enumerate(header)}
+                for row in rows:
+                    out.append([row[pos[n]] if n in pos else None for n in names] + [path])
+            yield pd.DataFrame(out, columns=names + ["source_file"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True).load(paths)
+    raw = files.select("path", "content").mapInPandas(parse, text_schema)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields], "source_file")

@@ -1,0 +1,45 @@
+"""Workbook reading on a small workbook written by the test (its contents are made up)."""
+
+import zipfile
+
+from pyspark.sql import types as T
+
+from lifelens.sources.workbooks import scan_workbooks
+
+CONTENT_TYPES = ('<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+                 '<Default Extension="xml" ContentType="application/xml"/></Types>')
+WORKBOOK = ('<?xml version="1.0"?><workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+            'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+            '<sheet name="Notes" sheetId="1" r:id="rId1"/><sheet name="Scores" sheetId="2" r:id="rId2"/></sheets></workbook>')
+RELS = ('<?xml version="1.0"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>'
+        '<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/></Relationships>')
+SHARED = ('<?xml version="1.0"?><sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+          '<si><t>cli_num</t></si><si><t>decile</t></si><si><t>model</t></si><si><t>C001</t></si><si><t>C002</t></si><si><t>VALUE</t></si></sst>')
+NOTES = '<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData/></worksheet>'
+SCORES = ('<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+          '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="D2" t="s"><v>2</v></c></row>'
+          '<row r="3"><c r="B3" t="s"><v>3</v></c><c r="C3"><v>2</v></c><c r="D3" t="s"><v>5</v></c></row>'
+          '<row r="4"><c r="B4" t="s"><v>4</v></c><c r="D4" t="inlineStr"><is><t>VALUE</t></is></c></row>'
+          '<row r="5"><c r="B5" t="s"><v>4</v></c><c r="C5"><v>x</v></c></row>'
+          '</sheetData></worksheet>')
+
+
+def write_workbook(path):
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", CONTENT_TYPES)
+        z.writestr("xl/workbook.xml", WORKBOOK)
+        z.writestr("xl/_rels/workbook.xml.rels", RELS)
+        z.writestr("xl/sharedStrings.xml", SHARED)
+        z.writestr("xl/worksheets/sheet1.xml", NOTES)
+        z.writestr("xl/worksheets/sheet2.xml", SCORES)
+
+
+def test_sheet_range_with_header_and_empty_cells(spark, tmp_path):
+    folder = tmp_path / "books" / "nested"
+    folder.mkdir(parents=True)
+    write_workbook(folder / "scores.xlsx")
+    schema = T.StructType([T.StructField("cli_num", T.StringType()), T.StructField("model", T.StringType()), T.StructField("decile", T.IntegerType())])
+    df = scan_workbooks(spark, str(tmp_path / "books"), schema, sheet="Scores", anchor="B2")
+    got = sorted(((r.cli_num, r.model, r.decile) for r in df.collect()), key=repr)
+    assert got == sorted([("C001", "VALUE", 2), ("C002", None, None), ("C002", "VALUE", None)], key=repr)
