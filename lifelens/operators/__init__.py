@@ -2,7 +2,7 @@
 
 from .aggregates import (collect_values, conditional_measures, distinct_measures, flag_matrix, groups_over, one_hot,
                          pivot, profile_dimensions, ratio_of_sums, rollup_flags, share_of_total, summarize, unpivot)
-from .joins import (broadcast_if_small, compare_to_group, decode, enrich, flag_exists, is_small, join_anti, join_any_key,
+from .joins import (broadcast_if_small, compare_to_group, decode, enrich, flag_exists, is_small, join_anti, join_any_key, join_during,
                     join_asof, join_broadcast, join_effective, join_inner, join_interval, join_semi, join_snapshot,
                     join_theta, match_identity, resolve_ids)
 from .projection import cast_columns, distinct_rows, fill_nulls, filter_rows, filter_text, normalize_columns, project

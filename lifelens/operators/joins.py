@@ -188,3 +188,18 @@ def compare_to_group(df: DataFrame, key, col: str, agg: str = "max", name: str |
     per_group = df.groupBy(*k).agg(getattr(F, agg)(col).alias(out))
     cond = [df[c].eqNullSafe(per_group[c]) for c in k]
     return df.join(per_group, cond, "left").drop(*[per_group[c] for c in k])
+
+
+def join_during(events: DataFrame, windows: DataFrame, keys, at: str, lo: str, hi: str, how: str = "inner") -> DataFrame:
+    """Events whose date `at` falls inside a window [lo, hi] (inclusive) of the same keys.
+
+    Each window is expanded into its days and the match is an equi-join on
+    (keys, day): only genuinely matching (event, window) pairs are formed,
+    never every pair of a key followed by a filter, and a key with many rows
+    is spread over its days. Suited to windows of days or weeks (campaign
+    batches); a NULL bound matches nothing.
+    """
+    k = _keys(keys)
+    days = windows.withColumn("_day", F.explode(F.sequence(F.col(lo), F.col(hi))))
+    ev = events.withColumn("_day", F.col(at))
+    return ev.join(days, [*k, "_day"], how).drop("_day")

@@ -14,6 +14,7 @@ from ..functions.dates import anniversary, whole_years
 from ..functions.rules import band, first_match
 from ..functions.text import email_status, fold_accents, mask_id, name_key, normalize_names, phone_status
 from ..operators.aggregates import share_of_total
+from ..operators.joins import join_during
 from ..operators.windows import group_positions, ntile_groups, pick_per_key
 from ..tables import Tables
 from .common import (MONEY, annualize, clients, in_force, inforce_snapshot, lit_date, mode_months, premium_payments,
@@ -36,7 +37,7 @@ def campaign_attribution(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataF
     d = lit_date(as_of)
     leads = t.lead_tgt.where(F.col("tgt_ctrl_ind") == "T").select("tgt_id", "cmpgn_id", F.col("tgt_cust_id").alias("po_num"), "priority", "batch_start_date", "batch_end_date")
     cov = t.cvg_dtl.select("cvg_id", "pol_num", "cvg_iss_dt", "new_cnfrm_dt").join(_owners(t, as_of), "pol_num")
-    cand = cov.join(leads, "po_num").where(F.col("cvg_iss_dt").between(F.col("batch_start_date"), F.col("batch_end_date")))
+    cand = join_during(cov, leads, "po_num", "cvg_iss_dt", "batch_start_date", "batch_end_date")
     days = cfg.confirm_days
     confirmed = F.when(F.col("new_cnfrm_dt").isNull(), F.col("cvg_iss_dt") >= F.date_sub(d, days)).otherwise(F.datediff("new_cnfrm_dt", "cvg_iss_dt") <= days)
     best = pick_per_key(cand.where(confirmed), "cvg_id", ["priority", "batch_start_date desc", "tgt_id"])
@@ -48,7 +49,7 @@ def campaign_conversion(t: Tables, snapshot_date=AS_OF, cfg: Config = DEFAULT) -
     leads = t.lead_tgt.select("tgt_id", "cmpgn_id", "tgt_ctrl_ind", F.col("tgt_cust_id").alias("po_num"), "batch_start_date", "batch_end_date")
     pol = with_ape(snapshot(t, snapshot_date).select("pol_num", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode"), t, cfg)
     base = t.cvg_dtl.where(F.col("cvg_typ") == "B").select("pol_num", "cvg_iss_dt").join(pol, "pol_num")
-    bought = leads.join(base, "po_num").where(F.col("cvg_iss_dt").between(F.col("batch_start_date"), F.col("batch_end_date")))
+    bought = join_during(base, leads, "po_num", "cvg_iss_dt", "batch_start_date", "batch_end_date")
     grp = ["cmpgn_id", "tgt_ctrl_ind"]
     lead_counts = leads.groupBy(*grp).agg(F.count_distinct("tgt_id").alias("leads"))
     buyers = bought.groupBy(*grp).agg(F.count_distinct("tgt_id").alias("buyers"), F.count_distinct("pol_num").alias("cases"))
@@ -120,7 +121,7 @@ def regional_sales_loss(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFr
     """
     leads = t.lead_tgt.where(F.col("tgt_agt_code").isNotNull()).select("tgt_id", "cmpgn_id", "tgt_agt_code", F.col("tgt_cust_id").alias("po_num"), "priority", "batch_start_date", "batch_end_date")
     cov = _coverage_ape(t, as_of, cfg).withColumn("sale_dt", F.when(F.col("cvg_typ") == "B", F.col("cvg_iss_dt")).otherwise(F.col("cvg_eff_dt")))
-    cand = cov.join(leads, "po_num").where(F.col("sale_dt").between(F.col("batch_start_date"), F.col("batch_end_date")))
+    cand = join_during(cov, leads, "po_num", "sale_dt", "batch_start_date", "batch_end_date")
     best = pick_per_key(cand, "cvg_id", ["priority", "batch_start_date desc", "tgt_id"])
     ag = t.agt_dim.select("agt_code", "rh_code")
     j = best.join(ag.select(F.col("agt_code").alias("wa_code"), F.col("rh_code").alias("seller_region")), "wa_code", "left")
@@ -136,7 +137,7 @@ def campaign_response(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFram
     leads = t.lead_tgt.select("tgt_id", "cmpgn_id", "tgt_ctrl_ind", F.col("tgt_cust_id").alias("po_num"), "batch_start_date", "batch_end_date")
     nbv = new_business_value(t, "1900-01-01", "2999-12-31", as_of, cfg).select("cvg_id", "pol_num", "ape", "nbv")
     sales = t.cvg_dtl.where(F.col("cvg_typ") == "B").select("cvg_id", "cvg_iss_dt").join(nbv, "cvg_id").join(_owners(t, as_of), "pol_num")
-    s = leads.join(sales, "po_num").where(F.col("cvg_iss_dt").between(F.col("batch_start_date"), F.col("batch_end_date")))
+    s = join_during(sales, leads, "po_num", "cvg_iss_dt", "batch_start_date", "batch_end_date")
     s = s.groupBy("tgt_id").agg(F.count_distinct("pol_num").alias("cases"), F.sum("ape").alias("ape"), F.sum("nbv").alias("nbv"))
     cli = clients(t).select(F.col("cli_num").alias("po_num"), ((email_status(F.col("email_addr")) == "VALID") | (phone_status(F.col("mobl_phon_num")) == "VALID")).alias("reachable"))
     pre = with_ape(t.pol_snap.where(in_force(cfg=cfg)).select("image_date", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode"), t, cfg)
@@ -154,24 +155,26 @@ def campaign_response(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFram
 
 def lead_funnel(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """Per lead: viewed (assigned to an agent), submitted and issued a policy in the batch window,
-    issued APE and case size (APE per issued case), for target and control."""
+    issued APE and case size (APE per issued case), for target and control.
+
+    Submissions and issues are matched to the lead's window day by day, so only
+    policies inside the window meet the lead.
+    """
     leads = t.lead_tgt.select("tgt_id", "cmpgn_id", "tgt_ctrl_ind", "tgt_agt_code", F.col("tgt_cust_id").alias("po_num"), "batch_start_date", "batch_end_date")
     pol = with_ape(snapshot(t, as_of).select("pol_num", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode", "sbmt_dt", "pol_iss_dt"), t, cfg)
-    j = leads.join(pol, "po_num", "left")
-
-    def in_win(c):
-        return F.col(c).between(F.col("batch_start_date"), F.col("batch_end_date"))
-
-    g = j.groupBy("tgt_id", "cmpgn_id", "tgt_ctrl_ind", "tgt_agt_code").agg(
-        F.count_distinct(F.when(in_win("sbmt_dt"), F.col("pol_num"))).alias("submitted_cases"),
-        F.count_distinct(F.when(in_win("pol_iss_dt"), F.col("pol_num"))).alias("issued_cases"),
-        F.coalesce(F.sum(F.when(in_win("pol_iss_dt"), F.col("ape"))), F.lit(Decimal("0"))).cast(MONEY).alias("issued_ape"),
-    )
+    windows = leads.select("tgt_id", "po_num", "batch_start_date", "batch_end_date")
+    submitted = join_during(pol.select("po_num", "pol_num", "sbmt_dt"), windows, "po_num", "sbmt_dt", "batch_start_date", "batch_end_date")
+    submitted = submitted.groupBy("tgt_id").agg(F.count_distinct("pol_num").alias("submitted_cases"))
+    issued = join_during(pol.select("po_num", "pol_num", "pol_iss_dt", "ape"), windows, "po_num", "pol_iss_dt", "batch_start_date", "batch_end_date")
+    issued = issued.groupBy("tgt_id").agg(F.count_distinct("pol_num").alias("issued_cases"), F.sum("ape").alias("issued_ape"))
+    g = leads.join(submitted, "tgt_id", "left").join(issued, "tgt_id", "left")
+    zero = F.lit(0).cast("bigint")
+    sub, iss = F.coalesce("submitted_cases", zero), F.coalesce("issued_cases", zero)
+    ape = F.coalesce(F.col("issued_ape"), F.lit(Decimal("0"))).cast(MONEY)
     return g.select(
         "tgt_id", "cmpgn_id", "tgt_ctrl_ind", F.col("tgt_agt_code").isNotNull().alias("viewed"),
-        (F.col("submitted_cases") > 0).alias("submitted"), (F.col("issued_cases") > 0).alias("issued"),
-        "submitted_cases", "issued_cases", "issued_ape",
-        F.try_divide(F.col("issued_ape").cast("double"), F.col("issued_cases").cast("double")).alias("case_size"),
+        (sub > 0).alias("submitted"), (iss > 0).alias("issued"), sub.alias("submitted_cases"), iss.alias("issued_cases"), ape.alias("issued_ape"),
+        F.try_divide(ape.cast("double"), iss.cast("double")).alias("case_size"),
     )
 
 

@@ -104,3 +104,15 @@ def test_underwriting_reports_cover_submissions(spark, con):
     assert jobs.underwriting_mart(spark, FOLDER).count() == subs
     (all_subs,) = one(con, "SELECT count(*) FROM pol_snap WHERE image_date = DATE '2024-12-31'")
     assert jobs.underwriting_turnaround(spark, FOLDER).agg(F.sum("cases")).first()[0] == all_subs
+
+
+def test_funnel_counts_match_brute_force(spark, con):
+    df = jobs.lead_funnel(spark, FOLDER)
+    expected = dict(((r[0]), (r[1], r[2])) for r in con.execute("""
+        SELECT l.tgt_id,
+          count(DISTINCT s.pol_num) FILTER (WHERE s.sbmt_dt BETWEEN l.batch_start_date AND l.batch_end_date),
+          count(DISTINCT s.pol_num) FILTER (WHERE s.pol_iss_dt BETWEEN l.batch_start_date AND l.batch_end_date)
+        FROM lead_tgt l LEFT JOIN pol_snap s ON s.po_num = l.tgt_cust_id AND s.image_date = DATE '2024-12-31'
+        GROUP BY l.tgt_id""").fetchall())
+    got = {r.tgt_id: (r.submitted_cases, r.issued_cases) for r in df.collect()}
+    assert got == expected
