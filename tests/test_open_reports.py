@@ -116,3 +116,12 @@ def test_funnel_counts_match_brute_force(spark, con):
         GROUP BY l.tgt_id""").fetchall())
     got = {r.tgt_id: (r.submitted_cases, r.issued_cases) for r in df.collect()}
     assert got == expected
+
+
+def test_existing_customer_rule_matches_brute_force(spark, con):
+    got = {r.pol_num: r.existing_customer for r in jobs.underwriting_mart(spark, FOLDER).collect()}
+    expected = dict(con.execute("""
+        SELECT s.pol_num, EXISTS (SELECT 1 FROM pol_snap h WHERE h.image_date = DATE '2024-12-31' AND h.po_num = s.po_num
+          AND h.pol_num <> s.pol_num AND h.pol_eff_dt IS NOT NULL AND h.pol_eff_dt < s.sbmt_dt - INTERVAL 5 MONTH)
+        FROM pol_snap s WHERE s.image_date = DATE '2024-12-31' AND s.sbmt_dt BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'""").fetchall())
+    assert got == expected
