@@ -128,3 +128,18 @@ def test_random_order_does_not_change_a_report(spark, tiny_dir):
     a = sorted(map(tuple, vip_tiers(t).collect()))
     b = sorted(map(tuple, vip_tiers(shuffled).collect()))
     assert a == b
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["v1", "v2"]), st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))), min_size=1, max_size=30))
+def test_fill_nearest_matches_scan(spark, rows):
+    from lifelens.operators import fill_nearest
+
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "i int, g string, v string")
+    nxt = {r.i: r.next_v for r in fill_nearest(df, ["g"], ["i"], "v", "next", block=4).collect()}
+    prv = {r.i: r.prev_v for r in fill_nearest(df, ["g"], ["i"], "v", "prev", block=4).collect()}
+    for i, (g, _) in enumerate(rows):
+        after = [v for j, (h, v) in enumerate(rows) if h == g and j >= i and v is not None]
+        before = [v for j, (h, v) in enumerate(rows) if h == g and j <= i and v is not None]
+        assert nxt[i] == (after[0] if after else None)
+        assert prv[i] == (before[-1] if before else None)
