@@ -72,9 +72,11 @@ def needs_holding(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     p = plans(t).select("plan_code", "vers_num", "prod_cat", "customer_needs")
     j = cov.join(pol, "pol_num").join(p, ["plan_code", "vers_num"])
     needs = F.transform(F.split(F.col("customer_needs"), r"\|"), lambda x: F.upper(F.trim(x)))
-    j = j.withColumn("_needs", F.filter(needs, lambda x: x != ""))
+    # One row per (coverage, need); collect_set merges on the map side, so an
+    # owner's state is its distinct needs, not one entry per coverage.
+    j = j.withColumn("_need", F.explode_outer(F.filter(needs, lambda x: x != "")))
     g = j.groupBy("po_num").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_needs")))).alias("needs"),
+        F.array_sort(F.collect_set("_need")).alias("needs"),
         F.count_distinct("prod_cat").cast("int").alias("product_count"),
     )
     return g.select(
@@ -142,6 +144,38 @@ def portal_logins(t: Tables) -> DataFrame:
     return valid_hits(t).where(F.col("pagename").startswith("web:portal:login") & F.col("customer_id").isNotNull())
 
 
+def login_months_covering(t: Tables) -> DataFrame:
+    """Each customer's login months, fanned out to the month keys whose trailing year they fall in.
+
+    Logins are first reduced to (customer, month, first day, last day); a
+    login month can lie in the trailing twelve months of a month-end at most
+    twelve months later, so each row becomes 13 (customer, month key) rows.
+    Joining on that key touches at most 13 rows per customer and month-end,
+    never every pair of a customer's month-ends and login days.
+    """
+    days = portal_logins(t).select(F.col("customer_id").alias("po_num"), F.to_date("date_time").alias("_d"))
+    months = days.groupBy("po_num", F.last_day("_d").alias("_m")).agg(F.min("_d").alias("_first"), F.max("_d").alias("_last"))
+    ahead = F.sequence(F.lit(0), F.lit(12))
+    return months.select(
+        F.col("po_num").alias("_cov_po"), "_first", "_last", F.explode(F.transform(ahead, lambda k: F.last_day(F.add_months("_m", k)))).alias("_key")
+    )
+
+
+def trailing_year_login():
+    """Join condition for `login_months_covering`: a login day d with add_months(image_date, -12) < d <= image_date.
+
+    Within the month of image_date only the first day can qualify, within the
+    month twelve back only the last day, and every month between qualifies
+    whole, so the two bounds decide exactly.
+    """
+    return [
+        F.col("po_num") == F.col("_cov_po"),
+        F.last_day("image_date") == F.col("_key"),
+        F.col("_first") <= F.col("image_date"),
+        F.col("_last") > F.add_months("image_date", -12),
+    ]
+
+
 def portal_active_users(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """In-force owners with a portal login in the 12 months up to as_of, with the latest login."""
     hi = lit_date(as_of)
@@ -211,11 +245,10 @@ def monthly_customer_scorecard(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     same_month = (F.year("_first_eff") == F.year("image_date")) & (F.month("_first_eff") == F.month("image_date"))
     same_year = F.year("_first_eff") == F.year("image_date")
     lost = ~F.col("_any_if") & F.col("_any_exit")
-    logins = portal_logins(t).select(F.col("customer_id").alias("po_num"), F.to_date("date_time").alias("_d")).distinct()
     active = (
-        o.where("_any_if").select("image_date", "po_num").join(logins, "po_num")
-        .where((F.col("_d") > F.add_months("image_date", -12)) & (F.col("_d") <= F.col("image_date")))
-        .groupBy("image_date").agg(F.count_distinct("po_num").alias("active_users"))
+        o.where("_any_if").select("image_date", "po_num")
+        .join(login_months_covering(t), trailing_year_login(), "left_semi")
+        .groupBy("image_date").agg(F.count(F.lit(1)).alias("active_users"))
     )
     nbv = (
         new_business_value(t, "1900-01-01", "2999-12-31", AS_OF, cfg)

@@ -39,6 +39,18 @@ def test_scorecard_counts_per_month_end(spark, con):
     assert all(0 <= r.activation_rate <= 1 and r.new_mtd <= r.new_ytd and r.lost_mtd <= r.lost_ytd for r in df.collect())
 
 
+def test_scorecard_active_users_match_trailing_year_logins(spark, con):
+    df = jobs.monthly_customer_scorecard(spark, FOLDER)
+    expected = dict(con.execute("""
+        WITH o AS (SELECT DISTINCT image_date, po_num FROM pol_snap WHERE pol_stat_cd IN ('1','2','3','5')),
+        l AS (SELECT DISTINCT customer_id, CAST(date_time AS DATE) AS d FROM web_hits
+              WHERE exclude_hit = 0 AND hit_source = 1 AND pagename LIKE 'web:portal:login%' AND customer_id IS NOT NULL)
+        SELECT o.image_date, count(DISTINCT o.po_num) FROM o JOIN l ON l.customer_id = o.po_num
+        AND l.d > o.image_date - INTERVAL 12 MONTH AND l.d <= o.image_date GROUP BY 1""").fetchall())
+    got = {r.image_date: r.active_users for r in df.collect() if r.active_users}
+    assert expected and got == expected
+
+
 def test_incentive_ape_equals_attributed_coverage_ape(spark):
     inc = jobs.agent_incentive(spark, FOLDER)
     att = jobs.campaign_attribution(spark, FOLDER).where(F.year("cvg_iss_dt") == 2024)
