@@ -8,7 +8,7 @@ from .joins import (broadcast_if_small, compare_to_group, decode, enrich, flag_e
 from .projection import cast_columns, distinct_rows, fill_nulls, filter_rows, filter_text, normalize_columns, project
 from .quality import check_unique, null_profile
 from .sets import union_all, union_distinct, union_prefer
-from .windows import (cap_per_group, fill_nearest, first_last, global_positions, group_positions, group_size, latest_and_previous, latest_with_ties,
+from .windows import (cap_per_group, fill_nearest, first_by, first_last, global_positions, group_positions, group_size, latest_and_previous, latest_with_ties,
                       neighbours, ntile_groups, percent_rank_global, percentile_buckets, pick_per_key, sequence_rank,
                       sort_rows, top_k)
 

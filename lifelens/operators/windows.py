@@ -104,6 +104,20 @@ def pick_per_key(df: DataFrame, keys, order) -> DataFrame:
     return df.groupBy(*_keys(keys)).agg(F.min_by(row, key).alias("_row")).select("_row.*")
 
 
+def first_by(df: DataFrame, order, columns: Sequence[str]) -> Column:
+    """Aggregate column: struct of `columns` from the first row of the group under `order`.
+
+    The same map-side `min_by` pick as `pick_per_key`, for use next to other
+    measures in one `groupBy().agg(...)`, so a frame that feeds both totals
+    and a pick is aggregated once. `order` must be text specs that
+    `pick_per_key` can express without a window (no descending text column).
+    """
+    key = _ascending_key(df, order)
+    if key is None:
+        raise ValueError(f"order {order!r} cannot be expressed as an ascending struct key")
+    return F.min_by(F.struct(*[F.col(f"`{c}`") for c in columns]), key)
+
+
 def latest_with_ties(df: DataFrame, keys, order) -> DataFrame:
     """All rows that tie for first place per key (e.g. every row of the latest run).
 

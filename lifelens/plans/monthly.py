@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..config import AS_OF, DEFAULT, Config, as_date
 from ..functions.dates import whole_years
 from ..functions.rules import recode
-from ..operators.windows import pick_per_key
+from ..operators.windows import first_by, pick_per_key
 from ..tables import Tables
 from .common import (MONEY, clients, in_force, inforce_snapshot, lit_date, plans, premium_payments, snapshot,
                      valid_hits, with_ape, with_sales_channel)
@@ -194,13 +194,15 @@ def customer_360(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     pol = with_sales_channel(with_ape(pol, t, cfg), t, cfg)
     nbv = new_business_value(t, "1900-01-01", as_date(as_of), as_of, cfg).groupBy("pol_num").agg(F.sum("nbv").alias("_nbv"))
     pol = pol.join(nbv, "pol_num", "left")
+    latest = first_by(pol, ["pol_eff_dt desc nulls last", "pol_num"], ["pol_num", "sales_channel", "sa_code"])
     money = pol.groupBy("po_num").agg(
         F.sum("ape").cast(MONEY).alias("total_ape"),
         F.coalesce(F.sum("_nbv"), F.lit(Decimal("0"))).cast(MONEY).alias("total_nbv"),
         F.count(F.lit(1)).alias("inforce_policies"),
-    )
-    latest = pick_per_key(pol, "po_num", ["pol_eff_dt desc nulls last", "pol_num"]).select(
-        "po_num", F.col("pol_num").alias("latest_pol_num"), F.col("sales_channel").alias("latest_channel"), F.col("sa_code").alias("latest_agent")
+        latest.alias("_latest"),
+    ).select(
+        "po_num", "total_ape", "total_nbv", "inforce_policies", F.col("_latest.pol_num").alias("latest_pol_num"),
+        F.col("_latest.sales_channel").alias("latest_channel"), F.col("_latest.sa_code").alias("latest_agent"),
     )
     cli = clients(t).select(
         F.col("cli_num").alias("po_num"), "sex_code", "city", whole_years(F.col("birth_dt"), lit_date(as_of)).alias("age"),
@@ -209,7 +211,7 @@ def customer_360(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     stage = life_stage(t, as_of, cfg)
     needs = needs_holding(t, as_of, cfg).select("po_num", "need_count", "product_count", "holding")
     digital = digital_adoption(t, as_of, cfg)
-    out = money.join(latest, "po_num", "left").join(cli, "po_num", "left").join(stage, "po_num", "left")
+    out = money.join(cli, "po_num", "left").join(stage, "po_num", "left")
     out = out.join(needs, "po_num", "left").join(digital, "po_num", "left")
     return out.withColumn("is_new", F.col("tenure_years") < 1)
 
