@@ -292,7 +292,7 @@ def group_positions(df: DataFrame, keys, order, name: str = "rank") -> DataFrame
     return out.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_pos", "_first", "_n")
 
 
-def fill_nearest(df: DataFrame, keys, order, col: str, direction: str = "next", name: str | None = None, block: int = 1_000_000) -> DataFrame:
+def fill_nearest(df: DataFrame, keys, order, col: str, direction="next", name=None, block: int = 1_000_000) -> DataFrame:
     """For each row, the nearest non-NULL `col` at or after it ('next') or at or before it ('prev')
     within the same key, under a total order.
 
@@ -301,29 +301,37 @@ def fill_nearest(df: DataFrame, keys, order, col: str, direction: str = "next",
     window finds the nearest value; a row whose block has none takes the
     value carried from the nearest later (or earlier) block, computed on a
     table with one row per block. A value counts only if it belongs to the
-    same key.
+    same key. `direction` may list both directions (with one name each);
+    they then share one ranking of the rows.
     """
     k = _keys(keys)
-    out_name = name or f"{direction}_{col}"
+    directions = [direction] if isinstance(direction, str) else list(direction)
+    names = [name] if name is None or isinstance(name, str) else list(name)
+    names = [n or f"{d}_{col}" for d, n in zip(directions, names)]
     pos = global_positions(df, [*[F.col(c) for c in k], *_order(order)]).drop("_n")
     pos = pos.withColumn("_blk", F.floor((F.col("_pos") - 1) / block))
     found = F.when(F.col(col).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(col).alias("v"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(k)]))
     pos = pos.withColumn("_found", found)
-    w = Window.partitionBy("_blk").orderBy("_pos")
-    if direction == "next":
-        local = F.first("_found", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        edge = F.min_by("_found", F.when(F.col("_found").isNotNull(), F.col("_pos")))
-        carry_frame = Window.orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    else:
+    for d, out_name in zip(directions, names):
+        # Both directions use a running frame (start of the block up to the
+        # current row), which Spark updates row by row; a frame reaching to the
+        # end of the block would be re-evaluated for every row.
+        if d == "next":
+            w = Window.partitionBy("_blk").orderBy(F.col("_pos").desc())
+            edge = F.min_by("_found", F.when(F.col("_found").isNotNull(), F.col("_pos")))
+            carry_frame = Window.orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        else:
+            w = Window.partitionBy("_blk").orderBy("_pos")
+            edge = F.max_by("_found", F.when(F.col("_found").isNotNull(), F.col("_pos")))
+            carry_frame = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
         local = F.last("_found", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        edge = F.max_by("_found", F.when(F.col("_found").isNotNull(), F.col("_pos")))
-        carry_frame = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    pos = pos.withColumn("_local", local)
-    per_block = pos.groupBy("_blk").agg(edge.alias("_edge"))
-    per_block = per_block.withColumn("_carry", F.last("_edge", ignorenulls=True).over(carry_frame)).select("_blk", "_carry")
-    joined = pos.join(per_block, "_blk", "left")
-    hit = F.coalesce(F.col("_local"), F.col("_carry"))
-    same_key = F.lit(True)
-    for i, c in enumerate(k):
-        same_key = same_key & hit[f"k{i}"].eqNullSafe(F.col(c))
-    return joined.withColumn(out_name, F.when(same_key, hit["v"])).drop("_pos", "_blk", "_found", "_local", "_carry")
+        pos = pos.withColumn("_local", local)
+        per_block = pos.groupBy("_blk").agg(edge.alias("_edge"))
+        per_block = per_block.withColumn("_carry", F.last("_edge", ignorenulls=True).over(carry_frame)).select("_blk", "_carry")
+        pos = pos.join(per_block, "_blk", "left")
+        hit = F.coalesce(F.col("_local"), F.col("_carry"))
+        same_key = F.lit(True)
+        for i, c in enumerate(k):
+            same_key = same_key & hit[f"k{i}"].eqNullSafe(F.col(c))
+        pos = pos.withColumn(out_name, F.when(same_key, hit["v"])).drop("_local", "_carry")
+    return pos.drop("_pos", "_blk", "_found")

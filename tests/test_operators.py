@@ -138,6 +138,8 @@ def test_fill_nearest_matches_scan(spark, rows):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "i int, g string, v string")
     nxt = {r.i: r.next_v for r in fill_nearest(df, ["g"], ["i"], "v", "next", block=4).collect()}
     prv = {r.i: r.prev_v for r in fill_nearest(df, ["g"], ["i"], "v", "prev", block=4).collect()}
+    both = {r.i: (r.n, r.p) for r in fill_nearest(df, ["g"], ["i"], "v", ("next", "prev"), name=("n", "p"), block=4).collect()}
+    assert both == {i: (nxt[i], prv[i]) for i in nxt}
     for i, (g, _) in enumerate(rows):
         after = [v for j, (h, v) in enumerate(rows) if h == g and j >= i and v is not None]
         before = [v for j, (h, v) in enumerate(rows) if h == g and j <= i and v is not None]
