@@ -86,14 +86,18 @@ def agent_incentive(t: Tables, start="2024-01-01", end="2024-12-31", as_of=AS_OF
     )
     trx = t.trxn_hist.dropDuplicates(["trxn_id"])
     topups = trx.where((F.col("trxn_cd") == "T0045") & F.col("trxn_dt").between(as_date(start), as_date(end))).groupBy("pol_num").agg(F.sum("trxn_amt").alias("topup"))
-    prem = unreversed(premium_payments(t), t).select("pol_num", "trxn_dt", "trxn_amt")
-    fyp = prem.join(per_pol.select("pol_num", "pol_iss_dt"), "pol_num").where(
-        (F.col("trxn_dt") >= F.col("pol_iss_dt")) & (F.col("trxn_dt") < F.add_months("pol_iss_dt", 12))
-    ).groupBy("pol_num").agg(F.sum("trxn_amt").alias("fyp"))
+    # First-year premium joined onto the attributed policies themselves (one row
+    # per policy, its first year of payments on the other side) and summed on
+    # the same key, so the attribution is computed once, not once per consumer.
+    prem = unreversed(premium_payments(t), t).select(F.col("pol_num").alias("_paid_pol"), "trxn_dt", "trxn_amt")
+    first_year = (
+        (F.col("_paid_pol") == F.col("pol_num")) & (F.col("trxn_dt") >= F.col("pol_iss_dt")) & (F.col("trxn_dt") < F.add_months("pol_iss_dt", 12))
+    )
+    per_pol = per_pol.join(prem, first_year, "left").groupBy(*per_pol.columns).agg(F.sum("trxn_amt").alias("fyp"))
     leads = t.lead_tgt.select("tgt_id", "tgt_agt_code")
     lead_count = t.lead_tgt.where(F.col("tgt_agt_code").isNotNull()).groupBy(F.col("tgt_agt_code").alias("wa_code")).agg(F.count(F.lit(1)).alias("lead_count"))
     ag = t.agt_dim.select("agt_code", "loc_cd", "rh_code")
-    j = per_pol.join(topups, "pol_num", "left").join(fyp, "pol_num", "left").join(leads, "tgt_id", "left").join(lead_count, "wa_code", "left")
+    j = per_pol.join(topups, "pol_num", "left").join(leads, "tgt_id", "left").join(lead_count, "wa_code", "left")
     j = j.join(ag.select(F.col("agt_code").alias("wa_code"), F.col("loc_cd").alias("_w_loc"), F.col("rh_code").alias("_w_rh")), "wa_code", "left")
     j = j.join(ag.select(F.col("agt_code").alias("tgt_agt_code"), F.col("loc_cd").alias("_l_loc"), F.col("rh_code").alias("_l_rh")), "tgt_agt_code", "left")
     zero = F.lit(Decimal("0"))
