@@ -161,19 +161,28 @@ def login_months_covering(t: Tables) -> DataFrame:
     )
 
 
-def trailing_year_login():
-    """Join condition for `login_months_covering`: a login day d with add_months(image_date, -12) < d <= image_date.
-
-    Within the month of image_date only the first day can qualify, within the
-    month twelve back only the last day, and every month between qualifies
-    whole, so the two bounds decide exactly.
+def flag_trailing_year_login(df: DataFrame, t: Tables, name: str = "active") -> DataFrame:
+    """df (one row per po_num and image_date) with a flag: a portal login d with
+    add_months(image_date, -12) < d <= image_date.
+
+    Within the month of image_date only the first login day can qualify,
+    within the month twelve back only the last one, and every month between
+    qualifies whole, so the two day bounds decide exactly. Each row meets at
+    most 13 login-month rows; the regrouping is on keys that contain the join
+    keys, so it reuses the join's partitioning.
     """
-    return [
+    carried = [c for c in df.columns if c not in ("po_num", "image_date")]
+    m = df.withColumn("_m", F.last_day("image_date"))
+    cond = [
         F.col("po_num") == F.col("_cov_po"),
-        F.last_day("image_date") == F.col("_key"),
+        F.col("_m") == F.col("_key"),
         F.col("_first") <= F.col("image_date"),
         F.col("_last") > F.add_months("image_date", -12),
     ]
+    j = m.join(login_months_covering(t), cond, "left")
+    return j.groupBy("po_num", "_m", "image_date").agg(
+        *[F.any_value(c).alias(c) for c in carried], F.bool_or(F.col("_key").isNotNull()).alias(name)
+    ).drop("_m")
 
 
 def portal_active_users(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
@@ -243,15 +252,10 @@ def monthly_customer_scorecard(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         .distinct()
     )
     owner_needs = snap.where("_if").select("image_date", "po_num", "pol_num").join(needs, "pol_num").groupBy("image_date", "po_num").agg(F.count_distinct("_need").alias("_needs"))
-    o = per_owner.join(owner_needs, ["image_date", "po_num"], "left")
+    o = flag_trailing_year_login(per_owner.join(owner_needs, ["image_date", "po_num"], "left"), t, "_active")
     same_month = (F.year("_first_eff") == F.year("image_date")) & (F.month("_first_eff") == F.month("image_date"))
     same_year = F.year("_first_eff") == F.year("image_date")
     lost = ~F.col("_any_if") & F.col("_any_exit")
-    active = (
-        o.where("_any_if").select("image_date", "po_num")
-        .join(login_months_covering(t), trailing_year_login(), "left_semi")
-        .groupBy("image_date").agg(F.count(F.lit(1)).alias("active_users"))
-    )
     nbv = (
         new_business_value(t, "1900-01-01", "2999-12-31", AS_OF, cfg)
         .join(t.cvg_dtl.select("cvg_id", "cvg_iss_dt"), "cvg_id")
@@ -268,8 +272,9 @@ def monthly_customer_scorecard(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         F.count(F.when(lost & (F.last_day("_exit_dt") == F.col("image_date")), 1)).alias("lost_mtd"),
         F.count(F.when(lost & (F.year("_exit_dt") == F.year("image_date")) & (F.col("_exit_dt") <= F.col("image_date")), 1)).alias("lost_ytd"),
         F.sum("_ape").cast(MONEY).alias("total_ape"),
+        F.count(F.when(F.col("_any_if") & F.col("_active"), 1)).alias("active_users"),
     )
-    rep = rep.join(active, "image_date", "left").join(nbv, "image_date", "left")
+    rep = rep.join(nbv, "image_date", "left")
     return rep.select(
         "image_date", "customers", "inforce_policies",
         F.try_divide(F.col("inforce_policies").cast("double"), F.col("customers").cast("double")).alias("products_per_customer"),
