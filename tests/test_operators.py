@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lifelens.functions import anniversary, band, classify_keywords, first_match, fold_accents, whole_months, whole_years
-from lifelens.operators import (global_positions, group_positions, join_any_key, join_asof, join_effective, ntile_groups,
-                                percent_rank_global, pick_per_key)
+from lifelens.operators import (first_by, global_positions, group_positions, join_any_key, join_asof, join_effective,
+                                ntile_groups, percent_rank_global, pick_per_key)
 
 SETTINGS = settings(max_examples=8, deadline=None)
 
@@ -34,6 +34,21 @@ def test_percent_rank_shares_ties(spark, values):
         assert abs(got[i] - (0.0 if n == 1 else (rank - 1) / (n - 1))) < 1e-12
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["g1", "g2", "g3"]), st.one_of(st.none(), st.dates(dt.date(2020, 1, 1), dt.date(2020, 1, 5)))), min_size=1, max_size=30))
+def test_first_by_is_the_first_row_of_each_group(spark, rows):
+    df = spark.createDataFrame([(g, d, f"p{i:02d}", i) for i, (g, d) in enumerate(rows)], "g string, d date, p string, v int")
+    order = ["d desc nulls last", "p"]
+    got = {r.g: (r.pick.p, r.pick.v, r.n) for r in df.groupBy("g").agg(first_by(df, order, ["p", "v"]).alias("pick"), F.count("*").alias("n")).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        members = [(d, f"p{i:02d}", i) for i, (h, d) in enumerate(rows) if h == g]
+        d, p, v = sorted(members, key=lambda m: (m[0] is None, -(m[0].toordinal() if m[0] else 0), m[1]))[0]
+        expected[g] = (p, v, len(members))
+    assert got == expected
+    assert {r.g: (r.p, r.v) for r in pick_per_key(df, "g", order).collect()} == {g: e[:2] for g, e in expected.items()}
+
+
 def test_ntile_sizes(spark):
     df = spark.createDataFrame([(i,) for i in range(7)], "id int")
     tiles = [r.tile for r in ntile_groups(df, ["id"], 3).collect()]
