@@ -1,6 +1,8 @@
 """Incremental upsert of arriving transaction loads into a keyed table, restartable at any batch.
 
-The target is a Parquet table partitioned by a hash bucket of the key. Each
+The target is a Parquet table partitioned by a hash bucket of the key (size
+`buckets` so that one bucket is a few hundred MB: each bucket is one file,
+written by one task). Each
 commit takes a run of pending load batches, keeps the latest row per key
 (newest load time; exact repeats collapse), merges it with only the buckets
 those rows touch, stages the result and replaces just those bucket partitions
@@ -85,15 +87,19 @@ def apply_loads(
         chunk = ids[start:start + step]
         rows = loads.where(F.col(batch_col).cast("string").isin(chunk)).select(*columns)
         rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-        fresh = latest_per_key(rows.distinct(), key, order)
+        # The pick is a total order over every column, so exact repeats collapse
+        # in it without a separate distinct, and one pick over the touched
+        # buckets plus the new rows settles both the load and the merge.
         if _exists(spark, target):
-            touched = fresh.select(BUCKET).distinct()
+            touched = rows.select(BUCKET).distinct()
             current = spark.read.parquet(target).join(touched, BUCKET, "left_semi")
-            merged = latest_per_key(current.unionByName(fresh).distinct(), key, order)
+            merged = latest_per_key(current.unionByName(rows), key, order)
         else:
-            merged = fresh
+            merged = latest_per_key(rows, key, order)
         stage = f"{staging_root}/commit-{next_no}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+        # One task per bucket writes one file per bucket; keys are unique after
+        # the merge, so hash buckets are even.
+        merged.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
         spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
         entry = spark.createDataFrame([(b, next_no) for b in chunk], "batch_id string, commit_no int")
         entry.coalesce(1).write.mode("append").parquet(log_dir)
