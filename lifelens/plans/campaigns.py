@@ -144,9 +144,13 @@ def campaign_response(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFram
     s = join_during(sales, leads, "po_num", "cvg_iss_dt", "batch_start_date", "batch_end_date")
     s = s.groupBy("tgt_id").agg(F.count_distinct("pol_num").alias("cases"), F.sum("ape").alias("ape"), F.sum("nbv").alias("nbv"))
     cli = clients(t).select(F.col("cli_num").alias("po_num"), ((email_status(F.col("email_addr")) == "VALID") | (phone_status(F.col("mobl_phon_num")) == "VALID")).alias("reachable"))
-    pre = with_ape(t.pol_snap.where(in_force(cfg=cfg)).select("image_date", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode"), t, cfg)
-    pre = pre.groupBy("image_date", "po_num").agg(F.count(F.lit(1)).alias("pre_policies"), F.sum("ape").alias("pre_ape"))
     keyed = leads.withColumn("image_date", F.last_day(F.add_months("batch_start_date", -1)))
+    # Only the (month-end, owner) pairs some lead profiles are aggregated; the
+    # semi-join's partitioning on those keys is reused by the aggregation.
+    wanted = keyed.select("image_date", "po_num").distinct()
+    pre = t.pol_snap.where(in_force(cfg=cfg)).select("image_date", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode")
+    pre = with_ape(pre.join(wanted, ["image_date", "po_num"], "left_semi"), t, cfg)
+    pre = pre.groupBy("image_date", "po_num").agg(F.count(F.lit(1)).alias("pre_policies"), F.sum("ape").alias("pre_ape"))
     out = keyed.join(s, "tgt_id", "left").join(cli, "po_num", "left").join(pre, ["image_date", "po_num"], "left")
     zero = F.lit(Decimal("0"))
     return out.select(
