@@ -165,17 +165,25 @@ def lead_funnel(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """Per lead: viewed (assigned to an agent), submitted and issued a policy in the batch window,
     issued APE and case size (APE per issued case), for target and control.
 
-    Submissions and issues are matched to the lead's window day by day, so only
-    policies inside the window meet the lead.
+    Each policy becomes two dated events (submission and issue), matched to
+    the lead's window day by day in one join, so only policies inside the
+    window meet the lead and the policies are read once.
     """
     leads = t.lead_tgt.select("tgt_id", "cmpgn_id", "tgt_ctrl_ind", "tgt_agt_code", F.col("tgt_cust_id").alias("po_num"), "batch_start_date", "batch_end_date")
     pol = with_ape(snapshot(t, as_of).select("pol_num", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode", "sbmt_dt", "pol_iss_dt"), t, cfg)
     windows = leads.select("tgt_id", "po_num", "batch_start_date", "batch_end_date")
-    submitted = join_during(pol.select("po_num", "pol_num", "sbmt_dt"), windows, "po_num", "sbmt_dt", "batch_start_date", "batch_end_date")
-    submitted = submitted.groupBy("tgt_id").agg(F.count_distinct("pol_num").alias("submitted_cases"))
-    issued = join_during(pol.select("po_num", "pol_num", "pol_iss_dt", "ape"), windows, "po_num", "pol_iss_dt", "batch_start_date", "batch_end_date")
-    issued = issued.groupBy("tgt_id").agg(F.count_distinct("pol_num").alias("issued_cases"), F.sum("ape").alias("issued_ape"))
-    g = leads.join(submitted, "tgt_id", "left").join(issued, "tgt_id", "left")
+    events = pol.select("po_num", "pol_num", "ape", F.explode(F.array(
+        F.struct(F.lit(False).alias("issue"), F.col("sbmt_dt").alias("at")),
+        F.struct(F.lit(True).alias("issue"), F.col("pol_iss_dt").alias("at")),
+    )).alias("_e")).select("po_num", "pol_num", "ape", "_e.issue", "_e.at")
+    matched = join_during(events, windows, "po_num", "at", "batch_start_date", "batch_end_date")
+    issue = F.col("issue")
+    counts = matched.groupBy("tgt_id").agg(
+        F.count_distinct(F.when(~issue, F.col("pol_num"))).alias("submitted_cases"),
+        F.count_distinct(F.when(issue, F.col("pol_num"))).alias("issued_cases"),
+        F.sum(F.when(issue, F.col("ape"))).alias("issued_ape"),
+    )
+    g = leads.join(counts, "tgt_id", "left")
     zero = F.lit(0).cast("bigint")
     sub, iss = F.coalesce("submitted_cases", zero), F.coalesce("issued_cases", zero)
     ape = F.coalesce(F.col("issued_ape"), F.lit(Decimal("0"))).cast(MONEY)
