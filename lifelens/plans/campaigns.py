@@ -444,13 +444,14 @@ def proposal_matching(proposals: DataFrame, t: Tables, snapshot_date=AS_OF, cfg:
     j = j.withColumn("matched_cli_num", F.coalesce("_own_cli", "_ins_cli")).withColumn(
         "matched_role", F.when(F.col("_own_cli").isNotNull(), "OWNER").when(F.col("_ins_cli").isNotNull(), "INSURED")
     )
-    pol = snapshot(t, snapshot_date).select(F.col("po_num").alias("matched_cli_num"), "sbmt_dt")
-    conv = j.select("proposal_id", "matched_cli_num", "created_dt").join(pol, "matched_cli_num").where(F.col("sbmt_dt") >= F.col("created_dt"))
-    conv = conv.select("proposal_id").distinct().withColumn("converted", F.lit(True))
-    out = j.join(conv, "proposal_id", "left")
+    # Converted: some policy of the client was submitted on or after the
+    # proposal date, i.e. the client's latest submission is; one row per client
+    # meets each proposal, never every pair of proposal and policy.
+    last = snapshot(t, snapshot_date).groupBy(F.col("po_num").alias("matched_cli_num")).agg(F.max("sbmt_dt").alias("_last_sbmt"))
+    out = j.join(last, "matched_cli_num", "left")
     return out.select(
         "proposal_id", "status", "created_dt", "matched_cli_num", "matched_role",
-        (F.upper(F.col("status")) == "FINAL").alias("final"), F.coalesce("converted", F.lit(False)).alias("converted"),
+        (F.upper(F.col("status")) == "FINAL").alias("final"), F.coalesce(F.col("_last_sbmt") >= F.col("created_dt"), F.lit(False)).alias("converted"),
     )
 
 
