@@ -6,12 +6,16 @@ windows of a fixed number of steps, while the state carries on over the whole do
 """
 from __future__ import annotations
 
+import heapq
+from math import ceil
+
 import numpy as np
 
 HIDDEN = 24
 CLASSES = 32
 OUTPUTS = CLASSES * CLASSES
 STEPS = 24
+UPDATES = 100
 Params = dict[str, np.ndarray]
 SHAPES = {"input": (OUTPUTS, 2 * HIDDEN), "gate": (HIDDEN, HIDDEN), "state": (HIDDEN, HIDDEN), "class": (HIDDEN, CLASSES), "class_bias": (CLASSES,), "word": (CLASSES, HIDDEN, CLASSES), "word_bias": (CLASSES, CLASSES)}
 
@@ -73,76 +77,84 @@ def outputs(p: Params, h: np.ndarray, target: np.ndarray, grads: Params | None =
     return log_p, back
 
 
-def by_steps(docs: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of the documents (longest first), their tokens step by step, and how many are alive at each step.
+def streams(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents one behind the other in lanes of about equal length.
+
+    Returns the tokens (step by lane, the documents' end token where a lane is over), and the lane and
+    first step of each document. Every document ends with the end token, which also starts the next.
+    """
+    free = [(0, lane) for lane in range(lanes)]
+    lane_of, first = np.empty(len(docs), np.int64), np.empty(len(docs), np.int64)
+    for i in sorted(range(len(docs)), key=lambda i: -len(docs[i])):
+        first[i], lane_of[i] = free[0]
+        heapq.heapreplace(free, (free[0][0] + len(docs[i]), free[0][1]))
+    out = np.full((lanes, max(n for n, _ in free)), docs[0][-1], np.int32)
+    for d, lane, at in zip(docs, lane_of, first):
+        out[lane, at : at + len(d)] = d
+    return np.ascontiguousarray(out.T), lane_of, first
+
+
+def log_likelihoods(p: Params, docs: list[np.ndarray]) -> np.ndarray:
+    """Natural log probability of each document's tokens, with one state from its first token to its last.
 
-    Each row of tokens holds one step; the first is the start token, and the last token of a document
-    is only a target.
+    The last token of every document is the end token.
     """
-    lengths = np.array([len(d) for d in docs])
-    order = np.argsort(-lengths, kind="stable")
-    lengths = lengths[order]
-    alive = np.searchsorted(-lengths, -np.arange(lengths[0] if len(docs) else 0), side="left")
-    first = np.r_[0, np.cumsum(alive)]
-    flat = np.empty(first[-1], np.int32)
-    for i, d in enumerate(order):
-        flat[first[: lengths[i]] + i] = docs[d]
-    return order, flat, first
-
-
-def log_likelihoods(p: Params, docs: list[np.ndarray], start: int) -> np.ndarray:
-    """Natural log probability of each document's tokens, with one state from its first token to its last."""
-    total = np.zeros(len(docs))
     if not docs:
-        return total
-    order, flat, first = by_steps(docs, start)
-    h = np.zeros((len(docs), HIDDEN), np.float32)
-    x = np.full(len(docs), start, np.int32)
-    states, held, begin = [], 0, 0
-    for t in range(len(first) - 1):
-        n = first[t + 1] - first[t]
-        h = step(p, x[:n], h[:n])[2]
-        x = flat[first[t] : first[t + 1]]
-        states.append(h)
-        held += n
-        if held > 20_000 or t == len(first) - 2:
-            log_p, _ = outputs(p, np.concatenate(states), flat[first[begin] : first[t + 1]])
-            who = np.concatenate([np.arange(len(s)) for s in states])
-            total += np.bincount(who, log_p, len(docs))
-            states, held, begin = [], 0, t + 1
-    out = np.empty(len(docs))
-    out[order] = total
-    return out
-
-
-def train(p: Params, docs: list[np.ndarray], start: int, memory: Params, rate: float = 0.05) -> None:
-    """One pass of truncated backpropagation over the documents, in place; memory holds squared gradients."""
-    order, flat, first = by_steps(docs, start)
-    h = np.zeros((len(docs), HIDDEN), np.float32)
-    x = np.full(len(docs), start, np.int32)
-    for begin in range(0, len(first) - 1, STEPS):
+        return np.zeros(0)
+    x, lane, first = streams(docs, max(1, sum(map(len, docs)) // max(2048, *map(len, docs))))
+    steps, lanes = x.shape
+    end = docs[0][-1]
+    log_p = np.zeros((steps + 1, lanes))
+    h, before = np.zeros((lanes, HIDDEN), np.float32), np.full(lanes, end, np.int32)
+    window = max(1, 16_000 // lanes)
+    for begin in range(0, steps, window):
+        states = []
+        for t in range(begin, min(begin + window, steps)):
+            h = step(p, before, h * (before != end)[:, None])[2]
+            before = x[t]
+            states.append(h)
+        log_p[begin + 1 : begin + 1 + len(states)] = outputs(p, np.concatenate(states), x[begin : begin + len(states)].ravel())[0].reshape(-1, lanes)
+    total = np.cumsum(log_p, axis=0)
+    return total[first + [len(d) for d in docs], lane] - total[first, lane]
+
+
+def train(p: Params, docs: list[np.ndarray], memory: Params, rate: float = 0.15, lanes: int = 32) -> None:
+    """Truncated backpropagation over the documents, in place; memory holds squared gradients.
+
+    Documents too few for UPDATES updates are gone over again.
+    """
+    x, _, _ = streams(docs, lanes)
+    x = np.tile(x, (ceil(UPDATES * STEPS / len(x)), 1))
+    end = docs[0][-1]
+    h, now = np.zeros((lanes, HIDDEN), np.float32), np.full(lanes, end, np.int32)
+    for begin in range(0, len(x), STEPS):
         trace = []
-        for t in range(begin, min(begin + STEPS, len(first) - 1)):
-            n = first[t + 1] - first[t]
-            f, g, new = step(p, x[:n], h[:n])
-            trace.append((x[:n], h[:n], f, g, new))
-            h, x = new, flat[first[t] : first[t + 1]]
+        for row in x[begin : begin + STEPS]:
+            keep = (now != end)[:, None].astype(np.float32)
+            old = h * keep
+            f, g, h = step(p, now, old)
+            trace.append((keep, old, f, g, h))
+            now = row
         grads = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
-        _, back = outputs(p, np.concatenate([s[4] for s in trace]), flat[first[begin] : first[begin + len(trace)]], grads)
-        tokens = len(back)
-        ends = np.cumsum([len(s[4]) for s in trace])
-        later = np.zeros((0, HIDDEN), np.float32)
-        for (xs, before, f, g, _), end in zip(reversed(trace), reversed(ends)):
-            d = back[end - len(xs) : end]
-            d[: len(later)] += later
+        _, back = outputs(p, np.concatenate([s[4] for s in trace]), x[begin : begin + STEPS].ravel(), grads)
+        later = np.zeros((lanes, HIDDEN), np.float32)
+        inputs = np.empty((len(trace), lanes, 2 * HIDDEN), np.float32)
+        for t in range(len(trace) - 1, -1, -1):
+            keep, old, f, g, _ = trace[t]
+            d = back[t * lanes : (t + 1) * lanes] + later
             dg = d * f * (1 - g * g)
             through = dg @ p["state"].T
-            df = (d * (g - before) + through * before) * f * (1 - f)
-            grads["state"] += (f * before).T @ dg
-            grads["gate"] += before.T @ df
-            np.add.at(grads["input"], xs, np.concatenate([df, dg], 1))
-            later = d * (1 - f) + through * f + df @ p["gate"].T
+            df = (d * (g - old) + through * old) * f * (1 - f)
+            grads["state"] += (f * old).T @ dg
+            grads["gate"] += old.T @ df
+            inputs[t, :, :HIDDEN], inputs[t, :, HIDDEN:] = df, dg
+            later = (d * (1 - f) + through * f + df @ p["gate"].T) * keep
+        first = x[begin - 1] if begin else np.full(lanes, end, np.int32)
+        read = np.concatenate([first, x[begin : begin + len(trace) - 1].ravel()])
+        order = np.argsort(read, kind="stable")
+        starts = np.flatnonzero(np.r_[True, np.diff(read[order]) != 0])
+        grads["input"][read[order][starts]] = np.add.reduceat(inputs.reshape(-1, 2 * HIDDEN)[order], starts)
         for k, grad in grads.items():
-            grad /= tokens
+            grad /= len(back)
             memory[k] += grad * grad
             p[k] -= rate * grad / np.sqrt(memory[k] + 1e-8)

@@ -24,7 +24,7 @@ COMMON = 1 << 18
 END = xxh3_64_intdigest(b"")  # no word is empty
 RARE_ID, END_ID, WORD_ID = 0, 1, 2
 PASSES = 2
-TRAINING_SHARE = 16
+TRAINING_SHARE = 32
 
 
 def tokens(text: bytes | None) -> np.ndarray:
@@ -77,9 +77,9 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary, total: int) -> Param
             memory = {k: np.full(s, 1e-4, np.float32) for k, s in SHAPES.items()}
             seen = 0
             for batch in batches:
-                docs = sorted((vocabulary.look_up(tokens(t.as_py()))[2] for t in batch.column("text")), key=len)
-                for at in np.random.default_rng(1).permutation(np.arange(0, len(docs), 64)):  # similar lengths together
-                    train(own, docs[at : at + 64], END_ID, memory)
+                docs = [vocabulary.look_up(tokens(t.as_py()))[2] for t in batch.column("text")]
+                if docs:
+                    train(own, docs, memory)
                 seen += sum(map(len, docs))
             if seen:
                 flat = flatten(own).astype(np.float64) * seen
@@ -124,7 +124,7 @@ def language_model_scores(docs: DataFrame, learns: Column) -> DataFrame:
                 ids.append(own), rare.append(h[~there].astype(np.int64))
             n, known, base, rest = map(np.array, zip(*rows))
             ends = np.cumsum([0, *map(len, rare)])
-            likely = log_likelihoods(model, ids, END_ID) / np.log(10) + rest
+            likely = log_likelihoods(model, ids) / np.log(10) + rest
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), batch.column("learns"), pa.array(n), pa.array(known), pa.array(base), pa.array(likely), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare)))], names=["doc_id", "key", "learns", "n_tokens", "known", "base", "likely", "rare"])
 
     scored = stored(texts.mapInArrow(score, "doc_id long, key long, learns boolean, n_tokens long, known long, base double, likely double, rare array<long>"), "scored")
