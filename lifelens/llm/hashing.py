@@ -15,8 +15,43 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def powers(n: int) -> list[np.ndarray]:
+    """Powers of BASE and of its inverse modulo 2^64, n at least; they grow with the longest text seen."""
+    if len(_powers[0]) < n:
+        size = max(1 << 16, 2 * n)
+        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            _powers[i] = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
+    return _powers
+
+
+def distinct(h: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    h = np.sort(h)
+    return h[np.r_[True, h[1:] != h[:-1]]] if len(h) else h
+
+
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after its last; words are runs of anything but ASCII white space."""
+    edge = np.flatnonzero(np.diff(np.r_[True, WHITE[np.frombuffer(text, np.uint8)], True]))
+    return edge[::2], edge[1::2]
+
+
+def word_hashes(text: bytes, bounds: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Hash of each word of the text.
+
+    Running sums of byte hashes times powers of BASE give each word's polynomial as a difference, which
+    the inverse power moves to the word's own start.
+    """
+    start, end = bounds or word_bounds(text)
+    if not len(start):
+        return np.empty(0, np.uint64)
+    up, down = powers(len(text) + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(BYTE_HASHES[np.frombuffer(text, np.uint8)] * up[: len(text)])]
+    return mix((sums[end] - sums[start]) * down[start])
 
 
 def ngram_hashes(h: np.ndarray, n: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lifelens.llm.frames import table, with_columns
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 SYMBOLS = 1024
 UNKNOWN = "und"
 

@@ -7,7 +7,6 @@ sorting the windows finds every repeated one.
 """
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,19 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelens.llm.frames import FIRST_ID, row_key, table, with_columns
-from lifelens.llm.hashing import ngram_hashes, word_hashes
+from lifelens.llm.hashing import ngram_hashes, word_bounds, word_hashes
 from lifelens.llm.repeats import Units, covered, repeated_windows
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-WORDS = Units(bytes.split, word_hashes, b" ".join, 6.0)
+
+
+def word_cutter(text: bytes):
+    """Packs words a to b with the white space between them."""
+    start, end = word_bounds(text)
+    return lambda a, b: text[start[a] : end[b - 1]]
+
+
 PIECE = 8
+WORDS = Units(word_hashes, word_cutter, 6.0)
 
 
 def earlier_windows(window: int):
     """Whether an equal window came before, for all windows of the packed strings in turn."""
 
     def find(strings: list[bytes], windows: np.ndarray) -> np.ndarray:
-        h = ngram_hashes(word_hashes(b" ".join(strings).split()), window)
+        h = ngram_hashes(word_hashes(b" ".join(strings)), window)
         starts = np.r_[0, np.cumsum(windows + window - 1)][:-1]
         offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
         h = h[np.repeat(starts, windows) + offset]
@@ -61,17 +67,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 n = gone = 0
                 if text is not None and span:
                     raw = text.encode()
-                    at = [m.span() for m in WORD.finditer(raw)]
-                    n, drop = len(at), covered(span, window, len(at))
+                    start, _ = word_bounds(raw)
+                    n, drop = len(start), covered(span, window, len(start))
                     gone = int(drop.sum())
                     edge = np.flatnonzero(np.diff(np.r_[False, drop, False]))
                     left, parts = 0, []
                     for a, b in edge.reshape(-1, 2).tolist():  # a removed run goes with the white space behind it
-                        parts.append(raw[left : at[a][0]])
-                        left = at[b][0] if b < n else len(raw)
+                        parts.append(raw[left : start[a]])
+                        left = start[b] if b < n else len(raw)
                     text = b"".join([*parts, raw[left:]]).decode()
                 elif text is not None:
-                    n = len(text.encode().split())
+                    n = len(word_bounds(text.encode())[0])
                 kept.append(text), words.append(n), removed.append(gone)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())], names=["row", "text", "n_words", "n_removed"])
 

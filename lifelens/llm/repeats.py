@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifelens.llm.hashing import WORD64, mix, ngram_hashes, sliding_min
+from lifelens.llm.hashing import distinct, mix, ngram_hashes, sliding_min
 
 LOW48 = np.uint64((1 << 48) - 1)
 HASHES_PER_BUCKET = 400_000
@@ -39,6 +39,16 @@ def unpack48(parts: list[bytes]) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def repeats(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, and which items hold one of them."""
+    order = np.argsort(h)
+    same = h[order[1:]] == h[order[:-1]]
+    again = np.zeros(len(h), bool)
+    again[order[1:]] = same
+    again[order[:-1]] |= same
+    return distinct(h[again]), again
+
+
 def grouped_hits(keys: np.ndarray, hits: np.ndarray, counts_only: bool) -> tuple[pa.Array, pa.Array]:
     """One row per key: its hits, or how many they are."""
     order = np.argsort(keys, kind="stable")
@@ -68,14 +78,13 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], e
             h = np.concatenate(own) if own else np.empty(0, np.uint64)
             if not len(h):
                 continue
-            values, at, times = np.unique(h, return_inverse=True, return_counts=True)
-            again = times[at] > 1
+            values, again = repeats(h)
             rows: list[tuple] = []
             if again.any():  # known here already: the hits pass through, one copy without owner goes to the bucket
                 who, low = keys[owner[again]], h[again] & LOW48
                 for part in np.array_split(np.arange(len(who)), min(buckets, 1 + len(who) // 50_000)):
                     rows.append((int(who[part[0]]) % buckets, True, who[part].tobytes(), None, pack48(low[part])))
-            for mine, of in ((values[times > 1], None), (h[~again], owner[~again])):
+            for mine, of in ((values, None), (h[~again], owner[~again])):
                 bucket = ((mine >> np.uint64(24)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -96,8 +105,7 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], e
         h = unpack48([hashes[i] for i in sent])
         who = np.repeat(np.frombuffer(b"".join(owners[i] for i in sent), np.int64), np.frombuffer(b"".join(times[i] for i in sent), np.int32))
         more = unpack48([hashes[i] for i in shared])
-        _, at, n = np.unique(np.concatenate([h, more, more]), return_inverse=True, return_counts=True)
-        hit = n[at[: len(h)]] > 1
+        hit = repeats(np.concatenate([h, more, more]))[1][: len(h)]
         who = np.concatenate([who[hit], np.frombuffer(b"".join(owners[i] for i in done), np.int64)])
         h = np.concatenate([h[hit], unpack48([hashes[i] for i in done])])
         return pa.Table.from_arrays(list(grouped_hits(who, h, counts_only)), names=["key", "hits"])
@@ -111,31 +119,30 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], e
 
 @dataclass(frozen=True)
 class Units:
-    """How a text is cut into units: split gives a sliceable text, hashes one value per unit, join packs a slice."""
+    """How texts are cut into units: hashes gives one value per unit, cutter a function that packs units a to b of a text."""
 
-    split: Callable[[bytes], list[bytes] | bytes]
-    hashes: Callable[[list[bytes] | bytes], np.ndarray]
-    join: Callable[[list[bytes] | bytes], bytes]
+    hashes: Callable[[bytes], np.ndarray]
+    cutter: Callable[[bytes], Callable[[int, int], bytes]]
     average_bytes: float
 
 
-def minimiser_runs(h: np.ndarray, window: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows and minimiser of each run of consecutive windows that share a minimiser."""
-    if len(h) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    least = sliding_min(ngram_hashes(h, piece), window - piece + 1)
-    starts = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
-    return starts, np.diff(np.r_[starts, len(least)]), mix(least[starts])
+def minimiser_runs(h: np.ndarray, window: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of windows and minimiser of each run of consecutive windows that share a minimiser.
 
-
-def minimisers_twice(h: np.ndarray, window: int, piece: int) -> np.ndarray:
-    """Minimisers that one run holds twice or more, as periodic text has them: windows of such a run may be equal."""
+    Last come the minimisers that one run holds twice or more, as periodic text has them: windows of
+    such a run may be equal.
+    """
     if len(h) < window:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     pieces, m = ngram_hashes(h, piece), window - piece + 1
-    edge = np.full(m - 1, WORD64, np.uint64)
-    chosen = pieces[pieces == ~sliding_min(np.concatenate([edge, ~sliding_min(pieces, m), edge]), m)]
-    return mix(chosen[1:][chosen[1:] == chosen[:-1]])
+    least = sliding_min(pieces, m)
+    starts = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
+    lengths = np.diff(np.r_[starts, len(least)])
+    values = least[starts]
+    # A piece is chosen if it equals the minimum of the run that is the first or the last to hold it.
+    at = np.flatnonzero(pieces == np.maximum(least[np.minimum(np.arange(len(pieces)), len(least) - 1)], least[np.maximum(np.arange(len(pieces)) - m + 1, 0)]))
+    chosen = pieces[at]
+    return starts, lengths, mix(values), mix(chosen[1:][chosen[1:] == chosen[:-1]])
 
 
 def covered_runs(again: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +165,7 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, piece: int, fin
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
 
     def minimisers(text: bytes) -> np.ndarray:
-        h = units.hashes(units.split(text))
-        return np.concatenate([minimiser_runs(h, window, piece)[2], minimisers_twice(h, window, piece)])
+        return np.concatenate(minimiser_runs(units.hashes(text), window, piece)[2:])
 
     hits = repeated_hashes(docs, minimisers, 2 * total / units.average_bytes / (pieces + 1))
 
@@ -169,11 +175,12 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, piece: int, fin
             first: set[bytes] = set()
             out: list[tuple] = []
             for i in np.lexsort((keys, docs_)):
-                text = units.split(batch.column("text")[int(i)].as_py() or b"")
-                starts, n, h = minimiser_runs(units.hashes(text), window, piece)
+                text = batch.column("text")[int(i)].as_py() or b""
+                cut = units.cutter(text)
+                starts, n, h, _ = minimiser_runs(units.hashes(text), window, piece)
                 hit = np.isin(h & LOW48, batch.column("hits")[int(i)].values.to_numpy().astype(np.uint64))
                 for s, m, x in zip(starts[hit].tolist(), n[hit].tolist(), h[hit].astype(np.int64).tolist()):
-                    packed = units.join(text[s : s + m + window - 1])
+                    packed = cut(s, s + m + window - 1)
                     if packed in first:  # its first copy is earlier, so all of its windows repeat
                         out.append((int(keys[i]), int(docs_[i]), int(keys[i]), s, m, None))
                     else:

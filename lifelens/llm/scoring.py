@@ -29,7 +29,7 @@ TRAINING_SHARE = 32
 
 def tokens(text: bytes | None) -> np.ndarray:
     """Hashes of the lower-cased words and one end."""
-    return np.append(word_hashes((text or b"").lower().split()), np.uint64(END))
+    return np.append(word_hashes((text or b"").lower()), np.uint64(END))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lifelens.llm.frames import stored, table, text_bytes
-from lifelens.llm.hashing import mix, ngram_hashes, word_hashes
+from lifelens.llm.hashing import distinct, mix, ngram_hashes, word_hashes
 from lifelens.llm.repeats import repeated_hashes
 from lifelens.operators.graph import connected_components
 
@@ -37,10 +37,10 @@ FRAGMENTS = 4
 
 def shingles(text: bytes, n: int) -> np.ndarray:
     """Sorted hashes of the distinct n-word shingles; fewer words are one shingle, no words none."""
-    words = word_hashes(text.lower().split())
+    words = word_hashes(text.lower())
     if 0 < len(words) < n:
         return mix(words[:1] + ngram_hashes(words, len(words)) + np.uint64(len(words)))
-    return np.unique(ngram_hashes(words, n))
+    return distinct(ngram_hashes(words, n))
 
 
 def needed(size: int, similarity: float) -> int:

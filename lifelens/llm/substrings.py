@@ -20,7 +20,7 @@ from lifelens.llm.frames import FIRST_ID, row_key, table, with_columns
 from lifelens.llm.hashing import BYTE_HASHES
 from lifelens.llm.repeats import Units, covered, covered_runs, repeated_windows
 
-BYTES = Units(bytes, lambda text: BYTE_HASHES[np.frombuffer(text, np.uint8)], bytes, 1.0)
+BYTES = Units(lambda text: BYTE_HASHES[np.frombuffer(text, np.uint8)], lambda text: lambda a, b: text[a:b], 1.0)
 PIECE = 40
 
 
