@@ -69,35 +69,41 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000) -> None
 
 
 def parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records from the pieces between double line ends, put together by their Content-Length."""
+    """Records from the bytes between double line ends, in order.
+
+    Blocks are measured by their Content-Length, so whatever they hold, line ends at their edges
+    included, stays as it is.
+    """
+    end = END.encode()
     out: list[tuple] = []
-    size = 0
+    size = missing = 0
     header: dict[str, str] | None = None
-    block, missing = [], 0
+    block: list[bytes] = []
     for batch in batches:
+        rest = b""
         for piece in batch.column("value"):
-            piece = piece.as_py()
-            if header is None:
-                if not piece.startswith(b"WARC/"):
-                    continue
-                header = dict(line.split(": ", 1) for line in piece.decode().split("\r\n")[1:])
-                block, missing = [], int(header["Content-Length"])
-                continue
-            block.append(piece)
-            missing -= len(piece)
-            if missing > 0:  # a double line end inside the block
-                block.append(END.encode())
-                missing -= len(END)
-                if missing > 0:
-                    continue
-            payload = b"".join(block).split(END.encode(), 1)[1]
-            page = header["Page-ID"]
-            out.append((header["WARC-Type"], int(page) if page else None, header["WARC-Record-ID"], header.get("WARC-Refers-To"), header["WARC-Target-URI"], header["WARC-Payload-Digest"].removeprefix("sha1:"), payload))
-            size += len(payload)
-            header = None
-            if size > 8_000_000:
-                yield record_batch(out)
-                out, size = [], 0
+            rest += piece.as_py() + end
+            while rest:
+                if header is None:
+                    rest = rest.lstrip(b"\r\n")
+                    head, found, after = rest.partition(end)
+                    if not found:
+                        break
+                    header, rest = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), after
+                    block, missing = [], int(header["Content-Length"])
+                part, rest = rest[:missing], rest[missing:]
+                block.append(part)
+                missing -= len(part)
+                if missing:
+                    break
+                payload = b"".join(block).split(end, 1)[1]
+                page = header["Page-ID"]
+                out.append((header["WARC-Type"], int(page) if page else None, header["WARC-Record-ID"], header.get("WARC-Refers-To"), header["WARC-Target-URI"], header["WARC-Payload-Digest"].removeprefix("sha1:"), payload))
+                size += len(payload)
+                header = None
+                if size > 8_000_000:
+                    yield record_batch(out)
+                    out, size = [], 0
     if out:
         yield record_batch(out)
 

@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 
-HIDDEN = 24
+HIDDEN = 16
 CLASSES = 32
 OUTPUTS = CLASSES * CLASSES
 STEPS = 24
