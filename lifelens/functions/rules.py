@@ -115,25 +115,17 @@ def classify_tokens(col, dictionary: dict, sep: str = ",") -> Column:
 def benefit_mix(col) -> Column:
     """Label an array of claim benefit codes.
 
-    Healthcare and cash benefit together come first, then each alone, then
-    death, critical illness, other major benefits.
+    The health part (HC, CB or both) comes first, then the gravest major benefit: death, critical
+    illness, other.
     """
     a = _c(col)
 
     def has(code):
         return F.array_contains(a, code)
 
-    return first_match(
-        [
-            (has("HC") & has("CB"), "HC+CB"),
-            (has("HC"), "HC"),
-            (has("CB"), "CB"),
-            (has("DTH"), "DEATH"),
-            (has("CI"), "DISEASE"),
-            (has("TPD") | has("ACC"), "OTHER_MAJOR"),
-        ],
-        "NONE",
-    )
+    major = F.when(has("DTH"), "DEATH").when(has("CI"), "DISEASE").when(has("TPD") | has("ACC"), "OTHER_MAJOR")
+    label = F.concat_ws("+", F.when(has("HC"), "HC"), F.when(has("CB"), "CB"), major)
+    return F.when(label == "", "NONE").otherwise(label)
 
 
 def row_extreme(cols, kind: str = "max") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.quality import check_unique, null_profile as profile_nulls
-from .plans import agents, campaigns, digital, holdings, monthly, retention, sales, underwriting, value
+from .plans import agents, campaigns, digital, holdings, monthly, movement, retention, sales, underwriting, value
 from .sources.files import work_dir
 from .sources.ingest import clean_status, export_allocation, export_leads_csv, ingest_hits, rewrite_snapshot_month
 from .streaming.merge import apply_loads, daily_loads, read_target
@@ -184,6 +184,10 @@ def snapshot_month_rewrite(spark, root):
     return rewrite_snapshot_month(spark, t.pol_snap, table, F.to_date(F.lit("2024-12-31")), clean_status).select("pol_num", "image_date", "pol_stat_cd")
 
 
+def inforce_movement(spark, root):
+    return movement.inforce_movement(_t(spark, root))
+
+
 def check_unique_keys(spark, root):
     t = _t(spark, root)
     checks = [("cli_dim", ["cli_num"]), ("pol_snap", ["pol_num", "image_date"]), ("trxn_hist", ["trxn_id"]), ("claim_det", ["clm_id"])]

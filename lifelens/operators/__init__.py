@@ -1,6 +1,6 @@
 """Reusable relational operators: DataFrame in, DataFrame out."""
 
-from .aggregates import (collect_values, conditional_measures, distinct_measures, flag_matrix, groups_over, one_hot,
+from .aggregates import (collect_values, conditional_measures, distinct_measures, groups_over, one_hot,
                          pivot, profile_dimensions, ratio_of_sums, rollup_flags, share_of_total, summarize, unpivot)
 from .joins import (broadcast_if_small, compare_to_group, decode, enrich, flag_exists, is_small, join_anti, join_any_key, join_during,
                     join_asof, join_broadcast, join_effective, join_inner, join_interval, join_semi, join_snapshot,

@@ -123,12 +123,6 @@ def one_hot(df: DataFrame, key, col: str, values: Sequence, prefix: str = "", co
     return df.groupBy(*_keys(key)).agg(*aggs)
 
 
-def flag_matrix(df: DataFrame, flags: Sequence[str], period: str, key: str, periods: Sequence) -> DataFrame:
-    """Distinct keys for each flag x period, zero-filled, one row per flag."""
-    long = df.select(key, period, *flags).unpivot([key, period], list(flags), "flag", "on").where(F.col("on"))
-    return long.groupBy("flag").pivot(period, list(periods)).agg(F.count_distinct(key)).fillna(0)
-
-
 def groups_over(df: DataFrame, by, measure: Column, threshold, name: str = "measure") -> DataFrame:
     """Groups whose measure exceeds the threshold (HAVING)."""
     return df.groupBy(*_keys(by)).agg(measure.alias(name)).where(F.col(name) > threshold)

@@ -287,9 +287,12 @@ def group_positions(df: DataFrame, keys, order, name: str = "rank") -> DataFrame
     """
     k = _keys(keys)
     pos = global_positions(df, [*[F.col(c) for c in k], *_order(order)])
-    first = pos.groupBy(*k).agg(F.min("_pos").alias("_first"))
-    out = pos.join(first, k)
-    return out.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_pos", "_first", "_n")
+    first = pos.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(k)]).agg(F.min("_pos").alias("_first"))
+    same = F.lit(True)
+    for i, c in enumerate(k):  # rows without a key are a group too
+        same = same & F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    out = pos.join(first, same)
+    return out.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_pos", "_first", "_n", *[f"_k{i}" for i in range(len(k))])
 
 
 def fill_nearest(df: DataFrame, keys, order, col: str, direction="next", name=None, block: int = 1_000_000) -> DataFrame:

@@ -73,7 +73,7 @@ def orphan_base(t: Tables, as_of=AS_OF, claim_months: int = 6, cfg: Config = DEF
     """Orphaned customers with the latest orphaning date over several logs, months orphaned,
     lowest lapse decile, next maturity and claims of the last months.
 
-    Orphaning logs united: the termination date of the agent who wrote an
+    Orphaning logs united: the termination date of the agent who serviced an
     orphaned policy, and the first snapshot in which the policy was serviced
     by the house agent or had no servicing agent.
     """
@@ -82,7 +82,7 @@ def orphan_base(t: Tables, as_of=AS_OF, claim_months: int = 6, cfg: Config = DEF
     pol = inforce_snapshot(t, as_of, cfg).join(ag, "sa_code", "left").withColumn("relationship", relationship_expr(cfg))
     orphans = pol.where(F.col("relationship") == "ORPHAN")
     owners = orphans.select("po_num").distinct()
-    log_terminated = orphans.join(t.agt_dim.select(F.col("agt_code").alias("wa_code"), "trmn_dt"), "wa_code").where(F.col("trmn_dt").isNotNull()).select("po_num", F.col("trmn_dt").alias("orphan_dt"))
+    log_terminated = orphans.join(t.agt_dim.select(F.col("agt_code").alias("sa_code"), "trmn_dt"), "sa_code").where(F.col("trmn_dt").isNotNull()).select("po_num", F.col("trmn_dt").alias("orphan_dt"))
     house = t.pol_snap.where(F.col("sa_code").isNull() | (F.col("sa_code") == cfg.house_agent)).groupBy("pol_num").agg(F.min("image_date").alias("orphan_dt"))
     log_house = house.join(orphans.select("pol_num", "po_num"), "pol_num").select("po_num", "orphan_dt")
     logs = log_terminated.unionByName(log_house).groupBy("po_num").agg(F.max("orphan_dt").alias("orphan_dt"))
@@ -113,8 +113,9 @@ def owners_who_are_agents(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> Data
 def partner_relationship(t: Tables, as_of=AS_OF, partner_channel: str = "BANCA", cfg: Config = DEFAULT) -> DataFrame:
     """Per customer and distribution partner: onboarded by it (the writing agent of the customer's
     first policy sits at the partner) and/or served by it (a servicing agent of an in-force policy
-    sits there). A partner is a location of the partner channel, named by its location code."""
-    ag = t.agt_dim.where(F.col("channel") == partner_channel).select("agt_code", F.col("loc_cd").alias("partner"))
+    sits there). A partner is a location of the partner channel, named by its location code;
+    the house agent, who looks after orphaned policies, belongs to none."""
+    ag = t.agt_dim.where((F.col("channel") == partner_channel) & (F.col("agt_code") != cfg.house_agent)).select("agt_code", F.col("loc_cd").alias("partner"))
     pol = snapshot(t, as_of).where(F.col("pol_eff_dt").isNotNull()).select("pol_num", "po_num", "wa_code", "sa_code", "pol_eff_dt", "pol_stat_cd")
     first = pick_per_key(pol, "po_num", ["pol_eff_dt", "pol_num"])
     onboarded = first.join(ag.withColumnRenamed("agt_code", "wa_code"), "wa_code").select("po_num", "partner").withColumn("onboarded", F.lit(True))

@@ -84,8 +84,8 @@ def agent_incentive(t: Tables, start="2024-01-01", end="2024-12-31", as_of=AS_OF
     per_pol = att.groupBy("wa_code", "pol_num").agg(
         F.sum("cvg_ape").alias("credited_ape"), F.min("tgt_id").alias("tgt_id"), F.min("pol_iss_dt").alias("pol_iss_dt")
     )
-    trx = t.trxn_hist.dropDuplicates(["trxn_id"])
-    topups = trx.where((F.col("trxn_cd") == "T0045") & F.col("trxn_dt").between(as_date(start), as_date(end))).groupBy("pol_num").agg(F.sum("trxn_amt").alias("topup"))
+    topups = t.trxn_hist.where((F.col("trxn_cd") == "T0045") & F.col("trxn_dt").between(as_date(start), as_date(end)))
+    topups = topups.select("trxn_id", "pol_num", "trxn_amt").dropDuplicates(["trxn_id"]).groupBy("pol_num").agg(F.sum("trxn_amt").alias("topup"))
     # First-year premium joined onto the attributed policies themselves (one row
     # per policy, its first year of payments on the other side) and summed on
     # the same key, so the attribution is computed once, not once per consumer.
@@ -254,18 +254,25 @@ def _title_rank(cfg: Config):
     return F.create_map(*pairs)
 
 
+def offering_agents(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Agents who can take a pre-approved offer to an owner: active ones, without the house agent."""
+    ag = t.agt_dim.where((F.col("stat_cd") == "1") & (F.col("agt_code") != cfg.house_agent))
+    return ag.select(F.col("agt_code").alias("sa_code"), "title", F.lit(True).alias("_active"))
+
+
 def preapproval_sizing(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """Eligible owners and their agents by agent title, product family and APE band.
 
     Each eligible owner gets the best-titled active servicing agent among its
-    in-force policies, ties broken by the newest policy, then policy number.
+    in-force policies, ties broken by the newest policy, then policy number. Owners whose policies
+    have no active agent are counted with agent_title NULL.
     """
     elig = preapproval_eligibility(t, as_of, cfg).where("eligible").select("po_num")
     pol = with_ape(inforce_snapshot(t, as_of, cfg).select("pol_num", "po_num", "sa_code", "plan_code", "vers_num", "mode_prem", "pmt_mode", "pol_eff_dt"), t, cfg, keep_plan=True)
     pol = pol.join(elig, "po_num")
-    ag = t.agt_dim.where(F.col("stat_cd") == "1").select(F.col("agt_code").alias("sa_code"), "title")
-    cand = pol.join(ag, "sa_code").withColumn("_title_rank", F.try_element_at(_title_rank(cfg), F.col("title")))
-    best = pick_per_key(cand, "po_num", ["_title_rank desc nulls last", "pol_eff_dt desc nulls last", "pol_num"])
+    cand = pol.join(offering_agents(t, cfg), "sa_code", "left").withColumn("_title_rank", F.try_element_at(_title_rank(cfg), F.col("title")))
+    best = pick_per_key(cand, "po_num", ["_active desc nulls last", "_title_rank desc nulls last", "pol_eff_dt desc nulls last", "pol_num"])
+    best = best.withColumn("sa_code", F.when(F.col("_active"), F.col("sa_code")))
     owner_ape = pol.groupBy("po_num").agg(F.sum("ape").alias("owner_ape"))
     j = best.select("po_num", "sa_code", "title", "prod_cat").join(owner_ape, "po_num")
     ape_band = band(F.col("owner_ape"), [0, 20000, 65000, 150000], ["<20k", "20-65k", "65-150k", "150k+"], null_label="UNKNOWN")
@@ -276,42 +283,42 @@ def preapproval_sizing(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFra
 
 
 def owner_assignment(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
-    """Eligible owners with their chosen agent (best title, then newest policy) and profile."""
+    """Every eligible owner with its chosen agent (best title, then newest policy), NULL if none is active."""
     elig = preapproval_eligibility(t, as_of, cfg).where("eligible").select("po_num")
     pol = inforce_snapshot(t, as_of, cfg).select("pol_num", "po_num", "sa_code", "pol_eff_dt").join(elig, "po_num")
-    ag = t.agt_dim.where(F.col("stat_cd") == "1").select(F.col("agt_code").alias("sa_code"), "title")
-    cand = pol.join(ag, "sa_code").withColumn("_title_rank", F.try_element_at(_title_rank(cfg), F.col("title")))
-    best = pick_per_key(cand, "po_num", ["_title_rank desc nulls last", "pol_eff_dt desc nulls last", "pol_num"])
-    return best.select("po_num", F.col("sa_code").alias("agt_code"), "title")
+    cand = pol.join(offering_agents(t, cfg), "sa_code", "left").withColumn("_title_rank", F.try_element_at(_title_rank(cfg), F.col("title")))
+    best = pick_per_key(cand, "po_num", ["_active desc nulls last", "_title_rank desc nulls last", "pol_eff_dt desc nulls last", "pol_num"])
+    return best.select("po_num", F.when(F.col("_active"), F.col("sa_code")).alias("agt_code"), "title")
 
 
 def lead_propositions(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """One sales proposition per eligible owner, the first that applies of: borderline age (next
     birthday enters a new five-year premium band), maturing policy (within 12 months), protection
     gap (cover ratio 20 or less with declared income), policy anniversary next month, birthday next
-    month, no rider held; else none."""
+    month, insured by riders only; else none."""
     d = lit_date(as_of)
     elig = preapproval_eligibility(t, as_of, cfg).where("eligible").select("po_num")
     pol = inforce_snapshot(t, as_of, cfg).select("pol_num", "po_num", "xpry_dt", "pol_eff_dt").join(elig, "po_num")
     nxt = F.add_months(d, 1)
-    riders = t.cvg_dtl.where((F.col("cvg_typ") == "R") & (F.col("cvg_stat_cd") == "1")).select("pol_num").distinct().withColumn("_rider", F.lit(True))
-    p = pol.join(riders, "pol_num", "left").withColumn("_anniv", anniversary(F.col("pol_eff_dt"), F.year(nxt)))
+    insured = t.cvg_dtl.where(F.col("cvg_stat_cd") == "1").groupBy(F.col("cli_num").alias("po_num")).agg(
+        (F.bool_or(F.col("cvg_typ") == "R") & ~F.bool_or(F.col("cvg_typ") == "B")).alias("rider_only")
+    )
+    p = pol.withColumn("_anniv", anniversary(F.col("pol_eff_dt"), F.year(nxt)))
     owner = p.groupBy("po_num").agg(
         F.bool_or(F.col("xpry_dt").between(d, F.add_months(d, 12))).alias("maturing"),
         F.bool_or((F.month("_anniv") == F.month(nxt)) & (F.col("pol_eff_dt") < d)).alias("anniversary"),
-        F.bool_or(F.coalesce("_rider", F.lit(False))).alias("has_rider"),
         F.max("pol_num").alias("_any_pol"),
     )
     gap = protection_gap(t, as_of, cfg).select("po_num", "ratio_band")
     cli = clients(t).select(F.col("cli_num").alias("po_num"), "birth_dt", "mthly_incm", whole_years(F.col("birth_dt"), d).alias("age"))
-    j = owner.join(gap, "po_num", "left").join(cli, "po_num", "left")
+    j = owner.join(gap, "po_num", "left").join(cli, "po_num", "left").join(insured, "po_num", "left")
     prop = first_match([
         ((F.col("age") % 5) == 4, "BORDERLINE_AGE"),
         (F.col("maturing"), "MATURING"),
         (F.col("ratio_band").isin("NONE", "0-20") & (F.col("mthly_incm") > 0), "PROTECTION_GAP"),
         (F.col("anniversary"), "ANNIVERSARY"),
         (F.month("birth_dt") == F.month(nxt), "BIRTHDAY"),
-        (~F.col("has_rider"), "RIDER_ONLY"),
+        (F.coalesce("rider_only", F.lit(False)), "RIDER_ONLY"),
     ], "NONE")
     return j.select("po_num", "age", prop.alias("proposition"))
 
@@ -465,7 +472,7 @@ def proposal_summary(matched: DataFrame) -> DataFrame:
 def preapproval_lead_list(t: Tables, as_of=AS_OF, cap: int | None = None, cfg: Config = DEFAULT) -> DataFrame:
     """End-to-end pre-approved lead list: eligibility, agent choice, proposition, then at most
     `cap` leads per agent (youngest first, then the largest APE), masked for export.
-    Every eligible owner appears once, ALLOCATED or REMAINING."""
+    Every eligible owner appears once, ALLOCATED or REMAINING; those without an active agent remain."""
     k = cap if cap is not None else cfg.leads_per_agent
     d = lit_date(as_of)
     assign = owner_assignment(t, as_of, cfg)
@@ -476,7 +483,7 @@ def preapproval_lead_list(t: Tables, as_of=AS_OF, cap: int | None = None, cfg: C
     ranked = group_positions(j, ["agt_code"], [F.col("birth_dt").desc_nulls_last(), F.col("owner_ape").desc_nulls_last(), F.col("po_num")], name="rank")
     return ranked.select(
         "agt_code", "title", mask_id(F.col("po_num")).alias("masked_id"), whole_years(F.col("birth_dt"), d).alias("age"),
-        "owner_ape", "proposition", "rank", F.when(F.col("rank") <= k, "ALLOCATED").otherwise("REMAINING").alias("status"),
+        "owner_ape", "proposition", "rank", F.when(F.col("agt_code").isNotNull() & (F.col("rank") <= k), "ALLOCATED").otherwise("REMAINING").alias("status"),
     )
 
 

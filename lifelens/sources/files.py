@@ -8,7 +8,6 @@ names in spark.checkpoint.dir); one is created only when the session has none.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -21,12 +20,12 @@ BOM = "\ufeff"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; set one in a fresh local folder only if it is unset."""
+    """The session's checkpoint directory; if it is unset, a new folder in the warehouse, which executors share."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="lifelens-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
@@ -148,7 +147,7 @@ def write_csv(df: DataFrame, path: str, single: bool = False, bom: bool = False,
         first = out.columns[0]
         out = out.withColumnRenamed(first, BOM + first)
     if single:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     (
         out.write.mode("overwrite").option("header", header).option("quote", '"').option("escape", '"')
         .option("encoding", "UTF-8").option("emptyValue", "").csv(path)

@@ -112,8 +112,10 @@ def test_upsell_and_orphans_are_per_owner(spark):
 
 
 def test_underwriting_reports_cover_submissions(spark, con):
-    (subs,) = one(con, "SELECT count(*) FROM pol_snap WHERE image_date = DATE '2024-12-31' AND sbmt_dt BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'")
-    assert jobs.underwriting_mart(spark, FOLDER).count() == subs
+    (people,) = one(con, """SELECT count(*) FROM (SELECT DISTINCT s.pol_num, coalesce(c.cli_num, s.insrd_num) FROM pol_snap s LEFT JOIN cvg_dtl c USING (pol_num)
+        WHERE s.image_date = DATE '2024-12-31' AND s.sbmt_dt BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')""")
+    mart = jobs.underwriting_mart(spark, FOLDER)
+    assert mart.count() == mart.select("pol_num", "insrd_num").distinct().count() == people
     (all_subs,) = one(con, "SELECT count(*) FROM pol_snap WHERE image_date = DATE '2024-12-31'")
     assert jobs.underwriting_turnaround(spark, FOLDER).agg(F.sum("cases")).first()[0] == all_subs
 
