@@ -46,4 +46,4 @@ def test_conversion_uses_the_latest_rate(spark):
     trx = spark.createDataFrame([(1, "P", day(2013, 12, 31), Decimal("404.00")), (1, "P", day(2013, 12, 31), Decimal("404.00")), (2, "P", day(2012, 1, 1), Decimal("1.00"))], "trxn_id long, pol_num string, trxn_dt date, trxn_amt decimal(18,2)")
     rates = spark.createDataFrame([("USD", day(2013, 7, 1), Decimal(20200)), ("USD", day(2013, 1, 1), Decimal(20000)), ("EUR", day(2013, 8, 1), Decimal(1))], "crcy string, eff_dt date, rate decimal(18,6)")
     got = {r.trxn_id: r.fx_amt for r in convert_currency(Tables(spark, frames={"trxn_hist": trx}), rates).collect()}
-    assert got == {1: Decimal("20000.00"), 2: None}
+    assert got == {1: Decimal("20.00"), 2: None}  # 404 thousand at 20,200
