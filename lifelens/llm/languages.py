@@ -20,12 +20,14 @@ from lifelens.llm.frames import table, with_columns
 DIMENSIONS = 512
 SYMBOLS = 1024
 UNKNOWN = "und"
+#: Texts whose trigrams are bound in one go; it sets the speed and the memory, not the result.
+TOGETHER = 128
 
 
 @lru_cache(1)
 def symbols() -> np.ndarray:
     """Symbol of each code point: 0 for all but letters; the few letters that share one are of distant scripts."""
-    out = np.zeros(0x110000, np.int32)
+    out = np.zeros(0x110000, np.int16)
     letters = np.array([c for c in range(0x110000) if chr(c).isalpha()])
     out[letters] = np.where(letters < 0x250, letters, letters * 7 % (SYMBOLS - 0x250) + 0x250)
     return out
@@ -38,22 +40,37 @@ def letter_vectors() -> tuple[np.ndarray, ...]:
     return tuple(np.ascontiguousarray(np.roll(base, place, axis=1)) for place in range(3))
 
 
-def trigrams(text: str) -> np.ndarray:
-    """Codes of all letter trigrams of the lower-cased text; anything between words counts as one blank."""
-    s = symbols()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)]
-    s = s[np.r_[True, (s[1:] > 0) | (s[:-1] > 0)]]
-    codes = s[:-2] << 20 | s[1:-1] << 10 | s[2:]
-    return codes[s[1:-1] > 0]
+def bundles(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
+    """For each group of texts, the sum of their letter trigrams' vectors, each as often as it occurs.
 
-
-def bundle(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sum of the trigrams' vectors, each as often as it occurs."""
-    first, second, third = letter_vectors()
-    total = np.zeros(DIMENSIONS)
-    for at in range(0, len(codes), 4096):
-        c = codes[at : at + 4096]
-        vectors = first[c >> 20] * second[c >> 10 & 1023] * third[c & 1023]
-        total += counts[at : at + 4096].astype(np.float32) @ vectors.astype(np.float32)
+    Texts are lower-cased, and anything between words counts as one blank. Each distinct trigram is
+    bound once for all texts given.
+    """
+    lowered = [f" {t.lower()} " for t in texts]
+    edges = np.cumsum([0, *map(len, lowered)])
+    s = symbols()[np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)]
+    at = np.flatnonzero(np.r_[True, (s[1:] > 0) | (s[:-1] > 0)][: len(s)])
+    s = s[at].astype(np.int64)
+    middle = np.flatnonzero(s[1:-1])
+    owner = np.repeat(group, np.diff(np.searchsorted(at[1:-1][middle], edges)))
+    total = np.zeros((groups, DIMENSIONS))
+    if not len(owner):
+        return total
+    # Sorted by trigram, then by group: equal entries are counted, and each trigram's entries stand together.
+    entries = (s[middle] << 20 | s[middle + 1] << 10 | s[middle + 2]) * groups + owner
+    entries.sort()
+    first = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
+    times = np.diff(np.r_[first, len(entries)])
+    codes, owner = np.divmod(entries[first], groups)
+    new = np.r_[True, codes[1:] != codes[:-1]]
+    column, codes = np.cumsum(new) - 1, codes[new]
+    one, two, three = letter_vectors()
+    for start in range(0, len(codes), 2048):
+        c = codes[start : start + 2048]
+        part = slice(*np.searchsorted(column, (start, start + len(c))))
+        counts = np.zeros((groups, len(c)), np.float32)
+        counts[owner[part], column[part] - start] = times[part]
+        total += counts @ (one[c >> 20] * two[c >> 10 & 1023] * three[c & 1023]).astype(np.float32)
     return total
 
 
@@ -67,11 +84,11 @@ def language_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(DIMENSIONS))
         for batch in batches:
-            by: dict[str, list[np.ndarray]] = defaultdict(list)
-            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
-                by[lang].append(trigrams(text.as_py()))
-            for lang, codes in by.items():
-                sums[lang] += bundle(*np.unique(np.concatenate(codes), return_counts=True))
+            for at in range(0, batch.num_rows, 4 * TOGETHER):
+                part = batch.slice(at, 4 * TOGETHER)
+                langs, of = np.unique(part.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+                for lang, v in zip(langs.tolist(), bundles(part.column("text").to_pylist(), of, len(langs))):
+                    sums[lang] += v
         for lang, v in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(v)], names=["lang", "i", "x"])
 
@@ -95,15 +112,14 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = [], []
-            for text in batch.column("row").field("text"):
-                codes = trigrams(text.as_py() or "")
-                lang, score = UNKNOWN, 0.0
-                if len(codes) and names:
-                    v = bundle(*np.unique(codes, return_counts=True))
-                    cosines = matrix @ v / max(np.linalg.norm(v), 1e-9)
-                    lang, score = names[int(cosines.argmax())], float(np.clip(cosines.max(), 0, 1))
-                langs.append(lang), scores.append(score)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["row", "lang_pred", "score"])
+            for at in range(0, batch.num_rows, TOGETHER):
+                texts = [t or "" for t in batch.column("row").slice(at, TOGETHER).field("text").to_pylist()]
+                v = bundles(texts, np.arange(len(texts)), len(texts))
+                cosines = v @ matrix.T / np.maximum(np.linalg.norm(v, axis=1), 1e-9)[:, None] if names else np.zeros((len(texts), 1))
+                known = v.any(1) & bool(names)
+                langs += [names[i] if k else UNKNOWN for i, k in zip(cosines.argmax(1).tolist(), known.tolist())]
+                scores.append(np.where(known, np.clip(cosines.max(1), 0, 1), 0.0))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(langs, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())], names=["row", "lang_pred", "score"])
 
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     return with_columns(rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"), docs.columns, ["lang_pred", "score"])
