@@ -8,8 +8,8 @@ that are similar enough:
 - most n-grams of either must occur elsewhere too, which rules out nearly all documents after one
   exchange of packed hashes (`repeated_hashes`);
 - they share an n-gram among the rarest few of both;
-- n-grams that occur nowhere else add to the union only, which bounds the similarity of a pair
-  before it is counted.
+- n-grams that occur nowhere else add to the union only, and the places of the shared ones in the
+  order leave only so many behind them; both bound the similarity of a pair before it is counted.
 
 Documents with equal sets are one class, counted once. Each document is first compared with the
 member of its group that has the fewest n-grams of its own, which links a large group of copies by a
@@ -99,7 +99,7 @@ def linked_pairs(sets: DataFrame, similarity: float) -> DataFrame:
 
     # The n - r grams of its own come first in a document's order, so that many fewer shared ones can open it.
     opening = F.col("r") - F.ceil(similarity * F.col("n") - 1e-9).cast("int") + 1
-    heads = stored(ordered.select(F.explode(F.slice("shared", 1, opening)).alias("gram"), "doc", "n", "r"), "heads")
+    heads = stored(ordered.select(F.posexplode(F.slice("shared", 1, opening)).alias("at", "gram"), "doc", "n", "r"), "heads")
     lead = heads.groupBy("gram").agg(F.min(F.struct(F.expr("n - r").alias("own"), "doc", "n", "r")).alias("b"), F.count("*").alias("docs")).where("docs > 1")
     stars = heads.join(lead, "gram").where("doc <> b.doc").select(F.col("doc").alias("a"), F.col("b.doc").alias("b"), "n", "r", F.col("b.n").alias("n2"), F.col("b.r").alias("r2"))
     first = count_overlaps(stars.where(may_link(similarity)).select("a", "b").distinct(), ordered, similarity)
@@ -107,11 +107,18 @@ def linked_pairs(sets: DataFrame, similarity: float) -> DataFrame:
 
     # Pairs of different components that still share an opening gram.
     group = F.coalesce("component", "doc")
-    heads = heads.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("gram", "doc", "n", "r", group.alias("g"))
+    heads = heads.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("gram", "at", "doc", "n", "r", group.alias("g"))
     mixed = heads.groupBy("gram").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 <> g2").select("gram")
     heads = stored(heads.join(mixed, "gram"), "open")
-    other = heads.select("gram", F.col("doc").alias("b"), F.col("n").alias("n2"), F.col("r").alias("r2"), F.col("g").alias("g2"))
-    rest = heads.withColumnRenamed("doc", "a").join(other, (heads.gram == other.gram) & (F.col("g") < F.col("g2")) & may_link(similarity)).select("a", "b").distinct()
+    other = heads.select("gram", F.col("at").alias("at2"), F.col("doc").alias("b"), F.col("n").alias("n2"), F.col("r").alias("r2"), F.col("g").alias("g2"))
+    # Both openings are in the global order. So what a pair can share is what its openings share up to
+    # one common gram, plus the shorter rest behind it.
+    behind = lambda at, at2: F.least(F.col("r") - at, F.col("r2") - at2) - 1
+    wanted = F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("n2")) - 1e-9)
+    within_reach = F.least("at", "at2") + 1 + behind(F.col("at"), F.col("at2")) >= wanted
+    met = heads.withColumnRenamed("doc", "a").join(other, (heads.gram == other.gram) & (F.col("g") < F.col("g2")) & may_link(similarity) & within_reach)
+    rest = met.groupBy("a", "b", "n", "n2", "r", "r2").agg(F.count("*").alias("both"), F.max("at").alias("last"), F.max("at2").alias("last2"))
+    rest = rest.where(F.col("both") + behind(F.col("last"), F.col("last2")) >= wanted).select("a", "b")
     second = count_overlaps(rest, ordered, similarity)
     return connected_components(second.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
