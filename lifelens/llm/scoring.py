@@ -1,9 +1,9 @@
 """Language-model scores of whole documents.
 
 Two scores come from the training documents: the sum of smoothed word frequencies, and a gated
-recurrent model's probability of the text. Word counts cover every training document. The recurrent
-model learns in many tasks at once, each on its own share of a fixed fraction of the training
-documents; the tasks' weights are averaged after each pass.
+recurrent model's probability of the text. Both learn from every training document. The recurrent
+model learns in many tasks at once, each on its own share of the documents; the tasks' weights are
+averaged after each pass.
 """
 from __future__ import annotations
 
@@ -24,7 +24,6 @@ COMMON = 1 << 18
 END = xxh3_64_intdigest(b"")  # no word is empty
 RARE_ID, END_ID, WORD_ID = 0, 1, 2
 PASSES = 2
-TRAINING_SHARE = 32
 
 
 def tokens(text: bytes | None) -> np.ndarray:
@@ -107,7 +106,7 @@ def language_model_scores(docs: DataFrame, learns: Column) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     common = counts.orderBy(F.desc("c"), "word").limit(COMMON).toArrow()
     vocabulary = Vocabulary(common.column("word").to_numpy().astype(np.int64).view(np.uint64), common.column("c").to_numpy())
-    model = trained_model(texts.where("learns").where(F.pmod("key", F.lit(TRAINING_SHARE)) == 0), vocabulary, total)
+    model = trained_model(texts.where("learns"), vocabulary, total)
     named = vocabulary.ids != RARE_ID
     base_of = np.log10(total + 0.5 * (distinct + 1))
     rare_of = np.log10(total - int(vocabulary.counts[named].sum()) + 0.5 * (distinct - int(named.sum()) + 1))

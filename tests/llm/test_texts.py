@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lifelens.llm import scoring
 from lifelens.llm.decontamination import benchmark_leaks
 from lifelens.llm.encoding import decode_tokens, encode_texts
 from lifelens.llm.languages import identify_language, language_profiles
@@ -69,6 +70,14 @@ def test_scores(docs):
         assert r.base_score == pytest.approx(want) and r.score < 0
 
 
+def test_model_learns_from_every_training_document(docs, monkeypatch):
+    learnt = []
+    train = scoring.trained_model
+    monkeypatch.setattr(scoring, "trained_model", lambda texts, *rest: learnt.extend(r.doc_id for r in texts.collect()) or train(texts, *rest))
+    language_model_scores(docs, F.col("doc_id") % 2 == 0)
+    assert sorted(learnt) == sorted(i for i, *_ in documents() if i is not None and i % 2 == 0)
+
+
 def test_model_gives_a_distribution():
     p = unflatten(flatten(new_params(np.arange(OUTPUTS))))
     end = 1
