@@ -157,7 +157,8 @@ def covered_runs(again: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.n
 def repeated_windows(docs: DataFrame, units: Units, window: int, piece: int, find: Callable[[list[bytes], np.ndarray], np.ndarray]) -> DataFrame:
     """(key, spans) of documents with windows that also start earlier; spans: array of (start, n), n windows from start.
 
-    docs has key, doc (its place in the order of documents) and text (binary). `find` gets packed
+    docs has key, doc (its place in the order of documents) and text (binary); rows that share a key
+    are one document. `find` gets packed
     strings in order of place with their numbers of windows, and says for all windows in turn whether
     an equal one came before.
     """
@@ -229,7 +230,9 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, piece: int, fin
                 spans.append(tuple(np.array(c, np.int64) for c in zip(*known)))
         yield flush()
 
-    packed = docs.select("key", "doc", "text").join(hits, "key").mapInArrow(pack, "minimiser long, doc long, key long, start long, n long, packed binary")
+    # A second row of a document would pass for a later copy of it. After a join by key this needs no exchange of its own.
+    once = docs.select("key", "doc", "text").join(hits, "key").dropDuplicates(["key"])
+    packed = once.mapInArrow(pack, "minimiser long, doc long, key long, start long, n long, packed binary")
     met = packed.repartition("minimiser").sortWithinPartitions("minimiser", "doc", "key", "start").select("minimiser", "key", "start", "n", "packed").mapInArrow(meet, "key long, start long, n long")
     return met.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 

@@ -51,6 +51,17 @@ def test_repeated_substrings(docs):
         assert r.n_bytes == len(r.kept) + sum(x.end - x.start for x in r.removed)
 
 
+def test_repeated_rows_are_one_document(spark):
+    # Texts made up for the test; the first two are longer than a window of either kind.
+    long, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("word", "thing"))
+    rows = [(1, long), (1, long), (2, f"before {long}"), (None, other), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = sorted([(1, long), (1, long), (2, "before "), *[(0, other)] * 3])
+    assert sorted((r.doc_id or 0, r.text) for r in remove_repeated_passages(docs).collect()) == want
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in remove_repeated_substrings(docs).collect())
+    assert [(i, t.strip()) for i, t in kept] == [(i, t.strip()) for i, t in want]
+
+
 def test_near_duplicate_groups(docs):
     def shingles(text):
         w = text.encode().lower().split()
