@@ -1,14 +1,17 @@
 """Benchmark decontamination by template canonicalisation.
 
 Numbers, units and names become typed placeholders, so a benchmark question that was given other
-figures or people still has the template of the original. Hashes of short template windows find
-candidate places by an equi-join. There the whole question is laid over the document: nearly all of
-its words must agree, and each slot value must stand for the same value wherever it recurs.
+figures or people still has the template of the original. Hashes of short runs of template words find candidate places; the runs
+are so short that any passage that agrees well enough shares one. There question and document are
+laid side by side in word order: nearly all words must agree, and each slot value must stand for the
+same value wherever it recurs.
 """
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lifelens.llm.frames import row_key, stored, table
-from lifelens.llm.hashing import ngram_hashes, sliding_min
+from lifelens.llm.frames import row_key, table
+from lifelens.llm.hashing import distinct, ngram_hashes
 
-WINDOW = 8
 EDGES = b".,;:!?\"'()[]{}<>*#$%&|-"
 NUMBER = re.compile(rb"[-+]?[0-9][0-9.,:/-]*[^0-9\s]{0,3}")
 #: Units of measure and money that stand as words of their own.
 UNITS = frozenset(b"mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l gal s sec min h hr hrs day days week weeks month months year years mph kph km/h m/s c f k pa bar v w kw kwh j cal kcal hz khz mhz ghz kb mb gb tb usd eur gbp jpy cent cents dollar dollars euro euros pound pounds percent".split())
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = (xxh3_64_intdigest(x) & ~3 for x in (b"<number>", b"<unit>", b"<name>"))
+SLOTS = np.array([NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], np.uint64)
 CAPITAL, STOP = np.uint64(1), np.uint64(2)
 REMEMBERED = 1_000_000
+EDIT = 1 << 20  # cost of a word that disagrees; a slot with another value costs 1
+PLACES = 1 << 40
+PART_BYTES = 8 << 20
+LEAKS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("item_id", pa.int64()), ("start_word", pa.int64()), ("agreement", pa.float64()), ("changed_slots", pa.int64())])
 
 
 def token_code(word: bytes) -> int:
@@ -57,82 +64,190 @@ class Templates:
         return np.where((codes & CAPITAL > 0) & ~first, np.uint64(NAME_SLOT), codes & ~np.uint64(3))
 
 
-def windows(texts: DataFrame, chosen: bool) -> DataFrame:
-    """(key, place, code) of the template windows of texts (key, text: binary).
+def slot_starts(codes: np.ndarray) -> np.ndarray:
+    """First word of each template word: neighbouring names are one slot, and so is a number with the numbers or units behind it."""
+    before, code = codes[:-1], codes[1:]
+    same = (code == before) & np.isin(code, SLOTS) | (code == UNIT_SLOT) & (before == NUMBER_SLOT)
+    return np.flatnonzero(np.r_[True, ~same][: len(codes)])
 
-    With `chosen`, only the smallest of each four neighbouring windows: any eleven words in a row that
-    both sides share still meet. A text shorter than a window is one window.
-    """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slot_values(words: list[bytes], starts: np.ndarray) -> list[bytes]:
+    """The words of each template word, without outer punctuation."""
+    return [b" ".join(w.strip(EDGES) for w in words[a:b]) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(words)])]
+
+
+def sure_run(n: int, share: float) -> int:
+    """Template words in a row that a text of n surely has in common with any passage that agrees to `share`.
+
+    Words changed or left out, and words added, break it into runs; the longest is shortest if they are spread evenly.
+    """
+    spare = [(gone, int((n - gone) / share - n + 1e-9)) for gone in range(n) if n - gone >= share * n - 1e-9]
+    return max(1, min((ceil((n - gone) / (gone + added + 1)) for gone, added in spare), default=n))
+
+
+class Question:
+    """A benchmark text as a template; its first word is a name or not, as that depends on what stands before it."""
+
+    def __init__(self, item: int, words: list[bytes], codes: np.ndarray):
+        starts = slot_starts(codes)
+        self.item, self.codes, self.values = item, codes[starts], slot_values(words, starts)
+        # Slots around a single word fit almost any text, so there the values must be the same.
+        self.strict = int((~np.isin(self.codes, SLOTS)).sum()) < 2
+
+    def agreement(self, codes: np.ndarray, values: list[bytes]) -> tuple[float, int, int]:
+        """Best agreement with a passage of a document's template, minus the slots with another value, and the passage's first place.
+
+        Both are laid side by side in word order with the fewest words changed, left out or added, each of
+        which counts as one that disagrees; so does a slot whose value stood for another one before.
+        """
+        n, m = len(self.codes), len(codes)
+        ids = {v: i for i, v in enumerate(dict.fromkeys([*self.values, *values]))}
+        own, there = (np.array([ids[v] for v in x]) for x in (self.values, values))
+        slot, step = np.isin(self.codes, SLOTS), EDIT * np.arange(m + 1)
+        cost = np.zeros((n + 1, m + 1), np.int64)
+        price = np.where(self.codes[:, None] != codes, EDIT, slot[:, None] & (own[:, None] != there))
+        for i in range(n):
+            row = cost[i] + EDIT
+            row[1:] = np.minimum(row[1:], cost[i, :-1] + price[i])
+            cost[i + 1] = np.minimum.accumulate(row - step) + step
+        i, j, length = n, int(cost[n].argmin()), 0
+        pairs = []
+        while i:
+            length += 1
+            if j and cost[i, j] == cost[i - 1, j - 1] + price[i - 1, j - 1]:
+                i, j = i - 1, j - 1
+                if price[i, j] < EDIT:
+                    pairs.append((i, j))
+            elif cost[i, j] == cost[i - 1, j] + EDIT:
+                i -= 1
+            else:
+                j -= 1
+        good = changed = 0
+        to: dict[int, int] = {}
+        back: dict[int, int] = {}
+        for a, b in reversed(pairs):
+            x, y = int(own[a]), int(there[b])
+            if not slot[a] or (x == y or not self.strict) and to.setdefault(x, y) == y and back.setdefault(y, x) == x:
+                good += 1
+                changed += bool(slot[a]) and x != y
+        return good / length, -changed, j
+
+
+class Benchmark:
+    """Templates of benchmark texts, found by the hashes of their runs of template words."""
+
+    def __init__(self, texts: list[tuple[int | None, bytes]], share: float):
+        self.share, self.questions, self.ids = share, [], [item for item, _ in texts]
         template = Templates()
-        for batch in batches:
-            keys, places, codes = [], [], []
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
-                t = template((text.as_py() or b"").split())
-                h = ngram_hashes(t, min(WINDOW, max(1, len(t))))
-                at = np.arange(len(h))
-                if chosen and len(h) > 4:
-                    least, edge = sliding_min(h, 4), np.zeros(3, np.uint64)
-                    at = np.flatnonzero(h == ~sliding_min(~np.concatenate([edge, least, edge]), 4))
-                keys.append(np.full(len(at), key, np.int64)), places.append(at), codes.append(h[at].astype(np.int64))
-            for part in range(0, len(keys), 500):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c[part : part + 500]), pa.int64()) for c in (keys, places, codes)], names=["key", "place", "code"])
-
-    return texts.mapInArrow(cut, "key long, place long, code long")
-
-
-def agreement(question: list[bytes], document: list[bytes], template: Templates) -> tuple[float, int]:
-    """Share of the question's words whose templates agree with the document's at the same places and whose
-    slots are consistent, and how many slots hold another value."""
-    a, b = template(question), template(document)
-    same = np.flatnonzero(a[: len(b)] == b[: len(a)])
-    slots = np.isin(a[same], np.array([NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], np.uint64))
-    there: dict[bytes, bytes] = {}
-    back: dict[bytes, bytes] = {}
-    good = len(same) - int(slots.sum())
-    changed = 0
-    for i in same[slots].tolist():
-        x, y = question[i].strip(EDGES), document[i].strip(EDGES)
-        if there.setdefault(x, y) == y and back.setdefault(y, x) == x:
-            good += 1
-            changed += x != y
-    return good / len(question), changed
+        runs: dict[int, list[tuple[np.ndarray, int]]] = {}
+        for item, (_, text) in enumerate(texts):
+            words = text.split()
+            # Behind other words of a sentence a capital makes the first word a name.
+            ways = {t.tobytes(): t for t in (template(words), template([b"a", *words])[1:])} if words else {}
+            for codes in ways.values():
+                q = Question(item, words, codes)
+                size = sure_run(len(q.codes), share)
+                runs.setdefault(size, []).append((ngram_hashes(q.codes, size), len(self.questions)))
+                self.questions.append(q)
+        self.runs = {}
+        for size, found in runs.items():
+            h, owner, place = np.concatenate([h for h, _ in found]), np.repeat([q for _, q in found], [len(h) for h, _ in found]), np.concatenate([np.arange(len(h)) for h, _ in found])
+            order = np.argsort(h)
+            maybe = np.zeros(1 << 20, bool)
+            maybe[h >> np.uint64(44)] = True
+            self.runs[size] = maybe, h[order], owner[order], place[order]
+
+    def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each question that may be there, and the places in codes where it may start."""
+        hits = []
+        for size, (maybe, wanted, owner, place) in self.runs.items():
+            h = ngram_hashes(codes, size)
+            at = np.flatnonzero(maybe[h >> np.uint64(44)])  # few are left to look up
+            low, high = np.searchsorted(wanted, h[at]), np.searchsorted(wanted, h[at], side="right")
+            n = high - low
+            entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            hits.append(owner[entry] * PLACES + np.repeat(at, n) - place[entry] + PLACES // 2)
+        found = distinct(np.concatenate(hits)) if hits else np.empty(0, np.int64)
+        owner, start = found // PLACES, found % PLACES - PLACES // 2
+        edges = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1], True]) if len(owner) else np.zeros(1, np.int64)
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            q = self.questions[owner[a]].codes
+            slack = self.slack(len(q))
+            padded = start[a:b, None] + np.arange(-slack, len(q) + slack)
+            near = np.zeros((b - a, len(q)), bool)
+            around = np.where((padded >= 0) & (padded < len(codes)), codes[np.clip(padded, 0, len(codes) - 1)], np.uint64(0))
+            for shift in range(2 * slack + 1):
+                near |= around[:, shift : shift + len(q)] == q
+            likely = near.sum(1) >= self.share * len(q) - 1e-9
+            if likely.any():
+                yield int(owner[a]), start[a:b][likely]
+
+    def slack(self, n: int) -> int:
+        """How far words left out or added can move the others."""
+        return int(n / self.share - n + 1e-9)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, start_word, agreement, changed_slots): each benchmark text found in a document, at its best place.
+    """(key, doc_id, item_id, start_word, agreement, changed_slots): each benchmark text found in a document, at its best place.
 
-    benchmark has item_id and text. A text counts as found if at least `share` of its words agree,
-    slots included. Rows with a null text or without words never match; a null doc_id or item_id is
-    kept as such; rows that repeat both id and text are reported once.
+    benchmark has item_id and text. A text counts as found if at least `share` of its template words
+    agree in order, slots included; words added in between count as ones that disagree. key is the
+    document's `row_key`. Rows with a null text or without words never match; a null doc_id or item_id
+    is kept as such; rows that repeat both id and text are reported once. The benchmark goes to the
+    documents in parts of bounded size.
     """
     base = docs.select(row_key().alias("key"), "doc_id", F.col("text").cast("binary").alias("text"))
-    items = benchmark.select(F.xxhash64("item_id", "text").alias("key"), "item_id", F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
-    wanted = stored(windows(items, False).select("code", F.col("key").alias("item"), F.col("place").alias("item_place")), "templates")
-    places = windows(base, True).join(wanted, "code").select("key", "item", (F.col("place") - F.col("item_place")).alias("start")).distinct()
-    found = stored(places.groupBy("key", "item").agg(F.collect_list("start").alias("starts")), "places")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = Templates()
-        for batch in batches:
-            out = []
-            for doc, item, starts, text, asked in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "item_id", "starts", "text", "question"))):
-                words, question = text.split(), asked.split()
-                best = (0.0, 0, 0)
-                for s in sorted(starts):
-                    # Words of the question before the document's start have nothing to agree with.
-                    got, changed = agreement(question[max(0, -s) :], words[max(0, s) : max(0, s + len(question))], template)
-                    best = max(best, (got * (len(question) - max(0, -s)) / len(question), -changed, -s))
-                if best[0] >= share:
-                    out.append((doc, item, -best[2], best[0], -best[1]))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()))], names=["doc_id", "item_id", "start_word", "agreement", "changed_slots"])
-
-    pairs = base.join(found, "key").join(items.select(F.col("key").alias("item"), "item_id", F.col("text").alias("question")), "item")
-    return pairs.select("doc_id", "item_id", "starts", "text", "question").mapInArrow(compare, "doc_id long, item_id long, start_word long, agreement double, changed_slots long").distinct()
+    items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").cast("binary").alias("text")).distinct()
+    parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_BYTES
+
+    def search(part: int) -> DataFrame:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        texts = list(zip(own.column("item_id").to_pylist(), own.column("text").to_pylist()))
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted, template = Benchmark(texts, share), Templates()
+            for batch in batches:
+                for at in range(0, batch.num_rows, 200):
+                    out = leaks_of(batch.slice(at, 200), wanted, template)
+                    if out:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), LEAKS.types)], names=LEAKS.names)
+
+        return base.mapInArrow(find, "key long, doc_id long, item_id long, start_word long, agreement double, changed_slots long")
+
+    return reduce(DataFrame.union, map(search, range(parts))).distinct()
+
+
+def leaks_of(batch: pa.RecordBatch, wanted: Benchmark, template: Templates) -> list[tuple]:
+    """Rows of LEAKS for the documents of a batch, which are searched as one text."""
+    words = [(t.as_py() or b"").split() for t in batch.column("text")]
+    codes = [template(w) for w in words]
+    starts = [slot_starts(c) for c in codes]
+    edges = np.cumsum([0, *(len(s) + 1 for s in starts)])
+    joined = np.concatenate([np.r_[c[s], np.uint64(0)] for c, s in zip(codes, starts)])
+    values: dict[int, list[bytes]] = {}
+    best: dict[tuple[int, int], tuple] = {}
+    for q, places in wanted.candidates(joined):
+        question = wanted.questions[q]
+        n = len(question.codes)
+        slack = wanted.slack(n)
+        # Places whose passages overlap are one passage; it may reach into two documents.
+        for group in np.split(places, np.flatnonzero(np.diff(places) > slack) + 1):
+            low, high = max(0, int(group[0]) - slack), int(group[-1]) + n + slack
+            for d in range(int(np.searchsorted(edges, low, side="right")) - 1, min(len(words), int(np.searchsorted(edges, high)))):
+                a, b = max(low - int(edges[d]), 0), min(high - int(edges[d]), len(starts[d]))
+                if b - a < wanted.share * n - 1e-9:
+                    continue
+                if d not in values:
+                    values[d] = slot_values(words[d], starts[d])
+                got, kept, at = question.agreement(codes[d][starts[d][a:b]], values[d][a:b])
+                if got >= wanted.share - 1e-9:
+                    # Of a merged name, the question may hold only the last words.
+                    found = (got, kept, -int(starts[d][min(a + at, len(starts[d]) - 1)]))
+                    best[d, question.item] = max(best.get((d, question.item), found), found)
+    keys, ids = batch.column("key").to_pylist(), batch.column("doc_id").to_pylist()
+    return [(keys[d], ids[d], wanted.ids[item], -place, got, -kept) for (d, item), (got, kept, place) in best.items()]
 
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark text that a document holds, re-parameterised ones included."""
-    return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("key")

@@ -58,6 +58,25 @@ def test_leaks_with_other_names_and_figures(spark):
     assert benchmark_leaks(docs, items.where("item_id = 0")).count() == 0
 
 
+def test_leaks_with_longer_names_and_other_words(spark):
+    # Questions and documents made up for the test.
+    asked = "the train from Paris takes 3 days when it rains so how long does it take if the sun is out"
+    short = "Where do penguins sleep"
+    texts = [
+        "we read that " + asked.replace("Paris", "New York City").replace("3 days", "2 1/2 weeks"),
+        asked.replace("so how", "so then how"),
+        asked.replace("so how", "how"),
+        "the train was late and it rains so how long is the sun out",
+        "at night we asked Where do penguins sleep and nobody knew it",
+        "one two three four five six seven eight nine ten apples fell OFF the tall tree",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, asked), (2, short), (3, texts[5].replace("eight", "acht"))], "item_id long, text string")
+    out = {(r.doc_id, r.item_id): r for r in benchmark_leaks(docs, items).collect()}
+    assert set(out) == {(0, 1), (1, 1), (2, 1), (4, 2), (5, 3)}
+    assert (out[0, 1].start_word, out[0, 1].agreement, out[0, 1].changed_slots) == (3, 1, 2) and out[4, 2].start_word == 4
+
+
 def test_scores(docs):
     learns = F.col("doc_id") % 2 == 0
     words = lambda t: [*t.encode().lower().split(), b""]
