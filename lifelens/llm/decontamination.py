@@ -94,8 +94,9 @@ class Question:
         # Slots around a single word fit almost any text, so there the values must be the same.
         self.strict = int((~np.isin(self.codes, SLOTS)).sum()) < 2
 
-    def agreement(self, codes: np.ndarray, values: list[bytes]) -> tuple[float, int, int]:
-        """Best agreement with a passage of a document's template, minus the slots with another value, and the passage's first place.
+    def agreement(self, codes: np.ndarray, values: list[bytes]) -> tuple[float, int, int, int]:
+        """Best agreement with a passage of a document's template, minus the slots with another value, the passage's
+        first place, and how many words there come before the question.
 
         Both are laid side by side in word order with the fewest words changed, left out or added, each of
         which counts as one that disagrees; so does a slot whose value stood for another one before.
@@ -122,15 +123,20 @@ class Question:
                 i -= 1
             else:
                 j -= 1
-        good = changed = 0
+        good = changed = skipped = 0
         to: dict[int, int] = {}
         back: dict[int, int] = {}
         for a, b in reversed(pairs):
             x, y = int(own[a]), int(there[b])
+            # A name at either end of the question may have merged with one beside it.
+            if a == 0 and slot[a] and values[b].endswith(b" " + self.values[a]):
+                y, skipped = x, values[b].count(b" ") - self.values[a].count(b" ")
+            elif a == n - 1 and slot[a] and values[b].startswith(self.values[a] + b" "):
+                y = x
             if not slot[a] or (x == y or not self.strict) and to.setdefault(x, y) == y and back.setdefault(y, x) == x:
                 good += 1
                 changed += bool(slot[a]) and x != y
-        return good / length, -changed, j
+        return good / length, -changed, j, skipped
 
 
 class Benchmark:
@@ -239,10 +245,9 @@ def leaks_of(batch: pa.RecordBatch, wanted: Benchmark, template: Templates) -> l
                     continue
                 if d not in values:
                     values[d] = slot_values(words[d], starts[d])
-                got, kept, at = question.agreement(codes[d][starts[d][a:b]], values[d][a:b])
+                got, kept, at, skipped = question.agreement(codes[d][starts[d][a:b]], values[d][a:b])
                 if got >= wanted.share - 1e-9:
-                    # Of a merged name, the question may hold only the last words.
-                    found = (got, kept, -int(starts[d][min(a + at, len(starts[d]) - 1)]))
+                    found = (got, kept, -int(starts[d][min(a + at, len(starts[d]) - 1)]) - skipped)
                     best[d, question.item] = max(best.get((d, question.item), found), found)
     keys, ids = batch.column("key").to_pylist(), batch.column("doc_id").to_pylist()
     return [(keys[d], ids[d], wanted.ids[item], -place, got, -kept) for (d, item), (got, kept, place) in best.items()]
