@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lifelens.llm.decontamination import benchmark_leaks
 from lifelens.llm.encoding import encode_texts
-from lifelens.llm.frames import stored, table
+from lifelens.llm.frames import row_key, stored, table
 from lifelens.llm.languages import UNKNOWN, held_out, identify_language, language_profiles
 from lifelens.llm.passages import remove_repeated_passages
 from lifelens.llm.similar import similar_documents
@@ -42,8 +42,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark text, re-parameterised ones included."""
-    leaks = benchmark_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = benchmark_leaks(docs, table(spark, folder, "benchmark")).select(F.col("key").alias("leak")).distinct()
+    return docs.join(leaks, row_key() == F.col("leak"), "left_anti")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

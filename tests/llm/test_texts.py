@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_benchmark
 from lifelens.llm import scoring
 from lifelens.llm.decontamination import benchmark_leaks
 from lifelens.llm.encoding import decode_tokens, encode_texts
@@ -75,6 +76,16 @@ def test_leaks_with_longer_names_and_other_words(spark):
     out = {(r.doc_id, r.item_id): r for r in benchmark_leaks(docs, items).collect()}
     assert set(out) == {(0, 1), (1, 1), (2, 1), (4, 2), (5, 3)}
     assert (out[0, 1].start_word, out[0, 1].agreement, out[0, 1].changed_slots) == (3, 1, 2) and out[4, 2].start_word == 4
+    beside = spark.createDataFrame([(1, "then we told Anna Where do penguins sleep")], "doc_id long, text string")
+    assert [(r.start_word, r.changed_slots) for r in benchmark_leaks(beside, items).collect()] == [(4, 0)]
+
+
+def test_leaking_rows_go_with_or_without_an_id(spark, tmp_path):
+    # Question and documents made up for the test.
+    asked = "how many legs do seven spiders and two ants have"
+    spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, f"we ask {asked}"), (None, "clean"), (3, asked), (3, "clean too")], "doc_id long, text string")
+    assert {tuple(r) for r in without_benchmark(spark, docs, str(tmp_path)).collect()} == {(None, "clean"), (3, "clean too")}
 
 
 def test_scores(docs):
