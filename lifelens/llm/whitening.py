@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelens.llm.frames import stored, table, with_columns
@@ -198,6 +198,13 @@ class Whitening:
     trace: float
     identity_error: float
 
+    def deviation(self, x: np.ndarray) -> list[int | None]:
+        """Exact squared distance of each vector from the mean, times n squared; None beyond the range of a long."""
+        y = self.n * x - self.total
+        if y.size and float(np.abs(y).max()) ** 2 * y.shape[1] >= 2.0**62:
+            y = y.astype(object)
+        return [d if d < 2**63 else None for d in (y * y).sum(1).tolist()]
+
     def centred(self, x: np.ndarray) -> np.ndarray:
         return (self.n * x - self.total) / self.n
 
@@ -227,16 +234,18 @@ def fit_whitening(fit: DataFrame, components: int = 16) -> Whitening | None:
 
 
 def whiten(rows: DataFrame, by: Whitening) -> DataFrame:
-    """rows (with x: array<long>) plus whitened, one value per component. An existing column whitened is replaced."""
+    """rows (with x: array<long>) plus whitened, one value per component, and deviation, the exact squared distance from the
+    mean times n squared (null beyond the range of a long). Existing columns of these names are replaced."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            y = by.apply(matrix(batch.column("row").field("x"))) if batch.num_rows else np.zeros((0, 1))
+            x = matrix(batch.column("row").field("x")) if batch.num_rows else np.zeros((0, len(by.total)), np.int64)
+            y = by.apply(x)
             ends = np.arange(0, y.size + 1, y.shape[1] or 1) if y.size else np.zeros(len(y) + 1)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(y.ravel()))], names=["row", "whitened"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(y.ravel())), pa.array(by.deviation(x), pa.int64())], names=["row", "whitened", "deviation"])
 
     packed = rows.select(F.struct(*rows.columns).alias("row"))
-    return with_columns(packed.mapInArrow(apply, f"row {packed.schema['row'].dataType.simpleString()}, whitened array<double>"), rows.columns, ["whitened"])
+    return with_columns(packed.mapInArrow(apply, f"row {packed.schema['row'].dataType.simpleString()}, whitened array<double>, deviation long"), rows.columns, ["whitened", "deviation"])
 
 
 def grid_vectors(embeddings: DataFrame) -> DataFrame:
@@ -252,12 +261,6 @@ def grid_vectors(embeddings: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (lengths.size if lengths else 0)).select("vec_id", on_grid.alias("x"))
 
 
-def deviation(x: Column, by: Whitening) -> Column:
-    """Exact squared distance from the mean times n squared; null beyond the range of a long."""
-    distances = F.zip_with(x, F.array(*map(F.lit, by.total.tolist())), lambda a, s: (a * by.n - s).cast("decimal(19,0)"))
-    return F.aggregate(distances, F.lit(0).cast("decimal(38,0)"), lambda total, y: (total + y * y).cast("decimal(38,0)")).try_cast("long")
-
-
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding and component: the whitened value, with the fit's size, shares of variance and error.
 
@@ -269,7 +272,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
     if by is None:
         return spark.createDataFrame([], schema)
-    each = whiten(rows, by).select("vec_id", deviation(F.col("x"), by).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    each = whiten(rows, by).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     explained = F.array(*map(F.lit, (by.variances / (by.trace or 1)).tolist()))
     return each.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(by.n).cast("long").alias("n"), "deviation", "whitened",
