@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.quality import check_unique, null_profile as profile_nulls
-from .plans import agents, campaigns, digital, holdings, monthly, movement, retention, sales, underwriting, value
-from .sources.files import work_dir
+from .plans import agents, campaigns, care, digital, holdings, monthly, movement, portal, retention, sales, underwriting, value
+from .sources.files import work_dir, write_csv, write_parquet, write_partitions
 from .sources.ingest import clean_status, export_allocation, export_leads_csv, ingest_hits, rewrite_snapshot_month
 from .streaming.merge import apply_loads, daily_loads, read_target
 from .tables import Tables
@@ -101,6 +101,7 @@ def agent_performance(spark, root): return agents.agent_performance(_t(spark, ro
 def servicing_relationship(spark, root): return agents.servicing_relationship(_t(spark, root))
 def orphan_base(spark, root): return agents.orphan_base(_t(spark, root))
 def owners_who_are_agents(spark, root): return agents.owners_who_are_agents(_t(spark, root))
+def shared_contact_groups(spark, root): return agents.shared_contact_groups(_t(spark, root))
 def partner_relationship(spark, root): return agents.partner_relationship(_t(spark, root))
 
 
@@ -156,6 +157,8 @@ def minor_claim_history(spark, root): return underwriting.minor_claim_history(_t
 def claim_ratio_by_cohort(spark, root): return underwriting.claim_ratio_by_cohort(_t(spark, root))
 def phone_change_risk(spark, root): return underwriting.phone_change_risk(_t(spark, root))
 def claim_policy_status_asof(spark, root): return underwriting.claim_policy_status_asof(_t(spark, root))
+def policy_remarks(spark, root): return underwriting.policy_remarks(_t(spark, root))
+def claims_experience_report(spark, root): return care.claims_experience_report(_t(spark, root))
 def underwriting_mart(spark, root): return underwriting.underwriting_mart(_t(spark, root))
 def underwriting_turnaround(spark, root): return underwriting.underwriting_turnaround(_t(spark, root))
 def stp_leakage(spark, root): return underwriting.stp_leakage(_t(spark, root))
@@ -168,6 +171,32 @@ def stitch_identity(spark, root): return digital.stitch_identity(_t(spark, root)
 def portal_registration(spark, root): return digital.portal_registration(_t(spark, root))
 def service_case_mart(spark, root): return digital.service_case_mart(_t(spark, root))
 def contact_volume(spark, root): return digital.contact_volume(_t(spark, root))
+def portal_account_activity(spark, root): return portal.portal_account_activity(_t(spark, root))
+
+
+def written_once(report: DataFrame, name: str) -> DataFrame:
+    """Write a report as a table and, from that, as one CSV file for business users; return the table read back."""
+    out = work_dir(report.sparkSession, name)
+    rows = write_parquet(report, f"{out}/table")
+    write_csv(rows, f"{out}/csv", single=True, bom=True)
+    return rows
+
+
+def product_page_leads(spark, root):
+    """Build the lead list and write it as one CSV with header and byte-order mark."""
+    return written_once(portal.product_page_leads(_t(spark, root)), "product_page_leads")
+
+
+def survey_customer_report(spark, root):
+    """Build the survey list and write it as one CSV with header and byte-order mark."""
+    return written_once(care.survey_customer_report(_t(spark, root)), "survey_customer_report")
+
+
+def vip_care_report(spark, root):
+    """Build the VIP table and write it by month; months that the run does not cover stay as they are."""
+    out, report = work_dir(spark, "vip_care_report"), care.vip_care_report(_t(spark, root))
+    write_partitions(report, out, ["image_date"])
+    return spark.read.schema(report.schema).parquet(out).select(*report.columns)
 
 
 # Sources, sinks and data quality
@@ -184,8 +213,8 @@ def snapshot_month_rewrite(spark, root):
     return rewrite_snapshot_month(spark, t.pol_snap, table, F.to_date(F.lit("2024-12-31")), clean_status).select("pol_num", "image_date", "pol_stat_cd")
 
 
-def inforce_movement(spark, root):
-    return movement.inforce_movement(_t(spark, root))
+def inforce_movement(spark, root): return movement.inforce_movement(_t(spark, root))
+def new_business_matrix(spark, root): return movement.new_business_matrix(_t(spark, root))
 
 
 def check_unique_keys(spark, root):

@@ -190,16 +190,36 @@ def compare_to_group(df: DataFrame, key, col: str, agg: str = "max", name: str |
     return df.join(per_group, cond, "left").drop(*[per_group[c] for c in k])
 
 
+BLOCK_DAYS = 64
+
+
 def join_during(events: DataFrame, windows: DataFrame, keys, at: str, lo: str, hi: str, how: str = "inner") -> DataFrame:
     """Events whose date `at` falls inside a window [lo, hi] (inclusive) of the same keys.
 
-    Each window is expanded into its days and the match is an equi-join on
-    (keys, day): only genuinely matching (event, window) pairs are formed,
-    never every pair of a key followed by a filter, and a key with many rows
-    is spread over its days. Suited to windows of days or weeks (campaign
-    batches); a NULL bound matches nothing.
+    The calendar is cut into blocks of BLOCK_DAYS days. A window is listed under each block it
+    touches (two for most campaigns), an event under its own, and both meet in an equi-join on
+    (keys, block): a pair is found once, and a key with many rows is spread over its blocks. A NULL
+    or reversed window matches nothing.
     """
     k = _keys(keys)
-    days = windows.withColumn("_day", F.explode(F.sequence(F.col(lo), F.col(hi))))
-    ev = events.withColumn("_day", F.col(at))
-    return ev.join(days, [*k, "_day"], how).drop("_day")
+    block = lambda day: F.floor(F.unix_date(F.col(day).cast("date")) / BLOCK_DAYS)
+    listed = windows.where(F.col(lo) <= F.col(hi)).withColumn("_block", F.explode(F.sequence(block(lo), block(hi))))
+    e, w = events.withColumn("_block", block(at)).alias("e"), listed.alias("w")
+    same = [F.col(f"e.{c}") == F.col(f"w.{c}") for c in [*k, "_block"]]
+    day = F.col(f"e.{at}").cast("date")
+    out = e.join(w, [*same, day >= F.col(f"w.{lo}"), day <= F.col(f"w.{hi}")], how)
+    rest = [F.col(f"w.{c}") for c in windows.columns if c not in k]
+    return out.select(*[F.col(f"e.{c}") for c in k], *[F.col(f"e.{c}") for c in events.columns if c not in k], *rest)
+
+
+def longest_prefix(df: DataFrame, col: str, prefixes: DataFrame) -> DataFrame:
+    """Rows of df with the columns of the longest `prefix` that their `col` starts with; others are left out.
+
+    Each distinct code is expanded into its own prefixes, which meet the list by equality; the list
+    holds a prefix once.
+    """
+    codes = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_code")).distinct()
+    cut = codes.select("_code", F.explode(F.expr("transform(sequence(0, length(_code)), n -> left(_code, n))")).alias("prefix"))
+    rest = [c for c in prefixes.columns if c != "prefix"]
+    best = cut.join(prefixes, "prefix").groupBy("_code").agg(F.max_by(F.struct(*rest), F.length("prefix")).alias("_found"))
+    return df.join(best, df[col] == best["_code"]).select(*[df[c] for c in df.columns], "_found.*")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..config import AS_OF, DEFAULT, Config
 from ..functions.dates import whole_months
-from ..functions.text import email_status
+from ..functions.text import email_status, normalized_mobile, phone_status
+from ..operators.graph import connected_components
+from ..operators.joins import longest_prefix
 from ..operators.windows import global_positions, pick_per_key
 from ..tables import Tables
 from .common import MONEY, clients, in_force, inforce_snapshot, lit_date, snapshot, unique_claims, with_ape
@@ -124,3 +126,43 @@ def partner_relationship(t: Tables, as_of=AS_OF, partner_channel: str = "BANCA",
     on, sv = F.coalesce("onboarded", F.lit(False)), F.coalesce("served", F.lit(False))
     rel = F.when(on & sv, "ONBOARDED_AND_SERVED").when(on, "ONBOARDED_ONLY").otherwise("SERVED_ONLY")
     return j.select("po_num", "partner", on.alias("onboarded"), sv.alias("served"), rel.alias("relationship"))
+
+
+def shared_contact_groups(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Clients and agents tied together, directly or through others, by a shared phone or identity
+    number: a sign of customers whose contacts an agent controls. Parties that share nothing are left out.
+
+    Every value is tied to its smallest party only, so a phone that a third of all clients give makes
+    one link for each of them and never all their pairs.
+    """
+    party = lambda kind, key: F.concat(F.lit(f"{kind}:"), F.col(key)).alias("party")
+    contacts = ["mobl_phon_num", "id_num"]
+    parties = t.cli_dim.select(party("CLIENT", "cli_num"), *contacts).unionByName(t.agt_dim.select(party("AGENT", "agt_code"), *contacts))
+    phone = F.when(phone_status(F.col("mobl_phon_num")) == "VALID", F.concat(F.lit("phone "), normalized_mobile(F.col("mobl_phon_num"))))
+    identity = F.when(F.trim("id_num") != "", F.concat(F.lit("id "), F.trim("id_num")))
+    values = parties.select("party", F.explode(F.array_compact(F.array(phone, identity))).alias("value"))
+    smallest = values.groupBy("value").agg(F.min("party").alias("first"))
+    groups = connected_components(values.join(smallest, "value").select(F.col("party").alias("a"), F.col("first").alias("b")))
+    kind, key = F.substring_index("node", ":", 1), F.expr("substring(node, instr(node, ':') + 1)")
+    sizes = groups.groupBy("component").agg(F.count_if(kind == "CLIENT").alias("clients"), F.count_if(kind == "AGENT").alias("agents"))
+    return groups.join(sizes, "component").select(kind.alias("party_type"), key.alias("party_id"), F.col("component").alias("group_id"), "clients", "agents")
+
+
+def partner_contact_list(prefixes: DataFrame, t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    """Mailing list of distribution partners: each in-force customer a partner's agent onboarded or
+    serves, with the contacts that are valid.
+
+    prefixes (prefix, partner) says which locations belong to whom; an agent is the partner's with the
+    longest prefix of its location code.
+    """
+    ag = longest_prefix(t.agt_dim.select("agt_code", "loc_cd"), "loc_cd", prefixes).select("agt_code", "partner")
+    pol = inforce_snapshot(t, as_of, cfg).select("po_num", F.explode(F.array(
+        F.struct(F.lit(True).alias("wrote"), F.col("wa_code").alias("agt_code")), F.struct(F.lit(False).alias("wrote"), F.col("sa_code").alias("agt_code")),
+    )).alias("a")).select("po_num", "a.*")
+    ties = pol.join(ag, "agt_code").groupBy("po_num", "partner").agg(F.bool_or("wrote").alias("wrote"), F.bool_or(~F.col("wrote")).alias("serves"))
+    relation = F.when(F.col("wrote") & F.col("serves"), "ONBOARDED AND SERVED").when(F.col("wrote"), "ONBOARDED").otherwise("SERVED")
+    email = F.when(email_status(F.col("email_addr")) == "VALID", F.col("email_addr"))
+    phone = F.when(phone_status(F.col("mobl_phon_num")) == "VALID", F.col("mobl_phon_num"))
+    cli = clients(t).select(F.col("cli_num").alias("po_num"), email.alias("email_addr"), phone.alias("mobl_phon_num"))
+    channel = F.when(F.col("email_addr").isNotNull() & F.col("mobl_phon_num").isNotNull(), "EMAIL+PHONE").when(F.col("email_addr").isNotNull(), "EMAIL").when(F.col("mobl_phon_num").isNotNull(), "PHONE").otherwise("NONE")
+    return ties.join(cli, "po_num", "left").select("po_num", "partner", relation.alias("relation"), channel.alias("channel"), "email_addr", "mobl_phon_num")

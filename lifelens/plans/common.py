@@ -117,9 +117,18 @@ def valid_hits(t: Tables) -> DataFrame:
     return t.web_hits.where((F.col("exclude_hit") == 0) & (F.col("hit_source") == 1))
 
 
-def premium_payments(t: Tables) -> DataFrame:
-    """Applied premium transactions, one row per trxn_id (exact repeats collapse)."""
-    return t.trxn_hist.where(F.col("trxn_cd") == "T0010").dropDuplicates(["trxn_id"])
+def premium_payments(t: Tables, start=None, end=None) -> DataFrame:
+    """Applied premium transactions dated in [start, end], one row per trxn_id.
+
+    Repeated rows are exact copies, so the dates are filtered first: they reach the scan, and only the
+    period's rows are shuffled.
+    """
+    rows = t.trxn_hist.where(F.col("trxn_cd") == "T0010")
+    if start is not None:
+        rows = rows.where(F.col("trxn_dt") >= lit_date(start))
+    if end is not None:
+        rows = rows.where(F.col("trxn_dt") <= lit_date(end))
+    return rows.dropDuplicates(["trxn_id"])
 
 
 def unreversed(payments: DataFrame, t: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ from ..functions.rules import band, classify_keywords, first_match, recode
 from ..operators.windows import latest_and_previous, pick_per_key
 from ..tables import Tables
 from .common import (MONEY, clients, in_force, inforce_snapshot, lit_date, plans, premium_payments, snapshot,
-                     unreversed, with_ape, with_plan)
+                     unreversed, with_ape, with_plan, year_bounds)
 
 
 def product_portfolio(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
@@ -132,7 +132,7 @@ def vip_payment_ratio(t: Tables, year: int = 2024, cfg: Config = DEFAULT) -> Dat
     pol = with_ape(inforce_snapshot(t, snap_date, cfg).select("pol_num", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode"), t, cfg)
     owner = pol.groupBy("po_num").agg(F.sum("ape").alias("owner_ape"))
     vip = owner.withColumn("tier", vip_tier_expr(F.col("owner_ape"), cfg)).where(F.col("tier").isNotNull())
-    pay = unreversed(premium_payments(t).where(F.year("trxn_dt") == year), t)
+    pay = unreversed(premium_payments(t, *year_bounds(year)), t)
     paid = pay.groupBy("pol_num").agg(F.sum("trxn_amt").alias("paid"))
     j = pol.join(vip, "po_num").join(paid, "pol_num", "left").withColumn("paid", F.coalesce(F.col("paid"), F.lit(Decimal("0"))).cast(MONEY))
     j = j.join(j.groupBy("po_num").agg(F.sum("paid").alias("_owner_paid")), "po_num")

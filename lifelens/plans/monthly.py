@@ -94,7 +94,7 @@ def digital_adoption(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame
     snap = snapshot(t, as_of).select("pol_num", "po_num", "pol_stat_cd")
     owners = snap.where(in_force(cfg=cfg)).select("po_num").distinct()
     pols = snap.select("pol_num", "po_num")
-    pay = premium_payments(t).where(F.col("trxn_dt") <= lit_date(as_of)).select("pol_num", "trxn_id", "payment_method")
+    pay = premium_payments(t, end=as_of).select("pol_num", "trxn_id", "payment_method")
     pay = pay.join(pols, "pol_num").groupBy("po_num").agg(
         F.count_distinct(F.when(F.col("payment_method").isin(*cfg.online_methods), F.col("trxn_id"))).alias("online_payments"),
         F.count_distinct(F.when(F.col("payment_method").isin(*cfg.cash_methods), F.col("trxn_id"))).alias("cash_payments"),

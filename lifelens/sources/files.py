@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,22 @@ def scan_glob(spark: SparkSession, patterns: Iterable[str], schema: T.StructType
     return df.select(*columns) if columns else df
 
 
+def scan_shared_columns(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """One table of the columns that all extracts have, from extracts whose columns differ.
+
+    Names match in any case and come out in lower case, in the order of the first extract; position
+    doesn't matter. An extract without rows counts for the shared columns too. Types must agree, or be
+    of one family, as in any union.
+    """
+    parts = [spark.read.format(fmt).load(p) for p in paths]
+    named = [{c.lower(): c for c in part.columns} for part in parts]
+    shared = [c for c in named[0] if all(c in names for names in named)]
+    if not shared:
+        raise ValueError("the extracts have no column in common")
+    out = [part.select(*[F.col(f"`{names[c]}`").alias(c) for c in shared]) for part, names in zip(parts, named)]
+    return reduce(DataFrame.unionByName, out)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, infer: bool = False, sep: str = ",") -> DataFrame:
     """Header CSV with a declared schema, an inferred one, or every column as text."""
     reader = spark.read.option("header", True).option("sep", sep)
@@ -154,9 +171,18 @@ def write_csv(df: DataFrame, path: str, single: bool = False, bom: bool = False,
     )
 
 
-def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Create or replace a catalog table."""
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet", bucket_by: Sequence[str] = (), buckets: int = 0) -> None:
+    """Create or replace a catalog table.
+
+    With `bucket_by`, rows are laid out in `buckets` buckets by those columns and sorted in each, so
+    later joins and groupings by them need no exchange. Tables to be joined must have equal `buckets`.
+    Rows are brought together before the write, so a bucket is one file and not one for each task.
+    """
+    if bucket_by:
+        df = df.repartition(buckets, *bucket_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
+    if bucket_by:
+        w = w.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
     w.saveAsTable(name)

@@ -23,6 +23,10 @@ TABLE_NAMES = (
     "web_hits",
     "cs_case",
     "survey_resp",
+    "comm_ledger",
+    "lead_event",
+    "prog_member",
+    "login_audit",
 )
 
 

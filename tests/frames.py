@@ -47,7 +47,7 @@ def make(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 def tables(spark: SparkSession, **rows: list[dict]) -> Tables:
     """A Tables bundle of hand-built tables; tables not given are empty."""
-    names = ["plan_dim", "margin_hist", "agt_dim", "cli_dim", "pol_snap", "cvg_dtl", "trxn_hist", "claim_det", "lead_tgt", "web_hits", "cs_case", "survey_resp"]
+    names = ["plan_dim", "margin_hist", "agt_dim", "cli_dim", "pol_snap", "cvg_dtl", "trxn_hist", "claim_det", "lead_tgt", "web_hits", "cs_case", "survey_resp", "comm_ledger", "lead_event", "prog_member", "login_audit"]
     return Tables(spark, frames={n: make(spark, n, rows.get(n, [])) for n in names})
 
 
