@@ -23,6 +23,9 @@ EXIT_REASONS = {"B": "LAPSED", "E": "SURRENDERED", "F": "MATURED", "D": "BENEFIT
 # has no location.
 CHANNEL_CODES = {"01": "AGENCY", "02": "BANCA", "03": "DMTM", "05": "DIGITAL", "07": "BROKER"}
 
+# Product families, as in the catalogue.
+PRODUCT_FAMILIES = ("UL", "TRAD", "TERM", "ILP", "HLTH", "CI", "ACC", "DIG")
+
 # Relationship of an insured to the policy owner.
 RELATIONS = {"01": "SELF", "02": "SPOUSE", "03": "CHILD", "04": "PARENT"}
 

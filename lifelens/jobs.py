@@ -16,7 +16,7 @@ from .operators.quality import check_unique, null_profile as profile_nulls
 from .plans import agents, campaigns, care, digital, holdings, monthly, movement, portal, retention, sales, underwriting, value
 from .sources.files import work_dir, write_csv, write_parquet, write_partitions
 from .sources.ingest import clean_status, export_allocation, export_leads_csv, ingest_hits, rewrite_snapshot_month
-from .streaming.merge import apply_loads, daily_loads, read_target
+from .streaming.merge import current_rows, land_loads
 from .tables import Tables
 
 
@@ -72,11 +72,7 @@ def additional_sales(spark, root): return sales.additional_sales(_t(spark, root)
 def upsell_journey(spark, root): return sales.upsell_journey(_t(spark, root))
 def repeat_buyer_profile(spark, root): return sales.repeat_buyer_profile(_t(spark, root))
 def cohort_kpi_report(spark, root): return sales.cohort_kpi_report(_t(spark, root))
-
-
-def sales_after_activation(spark, root):
-    t = _t(spark, root)
-    return sales.sales_after_activation(sales.digital_members(t), t)
+def sales_after_activation(spark, root): return sales.sales_after_activation(_t(spark, root))
 
 
 # Retention and payments
@@ -174,7 +170,7 @@ def contact_volume(spark, root): return digital.contact_volume(_t(spark, root))
 def portal_account_activity(spark, root): return portal.portal_account_activity(_t(spark, root))
 
 
-def written_once(report: DataFrame, name: str) -> DataFrame:
+def _written_once(report: DataFrame, name: str) -> DataFrame:
     """Write a report as a table and, from that, as one CSV file for business users; return the table read back."""
     out = work_dir(report.sparkSession, name)
     rows = write_parquet(report, f"{out}/table")
@@ -184,12 +180,12 @@ def written_once(report: DataFrame, name: str) -> DataFrame:
 
 def product_page_leads(spark, root):
     """Build the lead list and write it as one CSV with header and byte-order mark."""
-    return written_once(portal.product_page_leads(_t(spark, root)), "product_page_leads")
+    return _written_once(portal.product_page_leads(_t(spark, root)), "product_page_leads")
 
 
 def survey_customer_report(spark, root):
     """Build the survey list and write it as one CSV with header and byte-order mark."""
-    return written_once(care.survey_customer_report(_t(spark, root)), "survey_customer_report")
+    return _written_once(care.survey_customer_report(_t(spark, root)), "survey_customer_report")
 
 
 def vip_care_report(spark, root):
@@ -236,12 +232,7 @@ def null_profile(spark, root):
     return out
 
 
-def trxn_history_merge(spark, root, batches_per_commit: int = 1000) -> DataFrame:
-    """Upsert the transaction log by daily load into a keyed table; the run is stopped after its
-    first commit and resumed, as a restart would."""
+def trxn_history_merge(spark, root):
+    """Land the daily loads of the transaction log and write the current row of every transaction."""
     base = work_dir(spark, "trxn_history_merge")
-    loads = daily_loads(_t(spark, root).trxn_hist)
-    target, log, staging = f"{base}/table", f"{base}/commits", f"{base}/staging"
-    apply_loads(spark, loads, target, log, staging, batches_per_commit=batches_per_commit, max_commits=1)
-    apply_loads(spark, loads, target, log, staging, batches_per_commit=batches_per_commit)
-    return read_target(spark, target, [c for c in loads.columns if c != "batch_id"])
+    return write_parquet(current_rows(land_loads(_t(spark, root).trxn_hist, f"{base}/loads")), f"{base}/table")

@@ -32,48 +32,6 @@ _AGGS = {
 }
 
 
-def summarize(df: DataFrame, by, measures: dict) -> DataFrame:
-    """Grouped (or global, by=None) measures given as {name: (agg, column)}."""
-    aggs = [_AGGS[fn](F.col(c) if isinstance(c, str) else c).alias(name) for name, (fn, c) in measures.items()]
-    keys = _keys(by)
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
-def distinct_measures(df: DataFrame, by, cols: dict) -> DataFrame:
-    """Several exact COUNT DISTINCTs at once: {name: column or [columns]}."""
-    aggs = []
-    for name, c in cols.items():
-        cs = [c] if isinstance(c, (str, Column)) else list(c)
-        aggs.append(F.count_distinct(*[F.col(x) if isinstance(x, str) else x for x in cs]).alias(name))
-    keys = _keys(by)
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
-def conditional_measures(df: DataFrame, by, measures: dict) -> DataFrame:
-    """One count or sum per condition: {name: ('count'|'sum'|'count_distinct', condition, column)}."""
-    aggs = []
-    for name, (fn, cond, col) in measures.items():
-        c = F.col(col) if isinstance(col, str) else col
-        if fn == "count":
-            aggs.append(F.count(F.when(cond, F.lit(1))).alias(name))
-        elif fn == "count_distinct":
-            aggs.append(F.count_distinct(F.when(cond, c)).alias(name))
-        elif fn == "sum":
-            aggs.append(F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).alias(name))
-        else:
-            raise ValueError(fn)
-    keys = _keys(by)
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
-def rollup_flags(df: DataFrame, by, any_of: Sequence[str] = (), all_of: Sequence[str] = (), best_of: Sequence[str] = ()) -> DataFrame:
-    """Per group: any (bool_or), all (bool_and) of boolean flags; best (min) of ordered labels."""
-    aggs = [F.bool_or(F.col(c)).alias(c) for c in any_of]
-    aggs += [F.bool_and(F.col(c)).alias(c) for c in all_of]
-    aggs += [F.min(F.col(c)).alias(c) for c in best_of]
-    return df.groupBy(*_keys(by)).agg(*aggs)
-
-
 def collect_values(df: DataFrame, by, col: str, sep: str | None = None, distinct: bool = True, name: str | None = None) -> DataFrame:
     """Sorted set (or sorted list) per group, as an array or joined text."""
     gathered = F.collect_set(col) if distinct else F.collect_list(col)
@@ -123,11 +81,6 @@ def one_hot(df: DataFrame, key, col: str, values: Sequence, prefix: str = "", co
     return df.groupBy(*_keys(key)).agg(*aggs)
 
 
-def groups_over(df: DataFrame, by, measure: Column, threshold, name: str = "measure") -> DataFrame:
-    """Groups whose measure exceeds the threshold (HAVING)."""
-    return df.groupBy(*_keys(by)).agg(measure.alias(name)).where(F.col(name) > threshold)
-
-
 def profile_dimensions(df: DataFrame, dims: Sequence[str], measure: Column | None = None) -> DataFrame:
     """Frequency table of each dimension separately, in one pass with grouping sets.
 

@@ -142,25 +142,30 @@ def sequence_rank(df: DataFrame, keys, order, method: str = "row_number", name:
     return df.withColumn(name, fn().over(w))
 
 
-def neighbours(df: DataFrame, keys, order, cols: Sequence[str], prev: bool = True, nxt: bool = True) -> DataFrame:
+def neighbours(df: DataFrame, keys, order, cols: Sequence[str], prev: bool = True, nxt: bool = True, block: int = 100_000) -> DataFrame:
     """Previous and next values of cols within each key (prev_<col>, next_<col>).
 
-    Rows are numbered once over the whole table by (keys, order) with
-    `global_positions`; a row's neighbour is the row at position -1 or +1 when
-    it has the same key. The neighbour lookup is an equi-join on a unique
-    position, so a key holding a third of the rows is still spread over many
-    tasks. `order` must be a total order within each key.
+    Rows are numbered once over the whole table by (keys, order) with `global_positions` and cut into
+    blocks of `block` rows, so a key holding a third of the rows is spread over many tasks. Inside a
+    block the neighbour is the row before or behind; only the rows at the edges of blocks are passed
+    on to the next one. `order` must be a total order within each key.
     """
     k = _keys(keys)
     pos = global_positions(df, [*[F.col(c) for c in k], *_order(order)]).drop("_n")
+    pos = pos.withColumn("_blk", F.floor((F.col("_pos") - 1) / block))
+    seen = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(k)], *[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    inside = Window.partitionBy("_blk").orderBy("_pos")
     out = pos
-    for enabled, step, prefix in ((prev, 1, "prev_"), (nxt, -1, "next_")):
+    for enabled, prefix, within, at_edge, step in ((prev, "prev_", F.lag(seen).over(inside), F.col("_pos") % block == 0, 1), (nxt, "next_", F.lead(seen).over(inside), (F.col("_pos") - 1) % block == 0, -1)):
         if not enabled:
             continue
-        nb = pos.select((F.col("_pos") + step).alias("_pos"), *[F.col(c).alias(f"_nk_{c}") for c in k], *[F.col(c).alias(f"{prefix}{c}") for c in cols])
-        cond = [out["_pos"] == nb["_pos"]] + [out[c].eqNullSafe(nb[f"_nk_{c}"]) for c in k]
-        out = out.join(nb, cond, "left").drop(nb["_pos"]).drop(*[f"_nk_{c}" for c in k])
-    return out.drop("_pos")
+        edges = pos.where(at_edge).select((F.col("_blk") + step).alias("_blk"), seen.alias("_edge"))
+        out = out.withColumn("_near", within).join(edges, "_blk", "left").withColumn("_near", F.coalesce("_near", "_edge"))
+        same = F.col("_near").isNotNull()
+        for i, c in enumerate(k):
+            same = same & F.col("_near")[f"k{i}"].eqNullSafe(F.col(c))
+        out = out.withColumns({f"{prefix}{c}": F.when(same, F.col("_near")[f"c{i}"]) for i, c in enumerate(cols)}).drop("_near", "_edge")
+    return out.drop("_pos", "_blk")
 
 
 def first_last(df: DataFrame, keys, order: str, cols: Sequence[str], tie: str | None = None) -> DataFrame:
@@ -188,23 +193,6 @@ def latest_and_previous(df: DataFrame, keys, order, cols: Sequence[str]) -> Data
     return latest.join(before, cond, "left").drop(*[f"_pk_{c}" for c in k])
 
 
-def group_size(df: DataFrame, keys, name: str = "group_rows") -> DataFrame:
-    """Attach each group's row count to its rows (aggregate then join, no window sort)."""
-    k = _keys(keys)
-    counts = df.groupBy(*k).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, k, "left")
-
-
-def sort_rows(df: DataFrame, order) -> DataFrame:
-    """Multi-key sort; pass Columns such as F.col('x').desc_nulls_last() for NULL placement."""
-    return df.orderBy(*_order(order))
-
-
-def top_k(df: DataFrame, order, k: int) -> DataFrame:
-    """First k rows by an order (Spark plans a per-partition top-k, then a merge)."""
-    return df.orderBy(*_order(order)).limit(k)
-
-
 def cap_per_group(df: DataFrame, keys, order, k: int, rank_col: str = "rank") -> tuple[DataFrame, DataFrame]:
     """Top k rows per group and the overflow, kept apart; both carry the rank."""
     ranked = group_positions(df, keys, order, name=rank_col)

@@ -112,12 +112,12 @@ def owners_who_are_agents(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> Data
     return j.select("po_num", "agt_code", (email_status(F.col("email_addr")) == "VALID").alias("has_email"))
 
 
-def partner_relationship(t: Tables, as_of=AS_OF, partner_channel: str = "BANCA", cfg: Config = DEFAULT) -> DataFrame:
+def partner_relationship(t: Tables, as_of=AS_OF, partner_channel: str = "BANCA", prefix: int = 5, cfg: Config = DEFAULT) -> DataFrame:
     """Per customer and distribution partner: onboarded by it (the writing agent of the customer's
     first policy sits at the partner) and/or served by it (a servicing agent of an in-force policy
-    sits there). A partner is a location of the partner channel, named by its location code;
-    the house agent, who looks after orphaned policies, belongs to none."""
-    ag = t.agt_dim.where((F.col("channel") == partner_channel) & (F.col("agt_code") != cfg.house_agent)).select("agt_code", F.col("loc_cd").alias("partner"))
+    sits there). A partner's locations are those of the partner channel whose codes begin
+    with the same `prefix` characters, which name it; the house agent, who looks after orphaned policies, belongs to none."""
+    ag = t.agt_dim.where((F.col("channel") == partner_channel) & (F.col("agt_code") != cfg.house_agent)).select("agt_code", F.left("loc_cd", F.lit(prefix)).alias("partner")).where("partner IS NOT NULL")
     pol = snapshot(t, as_of).where(F.col("pol_eff_dt").isNotNull()).select("pol_num", "po_num", "wa_code", "sa_code", "pol_eff_dt", "pol_stat_cd")
     first = pick_per_key(pol, "po_num", ["pol_eff_dt", "pol_num"])
     onboarded = first.join(ag.withColumnRenamed("agt_code", "wa_code"), "wa_code").select("po_num", "partner").withColumn("onboarded", F.lit(True))

@@ -73,45 +73,44 @@ def _coverage_ape(t: Tables, snapshot_date, cfg: Config) -> DataFrame:
 
 def agent_incentive(t: Tables, start="2024-01-01", end="2024-12-31", as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     """Per writing agent and policy sold to campaign leads: credited APE plus 10% of top-ups,
-    first-year premium plus 6% of top-ups, lead count, and whether the seller is the lead's
-    agent, at its location or in its region.
+    first-year premium plus 6% of top-ups, the agent's commission on the policy in the period, lead
+    count, and whether the seller is the agent of any credited lead, at its location or in its region.
 
-    Top-ups and premiums are summed per policy before the join (no fan-out).
+    Top-ups, premiums and commission are summed per policy before they meet, and only rows of credited
+    policies are shuffled. An archived booking that is still in the live ledger counts once.
     """
-    att = campaign_attribution(t, as_of, cfg).where(F.col("cvg_iss_dt").between(as_date(start), as_date(end)))
-    cov = _coverage_ape(t, as_of, cfg).select("cvg_id", "cvg_ape", "wa_code", "pol_iss_dt")
-    att = att.join(cov, "cvg_id")
+    first, last = as_date(start), as_date(end)
+    att = campaign_attribution(t, as_of, cfg).where(F.col("cvg_iss_dt").between(first, last))
+    att = att.join(_coverage_ape(t, as_of, cfg).select("cvg_id", "cvg_ape", "wa_code", "pol_iss_dt"), "cvg_id")
+    ag = t.agt_dim.select("agt_code", "loc_cd", "rh_code")
+    as_of_side = lambda side, key: ag.select(F.col("agt_code").alias(key), F.col("loc_cd").alias(f"{side}_loc"), F.col("rh_code").alias(f"{side}_rh"))
+    att = att.join(t.lead_tgt.select("tgt_id", "tgt_agt_code"), "tgt_id", "left")
+    att = att.join(as_of_side("_w", "wa_code"), "wa_code", "left").join(as_of_side("_l", "tgt_agt_code"), "tgt_agt_code", "left")
+    same = lambda a, b: F.coalesce(F.bool_or(F.col(a) == F.col(b)), F.lit(False))
     per_pol = att.groupBy("wa_code", "pol_num").agg(
-        F.sum("cvg_ape").alias("credited_ape"), F.min("tgt_id").alias("tgt_id"), F.min("pol_iss_dt").alias("pol_iss_dt")
+        F.sum("cvg_ape").alias("credited_ape"), F.min("pol_iss_dt").alias("pol_iss_dt"),
+        same("wa_code", "tgt_agt_code").alias("same_agent"), same("_w_loc", "_l_loc").alias("same_location"), same("_w_rh", "_l_rh").alias("same_region"),
     )
-    topups = t.trxn_hist.where((F.col("trxn_cd") == "T0045") & F.col("trxn_dt").between(as_date(start), as_date(end)))
+    credited = per_pol.select("pol_num").distinct()
+    paid = t.trxn_hist.join(credited, "pol_num", "left_semi")
+    topups = paid.where((F.col("trxn_cd") == "T0045") & F.col("trxn_dt").between(first, last))
     topups = topups.select("trxn_id", "pol_num", "trxn_amt").dropDuplicates(["trxn_id"]).groupBy("pol_num").agg(F.sum("trxn_amt").alias("topup"))
-    # First-year premium joined onto the attributed policies themselves (one row
-    # per policy, its first year of payments on the other side) and summed on
-    # the same key, so the attribution is computed once, not once per consumer.
-    prem = unreversed(premium_payments(t), t).select(F.col("pol_num").alias("_paid_pol"), "trxn_dt", "trxn_amt")
-    first_year = (
-        (F.col("_paid_pol") == F.col("pol_num")) & (F.col("trxn_dt") >= F.col("pol_iss_dt")) & (F.col("trxn_dt") < F.add_months("pol_iss_dt", 12))
-    )
-    per_pol = per_pol.join(prem, first_year, "left").groupBy(*per_pol.columns).agg(F.sum("trxn_amt").alias("fyp"))
-    leads = t.lead_tgt.select("tgt_id", "tgt_agt_code")
+    own = t.with_frames(trxn_hist=paid)
+    premiums = unreversed(premium_payments(own), t).select("pol_num", "trxn_dt", "trxn_amt").join(per_pol.select("pol_num", "pol_iss_dt").distinct(), "pol_num")
+    in_first_year = (F.col("trxn_dt") >= F.col("pol_iss_dt")) & (F.col("trxn_dt") < F.add_months("pol_iss_dt", 12))
+    premiums = premiums.where(in_first_year).groupBy("pol_num").agg(F.sum("trxn_amt").alias("fyp"))
+    ledger = t.comm_ledger.where((F.col("crr_typ") == "COM") & F.col("trxn_dt").between(first, last)).join(credited, "pol_num", "left_semi").dropDuplicates(["comm_id"])
+    commission = ledger.groupBy("pol_num", F.col("agt_code").alias("wa_code")).agg(F.sum("crr_valu").alias("commission"))
     lead_count = t.lead_tgt.where(F.col("tgt_agt_code").isNotNull()).groupBy(F.col("tgt_agt_code").alias("wa_code")).agg(F.count(F.lit(1)).alias("lead_count"))
-    ag = t.agt_dim.select("agt_code", "loc_cd", "rh_code")
-    j = per_pol.join(topups, "pol_num", "left").join(leads, "tgt_id", "left").join(lead_count, "wa_code", "left")
-    j = j.join(ag.select(F.col("agt_code").alias("wa_code"), F.col("loc_cd").alias("_w_loc"), F.col("rh_code").alias("_w_rh")), "wa_code", "left")
-    j = j.join(ag.select(F.col("agt_code").alias("tgt_agt_code"), F.col("loc_cd").alias("_l_loc"), F.col("rh_code").alias("_l_rh")), "tgt_agt_code", "left")
+    j = per_pol.join(topups, "pol_num", "left").join(premiums, "pol_num", "left").join(commission, ["pol_num", "wa_code"], "left").join(lead_count, "wa_code", "left")
     zero = F.lit(Decimal("0"))
-    top = F.coalesce("topup", zero)
+    top, fyp = F.coalesce("topup", zero), F.coalesce("fyp", zero)
     return j.select(
-        F.col("wa_code").alias("agt_code"), "pol_num",
-        F.col("credited_ape").cast(MONEY).alias("ape"),
+        F.col("wa_code").alias("agt_code"), "pol_num", F.col("credited_ape").cast(MONEY).alias("ape"),
         (F.col("credited_ape") + top * F.lit(Decimal(str(cfg.topup_ape_weight)))).cast(MONEY).alias("ape_with_topup"),
-        F.coalesce("fyp", zero).cast(MONEY).alias("fyp"),
-        (F.coalesce("fyp", zero) + top * F.lit(Decimal(str(cfg.topup_fyp_weight)))).cast(MONEY).alias("fyp_with_topup"),
-        F.coalesce("lead_count", F.lit(0)).cast("bigint").alias("lead_count"),
-        F.coalesce(F.col("wa_code") == F.col("tgt_agt_code"), F.lit(False)).alias("same_agent"),
-        F.coalesce(F.col("_w_loc") == F.col("_l_loc"), F.lit(False)).alias("same_location"),
-        F.coalesce(F.col("_w_rh") == F.col("_l_rh"), F.lit(False)).alias("same_region"),
+        fyp.cast(MONEY).alias("fyp"), (fyp + top * F.lit(Decimal(str(cfg.topup_fyp_weight)))).cast(MONEY).alias("fyp_with_topup"),
+        F.coalesce("commission", zero).cast(MONEY).alias("commission"), F.coalesce("lead_count", F.lit(0)).cast("bigint").alias("lead_count"),
+        "same_agent", "same_location", "same_region",
     )
 
 
@@ -135,7 +134,7 @@ def regional_sales_loss(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFr
 
 
 def campaign_response(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
-    """Per target and control lead: reachable (valid phone or e-mail), base sales in the batch window
+    """Per target and control lead: reachable (valid phone or e-mail), contacts made and base sales in the batch window
     with APE and NBV, and a profile from the month-end snapshot before the batch (policies and APE in
     force then; NULL when that snapshot is not kept)."""
     leads = t.lead_tgt.select("tgt_id", "cmpgn_id", "tgt_ctrl_ind", F.col("tgt_cust_id").alias("po_num"), "batch_start_date", "batch_end_date")
@@ -151,19 +150,32 @@ def campaign_response(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFram
     pre = t.pol_snap.where(in_force(cfg=cfg)).select("image_date", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode")
     pre = with_ape(pre.join(wanted, ["image_date", "po_num"], "left_semi"), t, cfg)
     pre = pre.groupBy("image_date", "po_num").agg(F.count(F.lit(1)).alias("pre_policies"), F.sum("ape").alias("pre_ape"))
-    out = keyed.join(s, "tgt_id", "left").join(cli, "po_num", "left").join(pre, ["image_date", "po_num"], "left")
+    out = keyed.join(s, "tgt_id", "left").join(lead_contacts(leads, t), "tgt_id", "left").join(cli, "po_num", "left").join(pre, ["image_date", "po_num"], "left")
     zero = F.lit(Decimal("0"))
     return out.select(
         "tgt_id", "cmpgn_id", "tgt_ctrl_ind", "po_num", F.coalesce("reachable", F.lit(False)).alias("reachable"),
+        F.coalesce("contacts", F.lit(0)).cast("bigint").alias("contacts"), (F.coalesce("reached", F.lit(0)) > 0).alias("reached"),
         F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"), (F.coalesce("cases", F.lit(0)) > 0).alias("responded"),
         F.coalesce("ape", zero).cast(MONEY).alias("ape"), F.coalesce("nbv", zero).cast(MONEY).alias("nbv"),
         F.col("image_date").alias("profile_date"), "pre_policies", F.col("pre_ape").cast(MONEY).alias("pre_ape"),
     )
 
 
+def lead_contacts(leads: DataFrame, t: Tables) -> DataFrame:
+    """(tgt_id, views, contacts, reached) of leads (tgt_id, po_num, batch_start_date, batch_end_date).
+
+    Lead events name no lead, only the customer, so an event counts for each of the customer's leads
+    whose batch window holds it. Views are by agents; a contact is any attempt, reached or not.
+    """
+    events = t.lead_event.dropDuplicates(["event_id"]).select(F.col("cli_num").alias("po_num"), "event_typ", "contact_rslt", F.to_date("event_ts").alias("at"))
+    seen = join_during(events, leads.select("tgt_id", "po_num", "batch_start_date", "batch_end_date"), "po_num", "at", "batch_start_date", "batch_end_date")
+    contact = F.col("event_typ") == "CONTACT"
+    return seen.groupBy("tgt_id").agg(F.count_if(F.col("event_typ") == "VIEW").alias("views"), F.count_if(contact).alias("contacts"), F.count_if(contact & (F.col("contact_rslt") == "01")).alias("reached"))
+
+
 def lead_funnel(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
-    """Per lead: viewed (assigned to an agent), submitted and issued a policy in the batch window,
-    issued APE and case size (APE per issued case), for target and control.
+    """Per lead: viewed by an agent, contacted and reached, submitted and issued a policy in the batch
+    window, issued APE and case size (APE per issued case), for target and control.
 
     Each policy becomes two dated events (submission and issue), matched to
     the lead's window day by day in one join, so only policies inside the
@@ -183,12 +195,14 @@ def lead_funnel(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
         F.count_distinct(F.when(issue, F.col("pol_num"))).alias("issued_cases"),
         F.sum(F.when(issue, F.col("ape"))).alias("issued_ape"),
     )
-    g = leads.join(counts, "tgt_id", "left")
+    g = leads.join(counts, "tgt_id", "left").join(lead_contacts(leads, t), "tgt_id", "left")
     zero = F.lit(0).cast("bigint")
+    contacts = F.coalesce("contacts", zero)
     sub, iss = F.coalesce("submitted_cases", zero), F.coalesce("issued_cases", zero)
     ape = F.coalesce(F.col("issued_ape"), F.lit(Decimal("0"))).cast(MONEY)
     return g.select(
-        "tgt_id", "cmpgn_id", "tgt_ctrl_ind", F.col("tgt_agt_code").isNotNull().alias("viewed"),
+        "tgt_id", "cmpgn_id", "tgt_ctrl_ind", F.col("tgt_agt_code").isNotNull().alias("assigned"),
+        (F.coalesce("views", zero) > 0).alias("viewed"), (contacts > 0).alias("contacted"), contacts.alias("contacts"), (F.coalesce("reached", zero) > 0).alias("reached"),
         (sub > 0).alias("submitted"), (iss > 0).alias("issued"), sub.alias("submitted_cases"), iss.alias("issued_cases"), ape.alias("issued_ape"),
         F.try_divide(ape.cast("double"), iss.cast("double")).alias("case_size"),
     )
@@ -463,8 +477,8 @@ def proposal_matching(proposals: DataFrame, t: Tables, snapshot_date=AS_OF, cfg:
 
 
 def proposal_summary(matched: DataFrame) -> DataFrame:
-    """Proposals, matched, final and converted counts by matched role."""
-    return matched.groupBy(F.coalesce("matched_role", F.lit("UNMATCHED")).alias("matched_role")).agg(
+    """Proposals, final and converted ones, per month and by whether the owner, the insured or nobody was matched."""
+    return matched.groupBy(F.trunc("created_dt", "month").alias("month"), F.coalesce("matched_role", F.lit("UNMATCHED")).alias("matched_role")).agg(
         F.count(F.lit(1)).alias("proposals"), F.count(F.when(F.col("final"), 1)).alias("final"), F.count(F.when(F.col("converted"), 1)).alias("converted")
     )
 

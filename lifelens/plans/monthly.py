@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import AS_OF, DEFAULT, Config, as_date
+from ..config import AS_OF, DEFAULT, PRODUCT_FAMILIES, Config, as_date
 from ..functions.dates import whole_years
 from ..functions.rules import recode
 from ..operators.windows import first_by, pick_per_key
@@ -218,7 +218,7 @@ def customer_360(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
         whole_years(F.col("frst_join_dt"), lit_date(as_of)).alias("tenure_years"), "mthly_incm",
     )
     stage = life_stage(t, as_of, cfg)
-    needs = needs_holding(t, as_of, cfg).select("po_num", "need_count", "product_count", "holding")
+    needs = needs_holding(t, as_of, cfg).select("po_num", "needs", "need_count", "product_count", "holding")
     digital = digital_adoption(t, as_of, cfg)
     out = money.join(cli, "po_num", "left").join(stage, "po_num", "left")
     out = out.join(needs, "po_num", "left").join(digital, "po_num", "left")
@@ -226,21 +226,24 @@ def customer_360(t: Tables, as_of=AS_OF, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def monthly_customer_scorecard(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """One row per month-end snapshot: customers, products per customer, customers by need count,
+    """One row per month-end snapshot: customers, also by product family, products per customer, customers by need count,
     new and lost customers month- and year-to-date, APE, NBV of the month's sales and portal
     activation rate.
 
     The month-end is a grouping key throughout, so every month is computed in
     the same scan and shuffle rather than one job per month.
     """
+    # Only sales of the reported months are priced, as the latest snapshot has them.
+    months = t.pol_snap.agg(F.coalesce(F.min("image_date"), lit_date(AS_OF)).alias("first"), F.coalesce(F.max("image_date"), lit_date(AS_OF)).alias("last")).first()
     snap = t.pol_snap.select("image_date", "pol_num", "po_num", "plan_code", "vers_num", "mode_prem", "pmt_mode", "pol_stat_cd", "pol_eff_dt", "pol_trmn_dt", "xpry_dt")
-    snap = with_ape(snap, t, cfg).withColumn("_if", in_force(cfg=cfg))
+    snap = with_ape(snap, t, cfg, keep_plan=True).withColumn("_if", in_force(cfg=cfg))
     per_owner = snap.groupBy("image_date", "po_num").agg(
         F.bool_or("_if").alias("_any_if"),
         F.bool_or(F.col("pol_stat_cd").isin(*cfg.exit_statuses)).alias("_any_exit"),
         F.min("pol_eff_dt").alias("_first_eff"),
         F.max(F.when(F.col("pol_stat_cd").isin(*cfg.exit_statuses), F.coalesce("pol_trmn_dt", "xpry_dt"))).alias("_exit_dt"),
         F.count(F.when(F.col("_if"), 1)).alias("_pols"),
+        F.collect_set(F.when(F.col("_if"), F.col("prod_cat"))).alias("_families"),
         F.sum(F.when(F.col("_if"), F.col("ape"))).alias("_ape"),
     )
     cov = t.cvg_dtl.where(F.col("cvg_stat_cd") == "1").select("pol_num", "plan_code", "vers_num")
@@ -257,13 +260,14 @@ def monthly_customer_scorecard(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     same_year = F.year("_first_eff") == F.year("image_date")
     lost = ~F.col("_any_if") & F.col("_any_exit")
     nbv = (
-        new_business_value(t, "1900-01-01", "2999-12-31", AS_OF, cfg)
+        new_business_value(t, months.first.replace(day=1), months.last, months.last, cfg)
         .join(t.cvg_dtl.select("cvg_id", "cvg_iss_dt"), "cvg_id")
         .groupBy(F.last_day("cvg_iss_dt").alias("image_date")).agg(F.sum("nbv").alias("nbv_month"))
     )
     rep = o.groupBy("image_date").agg(
         F.count(F.when(F.col("_any_if"), 1)).alias("customers"),
         F.sum("_pols").alias("inforce_policies"),
+        *[F.count_if(F.array_contains("_families", f)).alias(f"customers_{f.lower()}") for f in PRODUCT_FAMILIES],
         F.count(F.when(F.col("_any_if") & (F.col("_needs") == 1), 1)).alias("customers_1_need"),
         F.count(F.when(F.col("_any_if") & (F.col("_needs") == 2), 1)).alias("customers_2_needs"),
         F.count(F.when(F.col("_any_if") & (F.col("_needs") >= 3), 1)).alias("customers_3plus_needs"),
@@ -278,7 +282,7 @@ def monthly_customer_scorecard(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     return rep.select(
         "image_date", "customers", "inforce_policies",
         F.try_divide(F.col("inforce_policies").cast("double"), F.col("customers").cast("double")).alias("products_per_customer"),
-        "customers_1_need", "customers_2_needs", "customers_3plus_needs", "new_mtd", "new_ytd", "lost_mtd", "lost_ytd",
+        *[f"customers_{f.lower()}" for f in PRODUCT_FAMILIES], "customers_1_need", "customers_2_needs", "customers_3plus_needs", "new_mtd", "new_ytd", "lost_mtd", "lost_ytd",
         "total_ape", F.coalesce(F.col("nbv_month"), F.lit(Decimal("0"))).cast(MONEY).alias("nbv_month"),
         F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
         F.try_divide(F.coalesce("active_users", F.lit(0)).cast("double"), F.col("customers").cast("double")).alias("activation_rate"),

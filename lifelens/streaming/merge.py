@@ -1,119 +1,51 @@
-"""Incremental upsert of arriving transaction loads into a keyed table, restartable at any batch.
+"""Daily loads of a change table, and the current row of every key.
 
-The target is a Parquet table partitioned by a hash bucket of the key (size
-`buckets` so that one bucket is a few hundred MB: each bucket is one file,
-written by one task). Each
-commit takes a run of pending load batches, keeps the latest row per key
-(newest load time; exact repeats collapse), merges it with only the buckets
-those rows touch, stages the result and replaces just those bucket partitions
-(dynamic partition overwrite). The batch ids of a commit are then recorded in
-a commit log folder, one small Parquet file per commit.
-
-Why it survives a stop at any point: a batch counts as done only once its
-log entry exists; re-applying a batch that was already merged changes
-nothing, because the merge keeps the newest row per key and equal rows
-collapse. So a restart simply resumes with the batches missing from the log.
+Arriving loads are kept in a landing table, each row with the day of its load. A run adds all loads
+that the table lacks as one partition. Spark moves a partition into place only when its job ends, so
+one that exists is complete, and the landing table itself records what has arrived: a job that was
+stopped lands the missing loads and nothing else. The current table is one aggregation over all
+loads, written to a new folder; readers keep the old one until it is whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.windows import pick_per_key
+from ..sources.files import write_partitions
 
-BUCKET = "_bucket"
+LOAD, RUN = "load_day", "landed_by_run"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def landed(loads: DataFrame, landing: str) -> DataFrame | None:
+    """The landing table, or None before its first load."""
+    schema = loads.withColumns({LOAD: F.lit(""), RUN: F.lit(0)}).schema
     try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except AnalysisException as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return False
-        raise
-
-
-def committed_batches(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Batch ids recorded in the commit log (empty when nothing is committed)."""
-    if not _exists(spark, log_dir):
-        return spark.createDataFrame([], "batch_id string, commit_no int")
-    return spark.read.parquet(log_dir)
-
+        return loads.sparkSession.read.schema(schema).parquet(landing)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Newest row per key by `order`; ties between different rows are broken by their values."""
-    tie = [f"{c} asc nulls last" for c in df.columns if c not in (key, order)]
-    return pick_per_key(df, key, [f"{order} desc", *tie])
 
+def land_loads(loads: DataFrame, landing: str, loaded_at: str = "load_ts") -> DataFrame:
+    """Add the daily loads that the landing table lacks, as one partition, and return the table.
 
-def apply_loads(
-    spark: SparkSession,
-    loads: DataFrame,
-    target: str,
-    log_dir: str,
-    staging_root: str,
-    batch_col: str = "batch_id",
-    key: str = "trxn_id",
-    order: str = "load_ts",
-    buckets: int = 64,
-    batches_per_commit: int | None = None,
-    max_commits: int | None = None,
-) -> int:
-    """Merge every pending batch of `loads` into `target`, in batch order; returns commits made.
-
-    `batches_per_commit` groups consecutive batches into one commit (None: all
-    pending batches at once). `max_commits` stops early, as a crash or a
-    scheduled stop would; calling again resumes after the last commit.
+    Rows without a load time are one load. One run at a time may write to a landing table.
     """
-    done = committed_batches(spark, log_dir)
-    pending_ids = loads.select(F.col(batch_col).cast("string").alias("batch_id")).distinct().join(done.select("batch_id"), "batch_id", "left_anti")
-    # Only the ids of the pending batches (one short string per load) come to the driver.
-    ids = sorted(r.batch_id for r in pending_ids.collect())
-    if not ids:
-        return 0
-    step = batches_per_commit or len(ids)
-    next_no = (done.agg(F.max("commit_no")).first()[0] or 0) + 1
-    columns = [c for c in loads.columns if c != batch_col]
-    commits = 0
-    for start in range(0, len(ids), step):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = ids[start:start + step]
-        rows = loads.where(F.col(batch_col).cast("string").isin(chunk)).select(*columns)
-        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-        # The pick is a total order over every column, so exact repeats collapse
-        # in it without a separate distinct, and one pick over the touched
-        # buckets plus the new rows settles both the load and the merge.
-        if _exists(spark, target):
-            touched = rows.select(BUCKET).distinct()
-            current = spark.read.parquet(target).join(touched, BUCKET, "left_semi")
-            merged = latest_per_key(current.unionByName(rows), key, order)
-        else:
-            merged = latest_per_key(rows, key, order)
-        stage = f"{staging_root}/commit-{next_no}"
-        # One task per bucket writes one file per bucket; keys are unique after
-        # the merge, so hash buckets are even.
-        merged.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
-        entry = spark.createDataFrame([(b, next_no) for b in chunk], "batch_id string, commit_no int")
-        entry.coalesce(1).write.mode("append").parquet(log_dir)
-        next_no += 1
-        commits += 1
-    return commits
-
-
-def read_target(spark: SparkSession, target: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The merged table without its bucket column."""
-    df = spark.read.parquet(target).drop(BUCKET)
-    return df.select(*columns) if columns else df
-
-
-def daily_loads(df: DataFrame, ts: str = "load_ts", batch_col: str = "batch_id") -> DataFrame:
-    """Split rows into daily load batches by the day of their arrival time."""
-    return df.withColumn(batch_col, F.date_format(F.col(ts), "yyyy-MM-dd"))
+    new, run = loads.withColumn(LOAD, F.coalesce(F.date_format(loaded_at, "yyyy-MM-dd"), F.lit("none"))), 1
+    before = landed(loads, landing)
+    if before is not None:
+        new = new.join(before.select(LOAD).distinct(), LOAD, "left_anti").select(*new.columns)
+        run += before.agg(F.max(RUN)).first()[0] or 0
+    write_partitions(new.withColumn(RUN, F.lit(run)), landing, [RUN])
+    return landed(loads, landing)
+
+
+def current_rows(changes: DataFrame, key: str = "trxn_id", loaded_at: str = "load_ts") -> DataFrame:
+    """The newest row of every key; exact repeats are one row, and ties between others are broken by their values."""
+    rows = changes.drop(LOAD, RUN)
+    others = [f"{c} asc nulls last" for c in rows.columns if c not in (key, loaded_at)]
+    return pick_per_key(rows, key, [f"{loaded_at} desc", *others])

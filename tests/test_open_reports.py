@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lifelens import jobs
+from lifelens.config import PRODUCT_FAMILIES
 
 from .conftest import DATA_DIR
 from .reference import duck
@@ -139,3 +140,74 @@ def test_existing_customer_rule_matches_brute_force(spark, con):
           AND h.pol_num <> s.pol_num AND h.pol_eff_dt IS NOT NULL AND h.pol_eff_dt < s.sbmt_dt - INTERVAL 5 MONTH)
         FROM pol_snap s WHERE s.image_date = DATE '2024-12-31' AND s.sbmt_dt BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'""").fetchall())
     assert got == expected
+
+
+def test_lead_contacts_match_a_direct_count(spark, con):
+    expected = {r[0]: r[1:] for r in con.execute("""
+        WITH e AS (SELECT DISTINCT * FROM lead_event)
+        SELECT tgt_id, count(event_id) FILTER (WHERE event_typ = 'VIEW') > 0, count(event_id) FILTER (WHERE event_typ = 'CONTACT'),
+          count(event_id) FILTER (WHERE event_typ = 'CONTACT' AND contact_rslt = '01') > 0
+        FROM lead_tgt LEFT JOIN e ON cli_num = tgt_cust_id AND CAST(event_ts AS DATE) BETWEEN batch_start_date AND batch_end_date GROUP BY tgt_id""").fetchall()}
+    assert {r.tgt_id: (r.viewed, r.contacts, r.reached) for r in jobs.lead_funnel(spark, FOLDER).collect()} == expected
+    assert {r.tgt_id: (r.contacts, r.reached) for r in jobs.campaign_response(spark, FOLDER).collect()} == {k: v[1:] for k, v in expected.items()}
+
+
+def test_commission_counts_each_booking_once(spark, con):
+    ledger = dict(((r[0], r[1]), r[2]) for r in con.execute("""
+        SELECT agt_code, pol_num, sum(crr_valu) FROM (SELECT DISTINCT * FROM comm_ledger) WHERE crr_typ = 'COM' AND year(trxn_dt) = 2024 GROUP BY ALL""").fetchall())
+    rows = jobs.agent_incentive(spark, FOLDER).collect()
+    assert all(r.commission == ledger.get((r.agt_code, r.pol_num), 0) for r in rows) and any(r.commission for r in rows)
+
+
+def test_scorecard_counts_customers_by_product(spark, con):
+    expected = dict(((r[0], r[1]), r[2]) for r in con.execute("""
+        SELECT image_date, lower(prod_cat), count(DISTINCT po_num) FROM pol_snap JOIN (SELECT DISTINCT plan_code, vers_num, prod_cat FROM plan_dim) USING (plan_code, vers_num)
+        WHERE pol_stat_cd IN ('1','2','3','5') GROUP BY ALL""").fetchall())
+    for r in jobs.monthly_customer_scorecard(spark, FOLDER).collect():
+        for family in PRODUCT_FAMILIES:
+            assert r[f"customers_{family.lower()}"] == expected.get((r.image_date, family.lower()), 0)
+
+
+def test_members_buy_after_activation(spark, con):
+    expected = {r[0]: r[1:] for r in con.execute("""
+        WITH m AS (SELECT cli_num, min(actvn_dt) AS a FROM prog_member GROUP BY cli_num)
+        SELECT cli_num, count(pol_num) FILTER (WHERE pol_iss_dt > a), max(pol_iss_dt) FILTER (WHERE pol_iss_dt > a), coalesce(bool_or(pol_stat_cd IN ('1','2','3','5')), false)
+        FROM m LEFT JOIN pol_snap ON po_num = cli_num AND image_date = DATE '2024-12-31' GROUP BY cli_num""").fetchall()}
+    assert {r.po_num: (r.policies_after, r.last_issue_dt, r.active) for r in jobs.sales_after_activation(spark, FOLDER).collect()} == expected
+
+
+def test_repeat_buyers_then_and_now(spark, con):
+    expected = {r[0]: r[1:] for r in con.execute("""
+        WITH p AS (SELECT * FROM pol_snap WHERE image_date = DATE '2024-12-31'), i AS (SELECT * FROM p WHERE pol_iss_dt IS NOT NULL),
+        n AS (SELECT *, row_number() OVER (PARTITION BY po_num ORDER BY pol_iss_dt, pol_num) AS n, lag(pol_iss_dt) OVER (PARTITION BY wa_code ORDER BY pol_iss_dt, pol_num) AS last_sale FROM i)
+        SELECT pol_num, n - 1, (SELECT count(*) FROM p WHERE p.po_num = n.po_num AND pol_stat_cd IN ('1','2','3','5')), coalesce(last_sale > pol_iss_dt - INTERVAL 9 MONTH, false)
+        FROM n WHERE n > 1""").fetchall()}
+    got = {r.pol_num: (r.policies_before_sale, r.policies_now, r.agent_segment_at_sale != "IDLE") for r in jobs.repeat_buyer_profile(spark, FOLDER).collect()}
+    assert got == expected
+
+
+def test_region_lost_sales_cross_regions(spark, con):
+    region = dict(con.execute("SELECT agt_code, rh_code FROM agt_dim").fetchall())
+    rows = jobs.regional_sales_loss(spark, FOLDER).collect()
+    assert rows and all(region.get(r.seller_agent) != region.get(r.lead_agent) for r in rows) and len({r.cvg_id for r in rows}) == len(rows)
+    windows = {r[0]: r[1:] for r in con.execute("SELECT tgt_id, batch_start_date, batch_end_date FROM lead_tgt").fetchall()}
+    assert all(windows[r.tgt_id][0] <= r.sale_dt <= windows[r.tgt_id][1] for r in rows)
+
+
+def test_partners_share_a_location_prefix(spark, con):
+    expected = dict(((r[0], r[1]), r[2]) for r in con.execute("""
+        WITH a AS (SELECT agt_code, left(loc_cd, 5) AS partner FROM agt_dim WHERE channel = 'BANCA' AND agt_code <> 'HA000001' AND loc_cd IS NOT NULL),
+        p AS (SELECT * FROM pol_snap WHERE image_date = DATE '2024-12-31' AND pol_eff_dt IS NOT NULL),
+        f AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY po_num ORDER BY pol_eff_dt, pol_num) = 1)
+        SELECT po_num, partner, bool_or(served) FROM (SELECT po_num, partner, false AS served FROM f JOIN a ON agt_code = wa_code
+          UNION ALL SELECT po_num, partner, true FROM p JOIN a ON agt_code = sa_code WHERE pol_stat_cd IN ('1','2','3','5')) GROUP BY ALL""").fetchall())
+    assert {(r.po_num, r.partner): r.served for r in jobs.partner_relationship(spark, FOLDER).collect()} == expected
+
+
+def test_persistency_of_reassigned_policies(spark, con):
+    expected = {(r[0], r[1]): r[2:] for r in con.execute(f"""
+        WITH w AS (SELECT pol_num, bool_or(sa_code IS DISTINCT FROM wa_code) AS moved FROM pol_snap WHERE image_date < pol_iss_dt + INTERVAL 15 MONTH GROUP BY pol_num),
+        p AS (SELECT s.*, {APE} AS ape FROM pol_snap s LEFT JOIN plan_dim p USING (plan_code, vers_num) WHERE image_date = DATE '2024-12-31' AND pol_iss_dt + INTERVAL 13 MONTH <= image_date)
+        SELECT year(pol_iss_dt), moved, count(*), sum(ape), coalesce(sum(ape) FILTER (WHERE pol_stat_cd IN ('B', 'E') AND pol_trmn_dt < pol_iss_dt + INTERVAL 13 MONTH), 0)
+        FROM p LEFT JOIN w USING (pol_num) GROUP BY ALL""").fetchall()}
+    assert {(r.iss_year, r.reassigned): (r.policies, r.exposed_ape, r.lapsed_ape) for r in jobs.reassignment_persistency(spark, FOLDER).collect()} == expected

@@ -8,7 +8,7 @@ import pytest
 from lifelens import jobs
 
 NAMES = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)) and getattr(jobs, n).__module__ == jobs.__name__]
-WRITING = {"allocate_leads", "preapproval_lead_list", "lead_list_export", "hit_log_ingest", "snapshot_month_rewrite", "trxn_history_merge"}
+WRITING = {"vip_care_report", "product_page_leads", "survey_customer_report", "allocate_leads", "preapproval_lead_list", "lead_list_export", "hit_log_ingest", "snapshot_month_rewrite", "trxn_history_merge"}
 
 
 def plan_text(df) -> str:

@@ -4,11 +4,12 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lifelens.sources.files import orc_to_parquet, write_csv, write_partitions
 from lifelens.sources.ingest import ingest_hits
-from lifelens.streaming.merge import apply_loads, daily_loads, read_target
+from lifelens.streaming.merge import current_rows, land_loads
 
 
 def test_csv_extract_has_bom_header_and_quotes(spark, tmp_path):
@@ -52,24 +53,16 @@ def test_hit_ingest_counts(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "hits" / "quarantine")).count() == raw.count() - valid.count()
 
 
-def test_merge_restart_and_reapply(spark, tiny_dir, tmp_path):
-    loads = daily_loads(spark.read.parquet(os.path.join(tiny_dir, "trxn_hist.parquet")))
-    cols = [c for c in loads.columns if c != "batch_id"]
-
-    def run(name, steps):
-        base = str(tmp_path / name)
-        for max_commits in steps:
-            apply_loads(spark, loads, f"{base}/t", f"{base}/log", f"{base}/s", batches_per_commit=200, buckets=8, max_commits=max_commits)
-        return base, sorted(map(tuple, read_target(spark, f"{base}/t", cols).collect()), key=repr)
-
-    base, stopped = run("stopped", [1, 2, None])
-    _, whole = run("whole", [None])
-    assert stopped == whole
-    latest = loads.groupBy("trxn_id").agg(F.max("load_ts").alias("load_ts"))
-    assert len(whole) == latest.count()
-    committed = spark.read.parquet(f"{base}/log").select("batch_id").distinct().count()
-    assert committed == loads.select("batch_id").distinct().count()
-    # Re-applying an already merged batch changes nothing.
-    again = loads.where(F.col("batch_id") == loads.agg(F.max("batch_id")).first()[0])
-    apply_loads(spark, again.withColumn("batch_id", F.lit("replay")), f"{base}/t", f"{base}/log", f"{base}/s", buckets=8)
-    assert sorted(map(tuple, read_target(spark, f"{base}/t", cols).collect()), key=repr) == whole
+def test_stopped_loads_are_completed(spark, tiny_dir, tmp_path):
+    log = spark.read.parquet(os.path.join(tiny_dir, "trxn_hist.parquet")).where("load_ts >= '2024-01-01'")
+    want = sorted(map(tuple, current_rows(log).collect()), key=repr)
+    landing = str(tmp_path / "loads")
+    early = log.where("load_ts < '2024-05-01'")
+    land_loads(early, landing)
+    # A job that fails while it writes: made-up rows that can't be computed.
+    broken = log.withColumn("trxn_desc", F.when(F.col("load_ts") >= "2024-09-01", F.raise_error(F.lit("stopped"))).otherwise(F.col("trxn_desc")))
+    with pytest.raises(Exception, match="stopped"):
+        land_loads(broken, landing)
+    for _ in range(2):
+        assert sorted(map(tuple, current_rows(land_loads(log, landing)).collect()), key=repr) == want
+    assert land_loads(log, landing).count() == log.count()
