@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 
 from lifelens.llm.frames import table, with_columns
 
-REMEMBERED = 1_000_000
+REMEMBERED = 32_000_000  # bytes of pieces and their ids; a Python object costs about 100 more
 
 
 def normalised(text: str) -> str:
@@ -31,6 +32,10 @@ def normalised(text: str) -> str:
     return normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
 
 
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class FragmentEncoder:
     """Encodes texts as the `tokenizers` library does for a byte-level BPE file with word ends
     that composes and lower-cases texts and splits them by one pattern."""
@@ -54,8 +59,8 @@ class FragmentEncoder:
         for token in spec["model"]["vocab"]:
             b = [bytes_of[c] for c in token.removesuffix(suffix)]
             self.apart[b[:-1], b[1:]] = False
-        self.special_pieces = {s: (i,) for s, i in self.special.items()}  # no piece of ordinary text looks like these
-        self.pieces = dict(self.special_pieces)
+        self.special_pieces = {s: packed([i]) for s, i in self.special.items()}  # no piece of ordinary text looks like these
+        self.pieces, self.held = dict(self.special_pieces), 0
 
     def learn(self, new: set[str]) -> None:
         """Cut all new pieces at their forced boundaries at once, then encode fragment by fragment."""
@@ -75,16 +80,17 @@ class FragmentEncoder:
             for c in cuts.get(i, ()):
                 ids += [t.id for t in self.inner(shown[start:c])]
                 start = c
-            self.pieces[piece] = (*ids, *[t.id for t in self.last(shown[start:])])
+            self.pieces[piece] = found = packed(ids + [t.id for t in self.last(shown[start:])])
+            self.held += len(b) + len(found) + 100
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; the strings of special tokens are tokens wherever they stand."""
         parts = [self.cut_special.split(t) if any(s in t for s in self.special) else [t] for t in texts]
         split = [[[p] if p in self.special else self.pieces_of(normalised(p)) for p in some] for some in parts]
-        if len(self.pieces) > REMEMBERED:
-            self.pieces = dict(self.special_pieces)
+        if self.held > REMEMBERED:
+            self.pieces, self.held = dict(self.special_pieces), 0
         self.learn({p for some in split for pieces in some for p in pieces}.difference(self.pieces))
-        return [list(chain.from_iterable(map(self.pieces.__getitem__, chain.from_iterable(some)))) for some in split]
+        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, chain.from_iterable(some))), np.int32) for some in split]
 
 
 @lru_cache(1)
@@ -114,7 +120,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = batch.column("row").slice(at, 200)
-                ids = [np.array(x, np.int32) for x in e.encode([t or "" for t in rows.field("text").to_pylist()])]
+                ids = e.encode([t or "" for t in rows.field("text").to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], names=["row", "ids"])
 

@@ -1,6 +1,11 @@
 """Small helpers for frames of documents."""
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_of(batch: pa.RecordBatch) -> pa.Array:
+    """The text column, also where it is a field of the struct `row`."""
+    return batch.column("text") if "text" in batch.schema.names else batch.column("row").field("text")
+
+
+def by_size(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about `most` bytes of text, so that arrays computed for a whole batch stay small."""
+    for batch in batches:
+        at = np.cumsum(pc.fill_null(pc.binary_length(text_of(batch)), 0).to_numpy().astype(np.int64)) // most
+        edges = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges, edges[1:]):
+            yield batch.slice(a, b - a)
+
+
 def row_key() -> Column:
     """Identifies a document by id and text, so rows that repeat an id with another text stay apart."""
     return F.xxhash64("doc_id", "text")

@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     repeat both count as one document, so all of them keep or lose the same words. An existing column
     named n_words or n_removed is replaced.
     """
-    base = docs.select(row_key().alias("key"), F.coalesce("doc_id", F.lit(FIRST_ID)).alias("doc"), F.col("text").cast("binary").alias("text"))
+    base = docs.select(row_key().alias("key"), F.coalesce("doc_id", F.lit(FIRST_ID)).alias("doc"), F.struct(*docs.columns).alias("row"))
     spans = repeated_windows(base, WORDS, window, min(PIECE, window), earlier_windows(window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 kept.append(text), words.append(n), removed.append(gone)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())], names=["row", "text", "n_words", "n_removed"])
 
-    rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row")).join(spans, "key", "left").select("row", "spans")
+    rows = base.join(spans, "key", "left").select("doc", "row", "spans")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long"
     return with_columns(rows.mapInArrow(cut, schema), docs.columns, ["text", "n_words", "n_removed"])
 

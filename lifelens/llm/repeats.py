@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lifelens.llm.frames import by_size, text_of
 from lifelens.llm.hashing import distinct, mix, ngram_hashes, sliding_min
 
 LOW48 = np.uint64((1 << 48) - 1)
@@ -49,17 +50,6 @@ def repeats(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct(h[again]), again
 
 
-def grouped_hits(keys: np.ndarray, hits: np.ndarray, counts_only: bool) -> tuple[pa.Array, pa.Array]:
-    """One row per key: its hits, or how many they are."""
-    order = np.argsort(keys, kind="stable")
-    keys, hits = keys[order], hits[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
-    ends = np.r_[starts, len(keys)]
-    if counts_only:
-        return pa.array(keys[starts], pa.int64()), pa.array(np.diff(ends), pa.int64())
-    return pa.array(keys[starts], pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hits.astype(np.int64), pa.int64()))
-
-
 def repeated_hashes(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], expected: float, counts_only: bool = False) -> DataFrame:
     """(key, hits) of the documents with hashes that occur more than once in the whole collection.
 
@@ -71,7 +61,7 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], e
     buckets = max(1, round(expected / HASHES_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 16_000_000):
             keys = batch.column("key").to_numpy()
             own = [hashes_of(t.as_py() or b"") for t in batch.column("text")]
             owner = np.repeat(np.arange(len(keys)), [len(x) for x in own])
@@ -108,12 +98,11 @@ def repeated_hashes(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], e
         hit = repeats(np.concatenate([h, more, more]))[1][: len(h)]
         who = np.concatenate([who[hit], np.frombuffer(b"".join(owners[i] for i in done), np.int64)])
         h = np.concatenate([h[hit], unpack48([hashes[i] for i in done])])
-        return pa.Table.from_arrays(list(grouped_hits(who, h, counts_only)), names=["key", "hits"])
+        return pa.Table.from_arrays([pa.array(who, pa.int64()), pa.array(h.astype(np.int64))], names=["key", "hit"])
 
-    kind = "long" if counts_only else "array<long>"
     sent = docs.select("key", "text").mapInArrow(send, "bucket long, known boolean, owners binary, times binary, hashes binary")
-    found = sent.groupBy("bucket").applyInArrow(count, f"key long, hits {kind}")
-    hits = F.sum("hits") if counts_only else F.flatten(F.collect_list("hits"))
+    found = sent.groupBy("bucket").applyInArrow(count, "key long, hit long")
+    hits = F.count("hit") if counts_only else F.collect_list("hit")
     return found.groupBy("key").agg(hits.alias("hits"))
 
 
@@ -157,26 +146,28 @@ def covered_runs(again: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.n
 def repeated_windows(docs: DataFrame, units: Units, window: int, piece: int, find: Callable[[list[bytes], np.ndarray], np.ndarray]) -> DataFrame:
     """(key, spans) of documents with windows that also start earlier; spans: array of (start, n), n windows from start.
 
-    docs has key, doc (its place in the order of documents) and text (binary); rows that share a key
-    are one document. `find` gets packed
+    docs has key, doc (its place in the order of documents) and row, a struct with the text; rows that
+    share a key are one document. A caller that joins docs with the answer by key shares the exchange
+    of the texts made here. `find` gets packed
     strings in order of place with their numbers of windows, and says for all windows in turn whether
     an equal one came before.
     """
     pieces = window - piece + 1
-    total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = docs.agg(F.sum(F.octet_length("row.text"))).first()[0] or 0
 
     def minimisers(text: bytes) -> np.ndarray:
         return np.concatenate(minimiser_runs(units.hashes(text), window, piece)[2:])
 
-    hits = repeated_hashes(docs, minimisers, 2 * total / units.average_bytes / (pieces + 1))
+    texts = docs.select("key", F.col("row.text").cast("binary").alias("text"))
+    hits = repeated_hashes(texts, minimisers, 2 * total / units.average_bytes / (pieces + 1))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs_, keys = batch.column("doc").to_numpy(), batch.column("key").to_numpy()
+        for batch in by_size(batches, 16_000_000):
+            docs_, keys, texts = batch.column("doc").to_numpy(), batch.column("key").to_numpy(), text_of(batch)
             first: set[bytes] = set()
             out: list[tuple] = []
             for i in np.lexsort((keys, docs_)):
-                text = batch.column("text")[int(i)].as_py() or b""
+                text = (texts[int(i)].as_py() or "").encode()
                 cut = units.cutter(text)
                 starts, n, h, _ = minimiser_runs(units.hashes(text), window, piece)
                 hit = np.isin(h & LOW48, batch.column("hits")[int(i)].values.to_numpy().astype(np.uint64))
@@ -231,7 +222,7 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, piece: int, fin
         yield flush()
 
     # A second row of a document would pass for a later copy of it. After a join by key this needs no exchange of its own.
-    once = docs.select("key", "doc", "text").join(hits, "key").dropDuplicates(["key"])
+    once = docs.select("key", "doc", "row").join(hits, "key").dropDuplicates(["key"])
     packed = once.mapInArrow(pack, "minimiser long, doc long, key long, start long, n long, packed binary")
     met = packed.repartition("minimiser").sortWithinPartitions("minimiser", "doc", "key", "start").select("minimiser", "key", "start", "n", "packed").mapInArrow(meet, "key long, start long, n long")
     return met.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))

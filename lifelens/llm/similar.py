@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lifelens.llm.frames import stored, table, text_bytes
+from lifelens.llm.frames import by_size, stored, table, text_bytes
 from lifelens.llm.hashing import distinct, mix, ngram_hashes, word_hashes
 from lifelens.llm.repeats import repeated_hashes
 from lifelens.operators.graph import connected_components
 
 FRAGMENTS = 4
+PARITIES = [f"p{i}" for i in range(16)]
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
@@ -43,6 +44,17 @@ def shingles(text: bytes, n: int) -> np.ndarray:
     return distinct(ngram_hashes(words, n))
 
 
+def parities(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Whether each of 64 * len(PARITIES) groups of n-grams holds an odd number of a set's, as columns of 64 bits.
+
+    Two sets differ in at least as many n-grams as they have unequal bits here, and so share at most
+    half of what is left of both.
+    """
+    bits = 64 * len(PARITIES)
+    odd = np.array([np.bincount(s.view(np.uint64) % np.uint64(bits), minlength=bits) & 1 for s in sets], np.uint8).reshape(-1, bits)
+    return [pa.array(c) for c in np.ascontiguousarray(np.packbits(odd, 1)).view(np.int64).T]
+
+
 def needed(size: int, similarity: float) -> int:
     """Least overlap of a set of this size with any set similar enough."""
     return ceil(similarity * size - 1e-9)
@@ -64,7 +76,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) ->
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             sets = [shingles(t.as_py() or b"", n) for t in batch.column("text")]
             marks = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(marks, pa.int64())], names=["doc_id", "n", "mark"])
@@ -77,12 +89,12 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) ->
     likely = stored(hits.withColumnRenamed("key", "doc").join(classes, "doc").where(F.col("hits") >= enough).select("doc", "n"), "likely")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             sets = [shingles(t.as_py() or b"", n).astype(np.int64) for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, sets)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets), pa.int64()))], names=["doc", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets), pa.int64())), *parities(sets)], names=["doc", "grams", *PARITIES])
 
-    grams = texts.join(likely.select(F.col("doc").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "doc").mapInArrow(spell, "doc long, grams array<long>")
+    grams = texts.join(likely.select(F.col("doc").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "doc").mapInArrow(spell, "doc long, grams array<long>, " + ", ".join(f"{p} long" for p in PARITIES))
     links = linked_pairs(stored(grams, "grams"), similarity)
     to_class = sizes.join(classes, ["n", "mark"], "left").select("doc_id", F.col("n").alias("n_shingles"), "doc")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc", "doc_id")).otherwise(F.col("doc_id"))
@@ -109,14 +121,16 @@ def linked_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     group = F.coalesce("component", "doc")
     heads = heads.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("gram", "at", "doc", "n", "r", group.alias("g"))
     mixed = heads.groupBy("gram").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 <> g2").select("gram")
-    heads = stored(heads.join(mixed, "gram"), "open")
-    other = heads.select("gram", F.col("at").alias("at2"), F.col("doc").alias("b"), F.col("n").alias("n2"), F.col("r").alias("r2"), F.col("g").alias("g2"))
+    heads = stored(heads.join(mixed, "gram").join(sets.select("doc", *PARITIES), "doc"), "open")
+    other = heads.select("gram", *[F.col(p).alias(f"{p}_2") for p in PARITIES], F.col("at").alias("at2"), F.col("doc").alias("b"), F.col("n").alias("n2"), F.col("r").alias("r2"), F.col("g").alias("g2"))
     # Both openings are in the global order. So what a pair can share is what its openings share up to
     # one common gram, plus the shorter rest behind it.
     behind = lambda at, at2: F.least(F.col("r") - at, F.col("r2") - at2) - 1
     wanted = F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("n2")) - 1e-9)
     within_reach = F.least("at", "at2") + 1 + behind(F.col("at"), F.col("at2")) >= wanted
-    met = heads.withColumnRenamed("doc", "a").join(other, (heads.gram == other.gram) & (F.col("g") < F.col("g2")) & may_link(similarity) & within_reach)
+    unequal = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_2"))) for p in PARITIES), F.lit(0))
+    alike = F.col("n") + F.col("n2") - unequal >= 2 * wanted
+    met = heads.withColumnRenamed("doc", "a").join(other, (heads.gram == other.gram) & (F.col("g") < F.col("g2")) & may_link(similarity) & within_reach & alike)
     rest = met.groupBy("a", "b", "n", "n2", "r", "r2").agg(F.count("*").alias("both"), F.max("at").alias("last"), F.max("at2").alias("last2"))
     rest = rest.where(F.col("both") + behind(F.col("last"), F.col("last2")) >= wanted).select("a", "b")
     second = count_overlaps(rest, ordered, similarity)

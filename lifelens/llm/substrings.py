@@ -64,7 +64,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     doc_id, a null id first; rows that repeat an id are ordered by a hash of their text, and rows that
     repeat both count as one document. Existing columns named n_bytes, removed or kept are replaced.
     """
-    base = docs.select(row_key().alias("key"), F.coalesce("doc_id", F.lit(FIRST_ID)).alias("doc"), F.col("text").cast("binary").alias("text"))
+    base = docs.select(row_key().alias("key"), F.coalesce("doc_id", F.lit(FIRST_ID)).alias("doc"), F.struct(*docs.columns).alias("row"))
     spans = repeated_windows(base, BYTES, length, min(PIECE, length), long_previous_factors(length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
             n, runs, raw = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(n, pa.int64()), pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(raw, pa.binary())], names=["row", "n_bytes", "removed", "kept"])
 
-    rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row")).join(spans, "key", "left").select("row", "spans")
+    rows = base.join(spans, "key", "left").select("doc", "row", "spans")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     return with_columns(rows.mapInArrow(cut, schema), docs.columns, ["n_bytes", "removed", "kept"])
 
