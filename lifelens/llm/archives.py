@@ -119,12 +119,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def web_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages as archives, read them back and join revisits to their responses."""
+    """Write all pages as archives, read them back and join revisits to their responses.
+
+    Every row gives one record; rows that repeat a page and its payload are responses or revisits alike.
+    """
     path = work_dir(spark, "archives")
     write_archives(table(spark, folder, "pages"), path)
     records = read_archives(spark, path).select("type", "page_id", "record_id", "refers_to_id", F.octet_length("payload").cast("long").alias("n"), F.sha1("payload").alias("sha1"))
     revisits = records.where("type = 'revisit'").select("page_id", "refers_to_id")
-    originals = records.where("type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), "n", "sha1")
+    originals = records.where("type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), "n", "sha1").dropDuplicates(["refers_to_id"])
     columns = ["page_id", F.col("n").alias("payload_bytes"), F.col("sha1").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to"]
     kept = records.where("type = 'response'").withColumn("refers_to", F.lit(None).cast("long"))
     return kept.select(*columns).unionByName(revisits.join(originals, "refers_to_id").withColumn("type", F.lit("revisit")).select(*columns))

@@ -33,6 +33,7 @@ REMEMBERED = 1_000_000
 EDIT = 1 << 20  # cost of a word that disagrees; a slot with another value costs 1
 PLACES = 1 << 40
 PART_BYTES = 8 << 20
+NOUNS = 0.3  # share of capitalised words inside sentences above which they are taken for nouns, not names
 LEAKS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("item_id", pa.int64()), ("start_word", pa.int64()), ("agreement", pa.float64()), ("changed_slots", pa.int64())])
 
 
@@ -92,7 +93,10 @@ class Question:
         starts = slot_starts(codes)
         self.item, self.codes, self.values = item, codes[starts], slot_values(words, starts)
         # Slots around a single word fit almost any text, so there the values must be the same.
-        self.strict = int((~np.isin(self.codes, SLOTS)).sum()) < 2
+        strict = int((~np.isin(self.codes, SLOTS)).sum()) < 2
+        # A language that capitalises its nouns makes slots of them; one noun is no stand-in for another.
+        nouns = (codes == NAME_SLOT).mean() > NOUNS if len(codes) else False
+        self.fixed = np.isin(self.codes, SLOTS) & (strict | (nouns & (self.codes == NAME_SLOT)))
 
     def agreement(self, codes: np.ndarray, values: list[bytes]) -> tuple[float, int, int, int]:
         """Best agreement with a passage of a document's template, minus the slots with another value, the passage's
@@ -133,7 +137,7 @@ class Question:
                 y, skipped = x, values[b].count(b" ") - self.values[a].count(b" ")
             elif a == n - 1 and slot[a] and values[b].startswith(self.values[a] + b" "):
                 y = x
-            if not slot[a] or (x == y or not self.strict) and to.setdefault(x, y) == y and back.setdefault(y, x) == x:
+            if not slot[a] or (x == y or not self.fixed[a]) and to.setdefault(x, y) == y and back.setdefault(y, x) == x:
                 good += 1
                 changed += bool(slot[a]) and x != y
         return good / length, -changed, j, skipped
@@ -197,7 +201,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -
     """(key, doc_id, item_id, start_word, agreement, changed_slots): each benchmark text found in a document, at its best place.
 
     benchmark has item_id and text. A text counts as found if at least `share` of its template words
-    agree in order, slots included; words added in between count as ones that disagree. key is the
+    agree in order, slots included; words added in between count as ones that disagree. In a text
+    that capitalises many words inside sentences, as German does, these must stay the same. key is the
     document's `row_key`. Rows with a null text or without words never match; a null doc_id or item_id
     is kept as such; rows that repeat both id and text are reported once. The benchmark goes to the
     documents in parts of bounded size.

@@ -3,7 +3,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from lifelens.llm.archives import read_archives, resolve_revisits, write_archives
+from lifelens.llm.archives import read_archives, resolve_revisits, web_archives, write_archives
 from lifelens.llm.nearest import top_matches
 
 
@@ -35,3 +35,11 @@ def test_top_matches(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert {tuple(r) for r in top_matches(frame, F.col("vec_id") % 10 == 0).collect()} == want
     assert top_matches(frame.where("vec_id > 99"), F.lit(True)).count() == 0
+
+
+def test_repeated_pages_give_one_record_each(spark, tmp_path):
+    page = "<p>" + "made up for the test " * 60
+    rows = [(5, "http://a", page), (5, "http://a", page), (1, "http://b", page), (2, "http://c", "short"), (None, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    out = sorted((r.page_id or 0, r.record_type, r.refers_to) for r in web_archives(spark, str(tmp_path)).collect())
+    assert out == [(0, "response", None), (1, "revisit", 5), (2, "response", None), (5, "response", None), (5, "response", None)]

@@ -129,3 +129,11 @@ def test_shards(docs):
     assert len(out) == len(documents()) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(sizes.values()) - min(sizes[s] for s in range(4)) <= 2 * longest
     assert shard_by_size(docs.where("doc_id < 0")).count() == 0
+
+
+def test_unrelated_german_sentences_are_no_leak(spark):
+    question = "Der Hund von Nachbar Schmidt schläft am Abend vor der Tür"
+    texts = ["Das Auto von Kanzler Kohl steht am Bahnhof vor der Stadt", f"Gestern war es so. {question}. Und dann nicht mehr."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = benchmark_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.agreement) for r in leaks] == [(1, 1.0)]
