@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lifelens.llm.frames import table, with_columns
 
-DIMENSIONS = 512
+DIMENSIONS = 1024
 SYMBOLS = 1024
 UNKNOWN = "und"
 #: Texts whose trigrams are bound in one go; it sets the speed and the memory, not the result.

@@ -13,7 +13,7 @@ from lifelens.llm import scoring
 from lifelens.llm.decontamination import benchmark_leaks
 from lifelens.llm.encoding import decode_tokens, encode_texts
 from lifelens.llm.languages import identify_language, language_profiles
-from lifelens.llm.recurrent import OUTPUTS, flatten, log_likelihoods, new_params, unflatten
+from lifelens.llm.recurrent import OUTPUTS, flatten, log_likelihoods, new_params, outputs, unflatten
 from lifelens.llm.scoring import language_model_scores
 from lifelens.llm.sharding import shard_by_size
 from tests.llm.rows import SCHEMA, distinct_texts, documents
@@ -110,6 +110,9 @@ def test_model_learns_from_every_training_document(docs, monkeypatch):
 
 def test_model_gives_a_distribution():
     p = unflatten(flatten(new_params(np.arange(OUTPUTS))))
+    state = np.random.default_rng(1).normal(size=(1, p["class"].shape[0])).astype(np.float32)
+    every = outputs(p, np.repeat(state, OUTPUTS, 0), np.arange(OUTPUTS))[0]
+    assert np.exp(every.astype(float)).sum() == pytest.approx(1, rel=1e-4)
     end = 1
     first = [np.array([t, end]) for t in range(OUTPUTS) if t != end]
     chance = np.exp(log_likelihoods(p, [np.array([end]), *[np.array([t, end]) for t in range(3)]]))
