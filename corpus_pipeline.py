@@ -25,9 +25,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id stay."""
-    groups = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, and one of each repeated row.
+
+    Documents are told apart by id and text, so two texts under one id, or texts without an id, are
+    judged on their own. Only the few keys that go or recur meet the texts.
+    """
+    groups = similar_documents(docs.select(row_key().alias("doc_id"), "text")).where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
+    again = docs.groupBy(row_key().alias("again")).count().where("count > 1").select("again")
+    stay = docs.join(groups, row_key() == F.col("copy"), "left_anti")
+    once = stay.join(again, row_key() == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return stay.join(again, row_key() == F.col("again"), "left_anti").unionByName(once)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
