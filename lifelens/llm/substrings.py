@@ -1,11 +1,9 @@
-"""Substring removal on bytes by longest-previous-factor arrays.
+"""Substring removal on bytes by sorted suffixes.
 
 A byte goes if a string of `length` bytes that covers it also starts earlier in the collection. The
-texts that can hold such strings meet in partitions (see `repeats`). There the suffixes are sorted,
-and a suffix repeats an earlier one over `length` bytes exactly when its longest previous factor is
-that long. Suffixes that agree on `length` bytes stand together in suffix order and, among
-themselves, in order of position: the previous smaller position is then the neighbour before, and
-the factor reaches `length` exactly if that neighbour agrees.
+texts that can hold such strings meet in partitions (see `repeats`). There the suffixes are ranked by
+their first `length` bytes: those of equal rank hold the same string, and all but the first of them
+repeat it.
 """
 from __future__ import annotations
 
@@ -40,8 +38,8 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
         rank, size = rank << np.uint64(32) | behind, size + step
 
 
-def long_previous_factors(length: int):
-    """Whether the longest previous factor reaches `length`, for all windows of the packed strings in turn."""
+def earlier_strings(length: int):
+    """Whether an equal string of `length` bytes came before, for all windows of the packed strings in turn."""
 
     def find(strings: list[bytes], windows: np.ndarray) -> np.ndarray:
         rank = suffix_ranks(np.frombuffer(b"".join(strings), np.uint8), length)
@@ -65,7 +63,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     repeat both count as one document. Existing columns named n_bytes, removed or kept are replaced.
     """
     base = docs.select(row_key().alias("key"), F.coalesce("doc_id", F.lit(FIRST_ID)).alias("doc"), F.struct(*docs.columns).alias("row"))
-    spans = repeated_windows(base, BYTES, length, min(PIECE, length), long_previous_factors(length))
+    spans = repeated_windows(base, BYTES, length, min(PIECE, length), earlier_strings(length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
