@@ -12,11 +12,13 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,30 +101,49 @@ def encoder(settings: str) -> FragmentEncoder:
 
 
 @lru_cache(1)
-def token_texts(settings: str) -> list[str]:
+def token_texts(settings: str) -> pa.Array:
     spec = json.loads(settings)
     by_id = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    return [by_id.get(i, "") for i in range(max(by_id) + 1)]
+    return pa.array([by_id.get(i, "") for i in range(max(by_id) + 1)])
+
+
+def token_ids(texts: pa.Array, settings: str) -> pa.ListArray:
+    """Token ids of each text; a null text has none."""
+    ids = encoder(settings).encode([t or "" for t in texts.to_pylist()])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+
+
+def joined(ids: pa.ListArray, shown: pa.Array) -> pa.Array:
+    """One string per list: what is shown for each of its ids, with spaces between; empty for a null list."""
+    return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), shown), " ")
+
+
+def decoded_texts(ids: pa.ListArray, settings: str) -> pa.Array:
+    return joined(ids, token_texts(settings).take(ids.flatten()))
+
+
+def small_parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
+def settings_of(tokenizer_file: str) -> str:
+    """The vocabulary file is read once, where the job is planned, and sent to the tasks."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return file.read()
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """docs plus ids, the token ids of the whole text without added special tokens.
 
     The strings of special tokens in a text become those tokens. A null or empty text has no tokens.
-    The vocabulary file is read once, where the job is planned, and sent to the tasks. An existing
-    column ids is replaced.
+    An existing column ids is replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        settings = file.read()
+    settings = settings_of(tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        e = encoder(settings)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = batch.column("row").slice(at, 200)
-                ids = e.encode([t or "" for t in rows.field("text").to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)])
-                yield pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], names=["row", "ids"])
+        for part in small_parts(batches):
+            rows = part.column("row")
+            yield pa.RecordBatch.from_arrays([rows, token_ids(rows.field("text"), settings)], names=["row", "ids"])
 
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     return with_columns(rows.mapInArrow(encode, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>"), docs.columns, ["ids"])
@@ -133,22 +154,32 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null ids decode to an empty text. An existing column decoded is replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        settings = file.read()
+    settings = settings_of(tokenizer_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = token_texts(settings)
-        for batch in batches:
-            out = [" ".join(map(texts.__getitem__, ids.values.tolist() if ids.is_valid else ())) for ids in batch.column("row").field("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.string())], names=["row", "decoded"])
+        for part in small_parts(batches):
+            rows = part.column("row")
+            yield pa.RecordBatch.from_arrays([rows, decoded_texts(rows.field("ids"), settings)], names=["row", "decoded"])
 
     rows = encoded.select(F.struct(*encoded.columns).alias("row"))
     return with_columns(rows.mapInArrow(decode, f"row {rows.schema['row'].dataType.simpleString()}, decoded string"), encoded.columns, ["decoded"])
 
 
+def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document: digests of its token ids and
+    of the text decoded from them. Ids and texts stay in the task that makes them."""
+    settings = settings_of(tokenizer_file)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_parts(batches):
+            ids = token_ids(part.column("text"), settings)
+            texts = joined(ids, ids.flatten().cast(pa.string())), decoded_texts(ids, settings)
+            digests = [pa.array([sha256(t.as_buffer()).hexdigest() for t in some]) for some in texts]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids.value_lengths().cast(pa.int64()), *digests], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def token_encoding(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document: number of tokens and digests of the ids and of the text decoded from them."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode_texts(table(spark, folder, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
-    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode_tokens(encoded, path).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip_digests(table(spark, folder, "documents"), tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -1,4 +1,5 @@
 """Languages, tokens, leaks and scores on small texts, and shards of them."""
+import hashlib
 import math
 import os
 from collections import Counter
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import without_benchmark
 from lifelens.llm import scoring
 from lifelens.llm.decontamination import benchmark_leaks
-from lifelens.llm.encoding import decode_tokens, encode_texts
+from lifelens.llm.encoding import decode_tokens, encode_texts, round_trip_digests
 from lifelens.llm.languages import identify_language, language_profiles
 from lifelens.llm.recurrent import OUTPUTS, flatten, log_likelihoods, new_params, outputs, unflatten
 from lifelens.llm.scoring import language_model_scores
@@ -45,6 +46,20 @@ def test_tokens_equal_the_library(docs):
     for r in decode_tokens(encode_texts(docs.select("doc_id", "text").union(more), path), path).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
+    no_ids = docs.sparkSession.createDataFrame([(1, [5, 6]), (2, None), (3, [])], "doc_id long, ids array<int>")
+    assert [r.decoded for r in sorted(decode_tokens(no_ids, path).collect(), key=lambda r: r.doc_id)] == [library.decode([5, 6]), "", ""]
+
+
+def test_digests_of_tokens(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = []
+    for r in docs.collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        want.append((r.doc_id or -1, len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))))
+    assert sorted((r.doc_id or -1, *r[1:]) for r in round_trip_digests(docs, path).collect()) == sorted(want)
+    assert round_trip_digests(docs.where("false"), path).count() == 0
 
 
 def test_leaks_with_other_names_and_figures(spark):
