@@ -62,6 +62,9 @@ class FragmentEncoder:
             b = [bytes_of[c] for c in token.removesuffix(suffix)]
             self.apart[b[:-1], b[1:]] = False
         self.special_pieces = {s: packed([i]) for s, i in self.special.items()}  # no piece of ordinary text looks like these
+        self.forget()
+
+    def forget(self) -> None:
         self.pieces, self.held = dict(self.special_pieces), 0
 
     def learn(self, new: set[str]) -> None:
@@ -90,7 +93,7 @@ class FragmentEncoder:
         parts = [self.cut_special.split(t) if any(s in t for s in self.special) else [t] for t in texts]
         split = [[[p] if p in self.special else self.pieces_of(normalised(p)) for p in some] for some in parts]
         if self.held > REMEMBERED:
-            self.pieces, self.held = dict(self.special_pieces), 0
+            self.forget()
         self.learn({p for some in split for pieces in some for p in pieces}.difference(self.pieces))
         return [np.frombuffer(b"".join(map(self.pieces.__getitem__, chain.from_iterable(some))), np.int32) for some in split]
 
@@ -144,6 +147,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for part in small_parts(batches):
             rows = part.column("row")
             yield pa.RecordBatch.from_arrays([rows, token_ids(rows.field("text"), settings)], names=["row", "ids"])
+        encoder(settings).forget()  # the worker process lives on and serves other steps
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     return with_columns(rows.mapInArrow(encode, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>"), docs.columns, ["ids"])

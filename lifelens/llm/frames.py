@@ -26,6 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession, most: int = 16_000_000) -> None:
+    """Rows reach Python tasks in batches of at most about `most` bytes, for the rest of the session. By
+    default only their number is kept low, and with long texts the buffers on both sides grow large."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most))
+
+
 def text_of(batch: pa.RecordBatch) -> pa.Array:
     """The text column, also where it is a field of the struct `row`."""
     return batch.column("text") if "text" in batch.schema.names else batch.column("row").field("text")
