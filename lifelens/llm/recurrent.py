@@ -15,6 +15,7 @@ HIDDEN = 16
 CLASSES = 32
 OUTPUTS = CLASSES * CLASSES
 STEPS = 24
+BLOCK = 16
 UPDATES = 100
 Params = dict[str, np.ndarray]
 SHAPES = {"input": (OUTPUTS, 2 * HIDDEN), "gate": (HIDDEN, HIDDEN), "state": (HIDDEN, HIDDEN), "class": (HIDDEN, CLASSES), "class_bias": (CLASSES,), "word": (CLASSES, HIDDEN, CLASSES), "word_bias": (CLASSES, CLASSES)}
@@ -44,37 +45,50 @@ def step(p: Params, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return f, g, h + f * (g - h)
 
 
-def softmax_loss(h: np.ndarray, weight: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the targets and the softmax."""
-    z = h @ weight + bias
-    z -= z.max(1, keepdims=True)
-    e = np.exp(z)
-    total = e.sum(1, keepdims=True)
-    return z[np.arange(len(z)), target] - np.log(total[:, 0]), e / total
+def softmax_loss(z: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the targets and the softmax of each column of z, which is overwritten."""
+    z -= z.max(0)
+    log_p = z[target, np.arange(len(target))]
+    np.exp(z, out=z)
+    total = z.sum(0)
+    z /= total
+    return log_p - np.log(total), z
 
 
 def outputs(p: Params, h: np.ndarray, target: np.ndarray, grads: Params | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probability of each target given its state; with grads, adds to them and returns the states' gradient."""
+    """Natural log probability of each target given its state; with grads, sets those of its weights and returns the states' gradient.
+
+    States whose targets are of one class fill blocks of BLOCK rows, the last one padded with zeros, so
+    all products with the classes' own weights are one stacked product.
+    """
     kind, word = np.divmod(target, CLASSES)
-    log_p, soft = softmax_loss(h, p["class"], p["class_bias"], kind)
-    back = None
-    if grads is not None:
-        soft[np.arange(len(h)), kind] -= 1
-        grads["class"] += h.T @ soft
-        grads["class_bias"] += soft.sum(0)
-        back = soft @ p["class"].T
-    order = np.argsort(kind, kind="stable")
-    edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(edges)):
-        rows = order[edges[c] : edges[c + 1]]
-        part, soft = softmax_loss(h[rows], p["word"][c], p["word_bias"][c], word[rows])
-        log_p[rows] += part
-        if grads is not None:
-            soft[np.arange(len(rows)), word[rows]] -= 1
-            grads["word"][c] += h[rows].T @ soft
-            grads["word_bias"][c] += soft.sum(0)
-            back[rows] += soft @ p["word"][c].T
-    return log_p, back
+    rows, n = np.arange(len(h)), np.bincount(kind, minlength=CLASSES)
+    blocks = -(-n // BLOCK)
+    first = np.cumsum(blocks) - blocks
+    slot = np.empty_like(rows)
+    slot[np.argsort(kind.astype(np.int8), kind="stable")] = rows + np.repeat(first * BLOCK - (np.cumsum(n) - n), n)
+    own = p["word"][np.repeat(np.arange(CLASSES), blocks)]
+    stacked = np.zeros((len(own) * BLOCK, HIDDEN), np.float32)
+    stacked[slot] = h
+    stacked = stacked.reshape(-1, BLOCK, HIDDEN)
+    log_p, soft = softmax_loss(np.ascontiguousarray((h @ p["class"] + p["class_bias"]).T), kind)
+    z = (stacked @ own).reshape(-1, CLASSES)[slot]
+    z += p["word_bias"][kind]
+    log_word, soft_word = softmax_loss(np.ascontiguousarray(z.T), word)
+    log_p += log_word
+    if grads is None:
+        return log_p, None
+    soft[kind, rows] -= 1
+    soft_word[word, rows] -= 1
+    wrong = np.zeros((len(own) * BLOCK, CLASSES), np.float32)
+    wrong[slot] = soft_word.T
+    wrong = wrong.reshape(-1, BLOCK, CLASSES)
+    found = np.flatnonzero(n)
+    grads["class"], grads["class_bias"] = (soft @ h).T, soft.sum(1)
+    grads["word"], grads["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
+    grads["word"][found] = np.add.reduceat(stacked.transpose(0, 2, 1) @ wrong, first[found])
+    grads["word_bias"][found] = np.add.reduceat(wrong.sum(1), first[found])
+    return log_p, soft.T @ p["class"].T + (wrong @ own.transpose(0, 2, 1)).reshape(-1, HIDDEN)[slot]
 
 
 def streams(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,35 +140,66 @@ def train(p: Params, docs: list[np.ndarray], memory: Params, rate: float = 0.15,
     x, _, _ = streams(docs, lanes)
     x = np.tile(x, (ceil(UPDATES * STEPS / len(x)), 1))
     end = docs[0][-1]
-    h, now = np.zeros((lanes, HIDDEN), np.float32), np.full(lanes, end, np.int32)
+    last, h = np.full((1, lanes), end, np.int32), np.zeros((lanes, HIDDEN), np.float32)
     for begin in range(0, len(x), STEPS):
-        trace = []
-        for row in x[begin : begin + STEPS]:
-            keep = (now != end)[:, None].astype(np.float32)
-            old = h * keep
-            f, g, h = step(p, now, old)
-            trace.append((keep, old, f, g, h))
-            now = row
-        grads = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
-        _, back = outputs(p, np.concatenate([s[4] for s in trace]), x[begin : begin + STEPS].ravel(), grads)
+        target = x[begin : begin + STEPS]
+        read = np.concatenate([last, target[:-1]])
+        last = target[-1:]
+        keep = (read != end)[:, :, None].astype(np.float32)
+        # The gate is a logistic function, written as a tanh of half its argument.
+        a = p["input"][read]
+        to_gate, to_state, half_gate = 0.5 * a[:, :, :HIDDEN], a[:, :, HIDDEN:].copy(), 0.5 * p["gate"]
+        old, f, gated, g, states = np.empty((5, *read.shape, HIDDEN), np.float32)
+        for k, ag, as_, o, ft, fo, gt, new in zip(keep, to_gate, to_state, old, f, gated, g, states):
+            np.multiply(h, k, out=o)
+            np.dot(o, half_gate, out=ft)
+            ft += ag
+            np.tanh(ft, out=ft)
+            ft += 1
+            ft *= 0.5
+            np.multiply(ft, o, out=fo)
+            np.dot(fo, p["state"], out=gt)
+            gt += as_
+            np.tanh(gt, out=gt)
+            np.subtract(gt, o, out=new)
+            new *= ft
+            new += o
+            h = new
+        grads: Params = {}
+        _, back = outputs(p, states.reshape(-1, HIDDEN), target.ravel(), grads)
+        # What each step's gradients are multiplied by on their way back, for all steps at once.
+        slope = f * (1 - f)
+        to_g, to_f, to_f_through = f * (1 - g * g), (g - old) * slope, old * slope
+        past, past_through = (1 - f) * keep, f * keep
+        df, dg = np.empty((2, *read.shape, HIDDEN), np.float32)
+        gate_back, state_back = p["gate"].T.copy(), p["state"].T.copy()
         later = np.zeros((lanes, HIDDEN), np.float32)
-        inputs = np.empty((len(trace), lanes, 2 * HIDDEN), np.float32)
-        for t in range(len(trace) - 1, -1, -1):
-            keep, old, f, g, _ = trace[t]
-            d = back[t * lanes : (t + 1) * lanes] + later
-            dg = d * f * (1 - g * g)
-            through = dg @ p["state"].T
-            df = (d * (g - old) + through * old) * f * (1 - f)
-            grads["state"] += (f * old).T @ dg
-            grads["gate"] += old.T @ df
-            inputs[t, :, :HIDDEN], inputs[t, :, HIDDEN:] = df, dg
-            later = (d * (1 - f) + through * f + df @ p["gate"].T) * keep
-        first = x[begin - 1] if begin else np.full(lanes, end, np.int32)
-        read = np.concatenate([first, x[begin : begin + len(trace) - 1].ravel()])
-        order = np.argsort(read, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(read[order]) != 0])
-        grads["input"][read[order][starts]] = np.add.reduceat(inputs.reshape(-1, 2 * HIDDEN)[order], starts)
+        back = back.reshape(states.shape)
+        for d, k, dft, dgt, *by in zip(*(x[::-1] for x in (back, keep, df, dg, to_g, to_f, to_f_through, past, past_through))):
+            d += later
+            np.multiply(d, by[0], out=dgt)
+            through = np.dot(dgt, state_back)
+            np.multiply(d, by[1], out=dft)
+            dft += through * by[2]
+            later = np.dot(dft, gate_back)
+            later *= k
+            d *= by[3]
+            later += d
+            through *= by[4]
+            later += through
+        df, dg = df.reshape(-1, HIDDEN), dg.reshape(-1, HIDDEN)
+        grads["state"], grads["gate"] = gated.reshape(-1, HIDDEN).T @ dg, old.reshape(-1, HIDDEN).T @ df
+        order = np.argsort(read.astype(np.int16), axis=None, kind="stable")
+        tokens = read.ravel()[order]
+        starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
+        grads["input"] = np.add.reduceat(np.concatenate([df, dg], axis=1)[order], starts)
         for k, grad in grads.items():
-            grad /= len(back)
-            memory[k] += grad * grad
-            p[k] -= rate * grad / np.sqrt(memory[k] + 1e-8)
+            grad /= target.size
+            if k == "input":  # tokens that were not read have no gradient
+                at = tokens[starts]
+                held = memory[k][at] + grad * grad
+                memory[k][at] = held
+                p[k][at] -= rate * grad / np.sqrt(held + 1e-8)
+            else:
+                memory[k] += grad * grad
+                p[k] -= rate * grad / np.sqrt(memory[k] + 1e-8)

@@ -53,6 +53,14 @@ class Vocabulary:
         ids[others] = np.arange(WORD_ID, WORD_ID + len(others))
         order = np.argsort(words)
         self.words, self.counts, self.ids = words[order], counts[order], ids[order]
+        named = np.r_[np.uint64(END), words[others]]
+        order = np.argsort(named)
+        self.named, self.named_ids = named[order], np.r_[END_ID, ids[others]].astype(np.int32)[order]
+
+    def output_ids(self, h: np.ndarray) -> np.ndarray:
+        """The output id of each token, found among the words that the model tells apart."""
+        at = np.minimum(np.searchsorted(self.named, h), len(self.named) - 1)
+        return np.where(self.named[at] == h, self.named_ids[at], np.int32(RARE_ID))
 
     def look_up(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each token is common, its count (0 if not), and its output id."""
@@ -76,7 +84,7 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary, total: int) -> Param
             memory = {k: np.full(s, 1e-4, np.float32) for k, s in SHAPES.items()}
             seen = 0
             for batch in batches:
-                docs = [vocabulary.look_up(tokens(t.as_py()))[2] for t in batch.column("text")]
+                docs = [vocabulary.output_ids(tokens(t.as_py())) for t in batch.column("text")]
                 if docs:
                     train(own, docs, memory)
                 seen += sum(map(len, docs))

@@ -136,6 +136,25 @@ def test_model_gives_a_distribution():
     assert alone == pytest.approx(together, rel=1e-4)  # the state starts anew for each document
 
 
+def test_gradients_of_the_model():
+    """Against differences of the loss, with classes of no target, of a few and of more than one block."""
+    p = new_params(np.arange(OUTPUTS))
+    rng = np.random.default_rng(2)
+    h, target = rng.normal(size=(60, p["class"].shape[0])).astype(np.float32), np.r_[np.arange(40) % 32, np.full(20, 700)]
+    grads = {}
+    _, back = outputs(p, h, target, grads)
+    loss = lambda: -outputs(p, h, target)[0].sum(dtype=float)
+    for x, grad, at in ((h, back, (3, 1)), (h, back, (59, 4)), (p["word"], grads["word"], (0, 2, 5)), (p["word_bias"], grads["word_bias"], (21, 28)), (p["class"], grads["class"], (1, 21)), (p["class_bias"], grads["class_bias"], (0,))):
+        was = x[at]
+        x[at] = was + 0.01
+        more = loss()
+        x[at] = was - 0.01
+        less = loss()
+        x[at] = was
+        assert grad[at] == pytest.approx((more - less) / 0.02, rel=0.02, abs=0.01)
+    assert not grads["word"][5].any()
+
+
 def test_shards(docs):
     out = shard_by_size(docs, 4).collect()
     sizes = Counter()
