@@ -34,13 +34,13 @@ def symbols() -> np.ndarray:
 
 
 @lru_cache(1)
-def letter_vectors() -> tuple[np.ndarray, ...]:
+def letter_vectors(dimensions: int) -> tuple[np.ndarray, ...]:
     """The letters' vectors, permuted for the first, second and third place of a trigram."""
-    base = np.random.default_rng(20).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
+    base = np.random.default_rng(20).choice(np.array([-1, 1], np.int8), (SYMBOLS, dimensions))
     return tuple(np.ascontiguousarray(np.roll(base, place, axis=1)) for place in range(3))
 
 
-def bundles(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
+def bundles(texts: list[str], group: np.ndarray, groups: int, dimensions: int = DIMENSIONS) -> np.ndarray:
     """For each group of texts, the sum of their letter trigrams' vectors, each as often as it occurs.
 
     Texts are lower-cased, and anything between words counts as one blank. Each distinct trigram is
@@ -53,7 +53,7 @@ def bundles(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
     s = s[at].astype(np.int64)
     middle = np.flatnonzero(s[1:-1])
     owner = np.repeat(group, np.diff(np.searchsorted(at[1:-1][middle], edges)))
-    total = np.zeros((groups, DIMENSIONS))
+    total = np.zeros((groups, dimensions))
     if not len(owner):
         return total
     # Sorted by trigram, then by group: equal entries are counted, and each trigram's entries stand together.
@@ -64,7 +64,7 @@ def bundles(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
     codes, owner = np.divmod(entries[first], groups)
     new = np.r_[True, codes[1:] != codes[:-1]]
     column, codes = np.cumsum(new) - 1, codes[new]
-    one, two, three = letter_vectors()
+    one, two, three = letter_vectors(dimensions)
     for start in range(0, len(codes), 2048):
         c = codes[start : start + 2048]
         part = slice(*np.searchsorted(column, (start, start + len(c))))
@@ -114,7 +114,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
             langs, scores = [], []
             for at in range(0, batch.num_rows, TOGETHER):
                 texts = [t or "" for t in batch.column("row").slice(at, TOGETHER).field("text").to_pylist()]
-                v = bundles(texts, np.arange(len(texts)), len(texts))
+                v = bundles(texts, np.arange(len(texts)), len(texts), matrix.shape[1] if names else DIMENSIONS)
                 cosines = v @ matrix.T / np.maximum(np.linalg.norm(v, axis=1), 1e-9)[:, None] if names else np.zeros((len(texts), 1))
                 known = v.any(1) & bool(names)
                 langs += [names[i] if k else UNKNOWN for i, k in zip(cosines.argmax(1).tolist(), known.tolist())]

@@ -120,7 +120,7 @@ def test_single_registration_has_no_login(spark):
 
 
 def test_cohort_uplift_example(spark):
-    pols, hits_ = [], []
+    pols, hits_, members = [], [], []
     for group, buyers in (("M", 20), ("N", 10)):
         for i in range(100):
             owner = f"{group}{i:03d}"
@@ -131,7 +131,8 @@ def test_cohort_uplift_example(spark):
                 h = hit(1, 0, "web:portal:register:success", owner)
                 h["date_time"] = dt.datetime(2024, 2, 1, 9, 0, 0)
                 hits_.append(h)
-    t = tables(spark, pol_snap=pols, web_hits=hits_, plan_dim=[PLAN])
+                members.append({"member_id": i, "cli_num": owner, "enrol_dt": "2024-02-01"})
+    t = tables(spark, pol_snap=pols, web_hits=hits_, prog_member=members, plan_dim=[PLAN])
     (r,) = sales.cohort_kpi_report(t).collect()
     assert r.members == 100 and abs(r.member_rate - 0.2) < 1e-12 and abs(r.non_member_rate - 0.1) < 1e-12
     assert abs(r.incremental_ape - 500.0) < 1e-6
