@@ -34,12 +34,13 @@ def flatten(p: Params) -> np.ndarray:
 
 
 def unflatten(flat: np.ndarray) -> Params:
+    """The weights by name; they share the memory of flat if its items are 4-byte floats."""
     ends = np.cumsum([np.prod(s) for s in SHAPES.values()])
-    return {k: part.reshape(s).astype(np.float32) for (k, s), part in zip(SHAPES.items(), np.split(flat, ends[:-1]))}
+    return {k: part.reshape(s).astype(np.float32, copy=False) for (k, s), part in zip(SHAPES.items(), np.split(flat, ends[:-1]))}
 
 
 def step(p: Params, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    a = p["input"][x]
+    a = p["input"].take(x, 0)
     f = 0.5 + 0.5 * np.tanh(0.5 * (a[:, :HIDDEN] + h @ p["gate"]))
     g = np.tanh(a[:, HIDDEN:] + (f * h) @ p["state"])
     return f, g, h + f * (g - h)
@@ -58,37 +59,40 @@ def softmax_loss(z: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndar
 def outputs(p: Params, h: np.ndarray, target: np.ndarray, grads: Params | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each target given its state; with grads, sets those of its weights and returns the states' gradient.
 
-    States whose targets are of one class fill blocks of BLOCK rows, the last one padded with zeros, so
-    all products with the classes' own weights are one stacked product.
+    States whose targets are of one class fill blocks of BLOCK rows, so all products with the classes'
+    own weights are one stacked product. A last column of ones stands for the biases.
     """
-    kind, word = np.divmod(target, CLASSES)
+    kind = target // CLASSES
+    word = target - CLASSES * kind
     rows, n = np.arange(len(h)), np.bincount(kind, minlength=CLASSES)
     blocks = -(-n // BLOCK)
-    first = np.cumsum(blocks) - blocks
-    slot = np.empty_like(rows)
-    slot[np.argsort(kind.astype(np.int8), kind="stable")] = rows + np.repeat(first * BLOCK - (np.cumsum(n) - n), n)
-    own = p["word"][np.repeat(np.arange(CLASSES), blocks)]
-    stacked = np.zeros((len(own) * BLOCK, HIDDEN), np.float32)
-    stacked[slot] = h
-    stacked = stacked.reshape(-1, BLOCK, HIDDEN)
-    log_p, soft = softmax_loss(np.ascontiguousarray((h @ p["class"] + p["class_bias"]).T), kind)
-    z = (stacked @ own).reshape(-1, CLASSES)[slot]
-    z += p["word_bias"][kind]
-    log_word, soft_word = softmax_loss(np.ascontiguousarray(z.T), word)
+    own = np.repeat(np.arange(CLASSES), blocks)
+    order = np.argsort(kind.astype(np.int8), kind="stable")
+    place = rows + np.repeat((np.cumsum(blocks) - blocks) * BLOCK - (np.cumsum(n) - n), n)
+    slot, row_of = np.empty_like(rows), np.full(len(own) * BLOCK, len(h))  # places left over have the row behind the last
+    slot[order], row_of[place] = place, order
+    states = np.ones((len(h) + 1, HIDDEN + 1), np.float32)
+    states[:-1, :-1] = h
+    stacked = states.take(row_of, 0).reshape(-1, BLOCK, HIDDEN + 1)
+    states = states[:-1]
+    of_class = np.concatenate([p["class"], p["class_bias"][None]])
+    of_word = np.concatenate([p["word"], p["word_bias"][:, None]], axis=1).take(own, 0)
+    log_p, soft = softmax_loss(of_class.T @ states.T, kind)
+    log_word, soft_word = softmax_loss(np.ascontiguousarray((stacked @ of_word).reshape(-1, CLASSES).take(slot, 0).T), word)
     log_p += log_word
     if grads is None:
         return log_p, None
     soft[kind, rows] -= 1
     soft_word[word, rows] -= 1
-    wrong = np.zeros((len(own) * BLOCK, CLASSES), np.float32)
-    wrong[slot] = soft_word.T
-    wrong = wrong.reshape(-1, BLOCK, CLASSES)
-    found = np.flatnonzero(n)
-    grads["class"], grads["class_bias"] = (soft @ h).T, soft.sum(1)
-    grads["word"], grads["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
-    grads["word"][found] = np.add.reduceat(stacked.transpose(0, 2, 1) @ wrong, first[found])
-    grads["word_bias"][found] = np.add.reduceat(wrong.sum(1), first[found])
-    return log_p, soft.T @ p["class"].T + (wrong @ own.transpose(0, 2, 1)).reshape(-1, HIDDEN)[slot]
+    wrong = np.zeros((len(h) + 1, CLASSES), np.float32)
+    wrong[:-1] = soft_word.T
+    wrong = wrong.take(row_of, 0).reshape(-1, BLOCK, CLASSES)
+    both = (soft @ states).T
+    grads["class"], grads["class_bias"] = both[:-1], both[-1]
+    sums = (np.arange(CLASSES)[:, None] == own).astype(np.float32)
+    both = (sums @ (stacked.transpose(0, 2, 1) @ wrong).reshape(len(own), -1)).reshape(CLASSES, HIDDEN + 1, CLASSES)
+    grads["word"], grads["word_bias"] = both[:, :-1], both[:, -1]
+    return log_p, soft.T @ p["class"].T + (wrong @ of_word[:, :-1].transpose(0, 2, 1)).reshape(-1, HIDDEN).take(slot, 0)
 
 
 def streams(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +136,18 @@ def log_likelihoods(p: Params, docs: list[np.ndarray]) -> np.ndarray:
     return total[first + [len(d) for d in docs], lane] - total[first, lane]
 
 
-def train(p: Params, docs: list[np.ndarray], memory: Params, rate: float = 0.15, lanes: int = 32) -> None:
+def descend(weights: np.ndarray, memory: np.ndarray, grad: np.ndarray, rate: float) -> None:
+    """One update, in place; grad is overwritten."""
+    by = grad * grad
+    memory += by
+    np.add(memory, 1e-8, by)
+    np.sqrt(by, by)
+    grad /= by
+    grad *= rate
+    weights -= grad
+
+
+def train(params: Params, docs: list[np.ndarray], memory: Params, rate: float = 0.15, lanes: int = 32) -> None:
     """Truncated backpropagation over the documents, in place; memory holds squared gradients.
 
     Documents too few for UPDATES updates are gone over again.
@@ -140,66 +155,83 @@ def train(p: Params, docs: list[np.ndarray], memory: Params, rate: float = 0.15,
     x, _, _ = streams(docs, lanes)
     x = np.tile(x, (ceil(UPDATES * STEPS / len(x)), 1))
     end = docs[0][-1]
+    flat, held = flatten(params), flatten(memory)
+    p, squares = unflatten(flat), unflatten(held)["input"]
+    others = [k for k in SHAPES if k != "input"]
+    flat, held_others = flat[squares.size :], held[squares.size :]
     last, h = np.full((1, lanes), end, np.int32), np.zeros((lanes, HIDDEN), np.float32)
     for begin in range(0, len(x), STEPS):
         target = x[begin : begin + STEPS]
         read = np.concatenate([last, target[:-1]])
         last = target[-1:]
         keep = (read != end)[:, :, None].astype(np.float32)
+        anew = (read == end).any(1).tolist()
         # The gate is a logistic function, written as a tanh of half its argument.
-        a = p["input"][read]
-        to_gate, to_state, half_gate = 0.5 * a[:, :, :HIDDEN], a[:, :, HIDDEN:].copy(), 0.5 * p["gate"]
-        old, f, gated, g, states = np.empty((5, *read.shape, HIDDEN), np.float32)
-        for k, ag, as_, o, ft, fo, gt, new in zip(keep, to_gate, to_state, old, f, gated, g, states):
-            np.multiply(h, k, out=o)
-            np.dot(o, half_gate, out=ft)
-            ft += ag
-            np.tanh(ft, out=ft)
-            ft += 1
-            ft *= 0.5
-            np.multiply(ft, o, out=fo)
-            np.dot(fo, p["state"], out=gt)
-            gt += as_
-            np.tanh(gt, out=gt)
-            np.subtract(gt, o, out=new)
-            new *= ft
-            new += o
+        a = p["input"].take(read, 0)
+        to_gate, to_state, half_gate, state = 0.5 * a[:, :, :HIDDEN], a[:, :, HIDDEN:].copy(), 0.5 * p["gate"], p["state"]
+        f, gated, g = np.empty((3, *read.shape, HIDDEN), np.float32)
+        states = np.empty((len(read) + 1, lanes, HIDDEN), np.float32)
+        states[0] = h
+        for new_docs, k, ag, as_, ft, fo, gt, new in zip(anew, keep, to_gate, to_state, f, gated, g, states[1:]):
+            if new_docs:
+                h = h * k
+            np.dot(h, half_gate, ft)
+            np.add(ft, ag, ft)
+            np.tanh(ft, ft)
+            np.add(ft, 1, ft)
+            np.multiply(ft, 0.5, ft)
+            np.multiply(ft, h, fo)
+            np.dot(fo, state, gt)
+            np.add(gt, as_, gt)
+            np.tanh(gt, gt)
+            np.subtract(gt, h, new)
+            np.multiply(new, ft, new)
+            np.add(new, h, new)
             h = new
+        old = states[:-1] * keep
         grads: Params = {}
-        _, back = outputs(p, states.reshape(-1, HIDDEN), target.ravel(), grads)
-        # What each step's gradients are multiplied by on their way back, for all steps at once.
+        _, back = outputs(p, states[1:].reshape(-1, HIDDEN), target.ravel(), grads)
+        # What each step's gradients are multiplied by on their way back, for all steps at once: those of
+        # the new state, then those that came through the gated state; towards the gate, then the old state.
         slope = f * (1 - f)
-        to_g, to_f, to_f_through = f * (1 - g * g), (g - old) * slope, old * slope
-        past, past_through = (1 - f) * keep, f * keep
-        df, dg = np.empty((2, *read.shape, HIDDEN), np.float32)
-        gate_back, state_back = p["gate"].T.copy(), p["state"].T.copy()
+        to_g = f * (1 - g * g)
+        by = np.empty((len(read), 2, 2, lanes, HIDDEN), np.float32)
+        np.multiply(g - old, slope, by[:, 0, 0])
+        np.subtract(1, f, by[:, 0, 1])
+        np.multiply(old, slope, by[:, 1, 0])
+        by[:, 1, 1] = f
+        df, dg = np.empty((len(read), 2, lanes, HIDDEN), np.float32), np.empty(read.shape + (HIDDEN,), np.float32)
+        gate_back, state_back = p["gate"].T.copy(), state.T.copy()
         later = np.zeros((lanes, HIDDEN), np.float32)
-        back = back.reshape(states.shape)
-        for d, k, dft, dgt, *by in zip(*(x[::-1] for x in (back, keep, df, dg, to_g, to_f, to_f_through, past, past_through))):
-            d += later
-            np.multiply(d, by[0], out=dgt)
-            through = np.dot(dgt, state_back)
-            np.multiply(d, by[1], out=dft)
-            dft += through * by[2]
-            later = np.dot(dft, gate_back)
-            later *= k
-            d *= by[3]
-            later += d
-            through *= by[4]
-            later += through
-        df, dg = df.reshape(-1, HIDDEN), dg.reshape(-1, HIDDEN)
+        both, parts = np.empty((2, 1, lanes, HIDDEN), np.float32), np.empty((2, 2, lanes, HIDDEN), np.float32)
+        (d,), (through,) = both
+        first, second = parts
+        for new_docs, k, dt, dft, dgt, to_gt, by_t in zip(anew[::-1], *(x[::-1] for x in (keep, back.reshape(old.shape), df, dg, to_g, by))):
+            np.add(dt, later, d)
+            np.multiply(d, to_gt, dgt)
+            np.dot(dgt, state_back, through)
+            np.multiply(both, by_t, parts)
+            np.add(first, second, dft)
+            np.dot(dft[0], gate_back, later)
+            np.add(later, dft[1], later)
+            if new_docs:
+                later *= k
+        df, dg = df[:, 0].reshape(-1, HIDDEN), dg.reshape(-1, HIDDEN)
         grads["state"], grads["gate"] = gated.reshape(-1, HIDDEN).T @ dg, old.reshape(-1, HIDDEN).T @ df
+        scale = np.float32(1 / target.size)
+        # Only tokens that were read have a gradient: the difference of running sums in their order.
+        n = np.bincount(read.ravel())
+        at = np.flatnonzero(n)
         order = np.argsort(read.astype(np.int16), axis=None, kind="stable")
-        tokens = read.ravel()[order]
-        starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-        grads["input"] = np.add.reduceat(np.concatenate([df, dg], axis=1)[order], starts)
-        for k, grad in grads.items():
-            grad /= target.size
-            if k == "input":  # tokens that were not read have no gradient
-                at = tokens[starts]
-                held = memory[k][at] + grad * grad
-                memory[k][at] = held
-                p[k][at] -= rate * grad / np.sqrt(held + 1e-8)
-            else:
-                memory[k] += grad * grad
-                p[k] -= rate * grad / np.sqrt(memory[k] + 1e-8)
+        sums = np.concatenate([df, dg], axis=1).take(order, 0).cumsum(0, np.float64).take(np.cumsum(n[at]) - 1, 0)
+        sums[1:] -= sums[:-1].copy()
+        grad = sums.astype(np.float32)
+        grad *= scale
+        own, own_squares = p["input"].take(at, 0), squares.take(at, 0)
+        descend(own, own_squares, grad, rate)
+        p["input"][at], squares[at] = own, own_squares
+        grad = np.concatenate([grads[k].ravel() for k in others])
+        grad *= scale
+        descend(flat, held_others, grad, rate)
+    params.update(p)
+    memory.update(unflatten(held))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lifelens.llm.frames import row_key, stored, table
-from lifelens.llm.hashing import word_hashes
+from lifelens.llm.frames import by_size, row_key, stored, table
+from lifelens.llm.hashing import word_bounds, word_hashes
 from lifelens.llm.recurrent import OUTPUTS, SHAPES, Params, flatten, log_likelihoods, new_params, train, unflatten
 
 #: The commonest words go to every task with their counts (16 bytes each); the others are joined.
@@ -24,11 +24,21 @@ COMMON = 1 << 18
 END = xxh3_64_intdigest(b"")  # no word is empty
 RARE_ID, END_ID, WORD_ID = 0, 1, 2
 PASSES = 2
+TOGETHER = 1 << 16  # bytes of text
 
 
-def tokens(text: bytes | None) -> np.ndarray:
-    """Hashes of the lower-cased words and one end."""
-    return np.append(word_hashes((text or b"").lower()), np.uint64(END))
+def tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the lower-cased words of the column text, with one end behind each text, and where each text's tokens end.
+
+    Short texts come several at a time, which takes far fewer array operations than one by one.
+    """
+    for part in by_size([batch], TOGETHER):
+        texts = [(t or b"").lower() for t in part.column("text").to_pylist()]
+        if texts:
+            joined = b" ".join(texts)
+            start, end = word_bounds(joined)
+            words = np.searchsorted(start, np.cumsum([len(t) + 1 for t in texts]))
+            yield np.insert(word_hashes(joined, (start, end)), words, np.uint64(END)), words + np.arange(1, len(texts) + 1)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -37,7 +47,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words, c = np.unique(np.concatenate([tokens(t.as_py()) for t in batch.column("text")]), return_counts=True)
+                words, c = np.unique(np.concatenate([h for h, _ in tokens(batch)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(c, pa.int64())], names=["word", "c"])
 
     return texts.select("text").mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
@@ -84,7 +94,7 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary, total: int) -> Param
             memory = {k: np.full(s, 1e-4, np.float32) for k, s in SHAPES.items()}
             seen = 0
             for batch in batches:
-                docs = [vocabulary.output_ids(tokens(t.as_py())) for t in batch.column("text")]
+                docs = [ids for h, ends in tokens(batch) for ids in np.split(vocabulary.output_ids(h), ends[:-1])]
                 if docs:
                     train(own, docs, memory)
                 seen += sum(map(len, docs))
@@ -121,16 +131,18 @@ def language_model_scores(docs: DataFrame, learns: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             rows, ids, rare = [], [], []
-            for text in batch.column("text"):
-                h = tokens(text.as_py())
+            for h, ends in tokens(batch):
                 there, c, own = vocabulary.look_up(h)
-                log_c = np.log10(c[there] + 0.5)
-                unnamed = own == RARE_ID
-                rows.append((len(h), int(there.sum()), float(log_c.sum()) - len(h) * base_of, float(log_c[unnamed[there]].sum()) - int(unnamed.sum()) * rare_of))
-                ids.append(own), rare.append(h[~there].astype(np.int64))
-            n, known, base, rest = map(np.array, zip(*rows))
-            ends = np.cumsum([0, *map(len, rare)])
+                log_c, unnamed = np.where(there, np.log10(c + 0.5), 0), own == RARE_ID
+                # Sums over each text's tokens.
+                n, known, others, log_all, log_others = (np.add.reduceat(x, np.r_[0, ends[:-1]], dtype=x.dtype if x.dtype == float else np.int64) for x in (np.ones_like(there), there, unnamed, log_c, log_c * unnamed))
+                rows.append((n, known, log_all - n * base_of, log_others - others * rare_of))
+                ids.extend(np.split(own, ends[:-1])), rare.append(h[~there].astype(np.int64))
+            n, known, base, rest = map(np.concatenate, zip(*rows))
+            ends = np.r_[0, np.cumsum(n - known)]
             likely = log_likelihoods(model, ids) / np.log(10) + rest
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), batch.column("learns"), pa.array(n), pa.array(known), pa.array(base), pa.array(likely), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare)))], names=["doc_id", "key", "learns", "n_tokens", "known", "base", "likely", "rare"])
 

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,6 +14,7 @@ from corpus_pipeline import without_benchmark
 from lifelens.llm import scoring
 from lifelens.llm.decontamination import benchmark_leaks
 from lifelens.llm.encoding import decode_tokens, encode_texts, round_trip_digests
+from lifelens.llm.hashing import word_hashes
 from lifelens.llm.languages import identify_language, language_profiles
 from lifelens.llm.recurrent import OUTPUTS, flatten, log_likelihoods, new_params, outputs, unflatten
 from lifelens.llm.scoring import language_model_scores
@@ -123,6 +125,15 @@ def test_model_learns_from_every_training_document(docs, monkeypatch):
     assert sorted(learnt) == sorted(i for i, *_ in documents() if i is not None and i % 2 == 0)
 
 
+def test_tokens_of_several_texts_at_once():
+    texts = [None, "The cat", "", " a\tB  c ", "the", None]
+    ((h, ends),) = scoring.tokens(pa.record_batch({"text": pa.array([t and t.encode() for t in texts], pa.binary())}))
+    for t, begin, end in zip(texts, [0, *ends], ends, strict=False):
+        assert h[begin:end].tolist() == [*word_hashes((t or "").lower().encode()).tolist(), scoring.END]
+    assert len(ends) == len(texts) and ends[-1] == len(h)
+    assert not list(scoring.tokens(pa.record_batch({"text": pa.array([], pa.binary())})))
+
+
 def test_model_gives_a_distribution():
     p = unflatten(flatten(new_params(np.arange(OUTPUTS))))
     state = np.random.default_rng(1).normal(size=(1, p["class"].shape[0])).astype(np.float32)
