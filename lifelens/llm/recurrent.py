@@ -7,7 +7,9 @@ windows of a fixed number of steps, while the state carries on over the whole do
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,8 +17,8 @@ HIDDEN = 16
 CLASSES = 32
 OUTPUTS = CLASSES * CLASSES
 STEPS = 24
-BLOCK = 16
 UPDATES = 100
+ONES = np.ones(CLASSES, np.float32)
 Params = dict[str, np.ndarray]
 SHAPES = {"input": (OUTPUTS, 2 * HIDDEN), "gate": (HIDDEN, HIDDEN), "state": (HIDDEN, HIDDEN), "class": (HIDDEN, CLASSES), "class_bias": (CLASSES,), "word": (CLASSES, HIDDEN, CLASSES), "word_bias": (CLASSES, CLASSES)}
 
@@ -46,53 +48,92 @@ def step(p: Params, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return f, g, h + f * (g - h)
 
 
-def softmax_loss(z: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the targets and the softmax of each column of z, which is overwritten."""
-    z -= z.max(0)
-    log_p = z[target, np.arange(len(target))]
-    np.exp(z, out=z)
-    total = z.sum(0)
-    z /= total
-    return log_p - np.log(total), z
+class Order(NamedTuple):
+    """States in the order of their targets' classes, so that all of one class meet its weights in one product."""
 
+    states: np.ndarray
+    place: np.ndarray  # of each state in that order
+    classes: list[tuple[int, slice]]  # the classes that occur, and their places
+    targets: np.ndarray  # where the targets are in an array (2, place, CLASSES): first the class, then the token within it
 
-def outputs(p: Params, h: np.ndarray, target: np.ndarray, grads: Params | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probability of each target given its state; with grads, sets those of its weights and returns the states' gradient.
 
-    States whose targets are of one class fill blocks of BLOCK rows, so all products with the classes'
-    own weights are one stacked product. A last column of ones stands for the biases.
-    """
+def by_class(target: np.ndarray) -> Iterator[Order]:
+    """The order for each row of target, worked out for all rows at once."""
+    n = target.shape[1]
     kind = target // CLASSES
-    word = target - CLASSES * kind
-    rows, n = np.arange(len(h)), np.bincount(kind, minlength=CLASSES)
-    blocks = -(-n // BLOCK)
-    own = np.repeat(np.arange(CLASSES), blocks)
-    order = np.argsort(kind.astype(np.int8), kind="stable")
-    place = rows + np.repeat((np.cumsum(blocks) - blocks) * BLOCK - (np.cumsum(n) - n), n)
-    slot, row_of = np.empty_like(rows), np.full(len(own) * BLOCK, len(h))  # places left over have the row behind the last
-    slot[order], row_of[place] = place, order
-    states = np.ones((len(h) + 1, HIDDEN + 1), np.float32)
-    states[:-1, :-1] = h
-    stacked = states.take(row_of, 0).reshape(-1, BLOCK, HIDDEN + 1)
-    states = states[:-1]
-    of_class = np.concatenate([p["class"], p["class_bias"][None]])
-    of_word = np.concatenate([p["word"], p["word_bias"][:, None]], axis=1).take(own, 0)
-    log_p, soft = softmax_loss(of_class.T @ states.T, kind)
-    log_word, soft_word = softmax_loss(np.ascontiguousarray((stacked @ of_word).reshape(-1, CLASSES).take(slot, 0).T), word)
-    log_p += log_word
+    states = np.argsort(kind.astype(np.int8), axis=1, kind="stable")
+    row = n * np.arange(len(target))[:, None]
+    place = np.empty_like(states)
+    place.reshape(-1)[states + row] = np.arange(n)
+    ends = np.cumsum(np.bincount((kind + CLASSES * np.arange(len(target))[:, None]).ravel(), minlength=len(target) * CLASSES).reshape(-1, CLASSES), 1).tolist()
+    targets = np.stack([kind + CLASSES * place, target - CLASSES * kind + CLASSES * (place + n)], 1)
+    for s, p, e, t in zip(states, place, ends, targets):
+        yield Order(s, p, [(c, slice(begin, end)) for c, (begin, end) in enumerate(zip([0, *e], e)) if begin < end], t)
+
+
+class Outputs:
+    """Both softmaxes of a window. The states have a last column of ones, for the biases."""
+
+    def __init__(self, of_class: np.ndarray, of_word: np.ndarray, states: np.ndarray, order: Order):
+        self.of_class, self.of_word, self.order = of_class, of_word, order
+        self.states = states.take(order.states, 0)
+        self.z = np.empty((2, len(states), CLASSES), np.float32)
+        kinds, words = self.z
+        np.dot(self.states, of_class, kinds)
+        for c, at in order.classes:
+            np.dot(self.states[at], of_word[c], words[at])
+
+    def exponentials(self) -> tuple[np.ndarray, np.ndarray]:
+        """exp(z) and its sums. Where a sum would leave the range of the numbers, z first loses the maximum of each softmax."""
+        e = np.exp(self.z)
+        total = e.reshape(-1, CLASSES) @ ONES
+        if not (total.min() > 1e-30 and total.max() < 1e30):
+            self.z -= self.z.max(2, keepdims=True)
+            e = np.exp(self.z)
+            total = e.reshape(-1, CLASSES) @ ONES
+        return e, total
+
+    def log_p(self) -> np.ndarray:
+        """Natural log probability of each target."""
+        total = np.log(self.exponentials()[1]).reshape(2, -1).sum(0)
+        return self.z.reshape(-1)[self.order.targets].sum(0) - total[self.order.place]
+
+    def back(self, class_grad: np.ndarray, word_grad: np.ndarray, scale: float = 1) -> np.ndarray:
+        """Sets the gradients of the weights, times scale, and returns that of the states."""
+        wrong, total = self.exponentials()
+        wrong *= (np.float32(scale) / total).reshape(2, -1, 1)
+        wrong.reshape(-1)[self.order.targets.reshape(-1)] -= np.float32(scale)
+        kinds, words = wrong
+        columns, to_states = self.states.T, self.of_word[:, :-1].transpose(0, 2, 1)
+        np.dot(columns, kinds, class_grad)
+        word_grad[:] = 0
+        out = np.empty((len(words), HIDDEN), np.float32)
+        for c, at in self.order.classes:
+            own = words[at]
+            np.dot(columns[:, at], own, word_grad[c])
+            np.dot(own, to_states[c], out[at])
+        out += kinds @ self.of_class[:-1].T
+        return out.take(self.order.place, 0)
+
+
+def with_biases(p: Params) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the classes and of the words, each with its bias as the last row."""
+    return np.concatenate([p["class"], p["class_bias"][None]]), np.concatenate([p["word"], p["word_bias"][:, None]], axis=1)
+
+
+@np.errstate(over="ignore")
+def outputs(p: Params, h: np.ndarray, target: np.ndarray, grads: Params | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Natural log probability of each target given its state; with grads, sets those of its weights and returns the states' gradient."""
+    states = np.ones((len(h), HIDDEN + 1), np.float32)
+    states[:, :-1] = h
+    out = Outputs(*with_biases(p), states, *by_class(target[None]))
+    log_p = out.log_p()
     if grads is None:
         return log_p, None
-    soft[kind, rows] -= 1
-    soft_word[word, rows] -= 1
-    wrong = np.zeros((len(h) + 1, CLASSES), np.float32)
-    wrong[:-1] = soft_word.T
-    wrong = wrong.take(row_of, 0).reshape(-1, BLOCK, CLASSES)
-    both = (soft @ states).T
-    grads["class"], grads["class_bias"] = both[:-1], both[-1]
-    sums = (np.arange(CLASSES)[:, None] == own).astype(np.float32)
-    both = (sums @ (stacked.transpose(0, 2, 1) @ wrong).reshape(len(own), -1)).reshape(CLASSES, HIDDEN + 1, CLASSES)
-    grads["word"], grads["word_bias"] = both[:, :-1], both[:, -1]
-    return log_p, soft.T @ p["class"].T + (wrong @ of_word[:, :-1].transpose(0, 2, 1)).reshape(-1, HIDDEN).take(slot, 0)
+    of_class, of_word = np.empty((HIDDEN + 1, CLASSES), np.float32), np.empty((CLASSES, HIDDEN + 1, CLASSES), np.float32)
+    back = out.back(of_class, of_word)
+    grads |= {"class": of_class[:-1], "class_bias": of_class[-1], "word": of_word[:, :-1], "word_bias": of_word[:, -1]}
+    return log_p, back
 
 
 def streams(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,91 +188,117 @@ def descend(weights: np.ndarray, memory: np.ndarray, grad: np.ndarray, rate: flo
     weights -= grad
 
 
+def windows(x: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[bool], Order, np.ndarray, np.ndarray]]:
+    """For every STEPS steps of x: the tokens read, where a document goes on (1) or begins (0), the steps at which any begins, the order of the targets, that of the tokens read and where each token begins in it."""
+    read = np.concatenate([np.full_like(x[:1], end), x[:-1]])
+    whole = len(x) - len(x) % STEPS
+    for begin, stop, steps in [*((i, min(i + 16 * STEPS, whole), STEPS) for i in range(0, whole, 16 * STEPS)), (whole, len(x), len(x) - whole)]:
+        if begin < stop:
+            target, source = (a[begin:stop].reshape((stop - begin) // steps, -1) for a in (x, read))
+            order = np.argsort(source.astype(np.int16), axis=1, kind="stable")
+            in_order = np.take_along_axis(source, order, 1)
+            new = np.diff(in_order, axis=1, prepend=-1) != 0
+            source = source.reshape(len(source), steps, -1)
+            goes_on = source != end
+            for r, k, a, at, o, n in zip(source, goes_on.astype(np.float32), (~goes_on.all(2)).tolist(), by_class(target), order, new):
+                yield r, k, a, at, o, np.flatnonzero(n)
+
+
+@np.errstate(over="ignore")
 def train(params: Params, docs: list[np.ndarray], memory: Params, rate: float = 0.15, lanes: int = 32) -> None:
     """Truncated backpropagation over the documents, in place; memory holds squared gradients.
 
-    Documents too few for UPDATES updates are gone over again.
+    Documents too few for UPDATES updates are gone over again. States are kept as columns, one a lane.
+    With F = 2 * gate - 1, old state h and proposed state g, the new state is (h - F h + g + F g) / 2. So
+    the next step's products take these four as they are, and few operations are left in each step.
     """
     x, _, _ = streams(docs, lanes)
     x = np.tile(x, (ceil(UPDATES * STEPS / len(x)), 1))
     end = docs[0][-1]
-    flat, held = flatten(params), flatten(memory)
-    p, squares = unflatten(flat), unflatten(held)["input"]
-    others = [k for k in SHAPES if k != "input"]
-    flat, held_others = flat[squares.size :], held[squares.size :]
-    last, h = np.full((1, lanes), end, np.int32), np.zeros((lanes, HIDDEN), np.float32)
-    for begin in range(0, len(x), STEPS):
-        target = x[begin : begin + STEPS]
-        read = np.concatenate([last, target[:-1]])
-        last = target[-1:]
-        keep = (read != end)[:, :, None].astype(np.float32)
-        anew = (read == end).any(1).tolist()
-        # The gate is a logistic function, written as a tanh of half its argument.
-        a = p["input"].take(read, 0)
-        to_gate, to_state, half_gate, state = 0.5 * a[:, :, :HIDDEN], a[:, :, HIDDEN:].copy(), 0.5 * p["gate"], p["state"]
-        f, gated, g = np.empty((3, *read.shape, HIDDEN), np.float32)
-        states = np.empty((len(read) + 1, lanes, HIDDEN), np.float32)
-        states[0] = h
-        for new_docs, k, ag, as_, ft, fo, gt, new in zip(anew, keep, to_gate, to_state, f, gated, g, states[1:]):
+    pack = lambda p: np.concatenate([p["gate"].ravel(), p["state"].ravel(), *(w.ravel() for w in with_biases(p))])
+    cuts = np.cumsum([HIDDEN**2, HIDDEN**2, (HIDDEN + 1) * CLASSES])
+    named = lambda flat: [a.reshape(s) for a, s in zip(np.split(flat, cuts), [(HIDDEN, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN + 1, CLASSES), (CLASSES, HIDDEN + 1, CLASSES)])]
+    table, squares, flat, held = params["input"].copy(), memory["input"].copy(), pack(params), pack(memory)
+    grad = np.empty_like(flat)
+    (gate, state, of_class, of_word), (gate_grad, state_grad, class_grad, word_grad) = named(flat), named(grad)
+
+    one, none = np.eye(HIDDEN, dtype=np.float32), np.zeros((HIDDEN, HIDDEN), np.float32)
+    signs = np.array([0.25, -0.25, 0.25, 0.25], np.float32)[:, None]
+    to_gate = np.block([[none, none, none, none, one / 2], [one / 2, -one / 2, one / 2, one / 2, none]])
+    to_state, to_old = np.concatenate([one, none, none, none], axis=1), np.concatenate([none, none, one, none, one, one], axis=1)
+    # Each step's rows: the token's part of the gate and of the state, F, h, F h, g, F g. The first step is the one before the window.
+    rows = np.zeros((STEPS + 1, 7, HIDDEN, lanes), np.float32)
+    flat_rows = rows.reshape(-1, lanes)
+    size = 7 * HIDDEN
+    forward = [(flat_rows[i - 4 * HIDDEN : i + HIDDEN], flat_rows[i + 2 * HIDDEN : i + 4 * HIDDEN], flat_rows[i + HIDDEN : i + 5 * HIDDEN], *rows[i // size, 2:]) for i in range(size, len(flat_rows), size)]
+    # Each step's gradients: of the gate's argument, of the proposed state's argument and of h, through the new state; of the
+    # gate's argument and of h, through the gated state; then the gradient that the outputs give the step before.
+    parts = np.zeros((STEPS, 6, HIDDEN, lanes), np.float32)
+    by = np.empty((5, STEPS, HIDDEN, lanes), np.float32)  # what they are multiplied by
+    backward = [(by[:3, i], p[:3], p[1], by[3:, i], p[3:5], p.reshape(-1, lanes)) for i, p in enumerate(parts)]
+    d, through = np.empty((2, HIDDEN, lanes), np.float32)
+    states = np.ones((STEPS, lanes, HIDDEN + 1), np.float32)
+
+    dot, multiply, tanh = np.dot, np.multiply, np.tanh  # looked up once: the loops over the steps are short
+    for read, keep, anew, at, order, first in windows(x, end):
+        n = len(read)
+        rows[1 : n + 1, :2] = table.take(read, 0).transpose(0, 2, 1).reshape(n, 2, HIDDEN, lanes)
+        np.multiply(gate.T[:, None], signs, to_gate[:HIDDEN, : 4 * HIDDEN].reshape(HIDDEN, 4, HIDDEN))
+        np.multiply(state.T[:, None], 0.5, to_state[:, 2 * HIDDEN :].reshape(HIDDEN, 2, HIDDEN))
+        to_old[:, :HIDDEN] = to_old[:, 3 * HIDDEN : 4 * HIDDEN] = gate
+        for new_docs, k, (before, gate_and_old, gated, f, h, fh, g, fg) in zip(anew, keep, forward):
             if new_docs:
-                h = h * k
-            np.dot(h, half_gate, ft)
-            np.add(ft, ag, ft)
-            np.tanh(ft, ft)
-            np.add(ft, 1, ft)
-            np.multiply(ft, 0.5, ft)
-            np.multiply(ft, h, fo)
-            np.dot(fo, state, gt)
-            np.add(gt, as_, gt)
-            np.tanh(gt, gt)
-            np.subtract(gt, h, new)
-            np.multiply(new, ft, new)
-            np.add(new, h, new)
-            h = new
-        old = states[:-1] * keep
-        grads: Params = {}
-        _, back = outputs(p, states[1:].reshape(-1, HIDDEN), target.ravel(), grads)
-        # What each step's gradients are multiplied by on their way back, for all steps at once: those of
-        # the new state, then those that came through the gated state; towards the gate, then the old state.
-        slope = f * (1 - f)
-        to_g = f * (1 - g * g)
-        by = np.empty((len(read), 2, 2, lanes, HIDDEN), np.float32)
-        np.multiply(g - old, slope, by[:, 0, 0])
-        np.subtract(1, f, by[:, 0, 1])
-        np.multiply(old, slope, by[:, 1, 0])
-        by[:, 1, 1] = f
-        df, dg = np.empty((len(read), 2, lanes, HIDDEN), np.float32), np.empty(read.shape + (HIDDEN,), np.float32)
-        gate_back, state_back = p["gate"].T.copy(), state.T.copy()
-        later = np.zeros((lanes, HIDDEN), np.float32)
-        both, parts = np.empty((2, 1, lanes, HIDDEN), np.float32), np.empty((2, 2, lanes, HIDDEN), np.float32)
-        (d,), (through,) = both
-        first, second = parts
-        for new_docs, k, dt, dft, dgt, to_gt, by_t in zip(anew[::-1], *(x[::-1] for x in (keep, back.reshape(old.shape), df, dg, to_g, by))):
-            np.add(dt, later, d)
-            np.multiply(d, to_gt, dgt)
-            np.dot(dgt, state_back, through)
-            np.multiply(both, by_t, parts)
-            np.add(first, second, dft)
-            np.dot(dft[0], gate_back, later)
-            np.add(later, dft[1], later)
+                before = before.copy()
+                before[: 4 * HIDDEN] *= k
+            dot(to_gate, before, gate_and_old)
+            tanh(f, f)
+            multiply(f, h, fh)
+            dot(to_state, gated, g)
+            tanh(g, g)
+            multiply(f, g, fg)
+        f, h, _, g = rows[1 : n + 1, 2:6].transpose(1, 0, 2, 3).copy()
+        change = g - h
+        new = f * change
+        new += g
+        new += h
+        new *= 0.5
+        states[:n, :, :-1] = new.transpose(0, 2, 1)
+        back = Outputs(of_class, of_word, states[:n].reshape(-1, HIDDEN + 1), at).back(class_grad, word_grad, 1 / read.size).reshape(n, lanes, HIDDEN).transpose(0, 2, 1)
+
+        to_slope, to_new, stays, to_slope_gated, taken = by[:, :n]
+        np.multiply(f, 0.5, taken)
+        taken += 0.5
+        np.subtract(1, taken, stays)
+        np.multiply(taken, stays, f)
+        np.multiply(change, f, to_slope)
+        np.multiply(h, f, to_slope_gated)
+        np.multiply(g, g, g)
+        np.subtract(1, g, g)
+        np.multiply(g, taken, to_new)
+        parts[1:n, 5] = back[:-1]
+        d[:] = back[-1]
+        for new_docs, k, (by_new, of_new, dg, by_gated, of_gated, old) in zip(anew[::-1], keep[::-1], backward[n - 1 :: -1]):
+            multiply(by_new, d, of_new)
+            dot(state, dg, through)
+            multiply(by_gated, through, of_gated)
             if new_docs:
-                later *= k
-        df, dg = df[:, 0].reshape(-1, HIDDEN), dg.reshape(-1, HIDDEN)
-        grads["state"], grads["gate"] = gated.reshape(-1, HIDDEN).T @ dg, old.reshape(-1, HIDDEN).T @ df
-        scale = np.float32(1 / target.size)
-        # Only tokens that were read have a gradient: the difference of running sums in their order.
-        n = np.bincount(read.ravel())
-        at = np.flatnonzero(n)
-        order = np.argsort(read.astype(np.int16), axis=None, kind="stable")
-        sums = np.concatenate([df, dg], axis=1).take(order, 0).cumsum(0, np.float64).take(np.cumsum(n[at]) - 1, 0)
-        sums[1:] -= sums[:-1].copy()
-        grad = sums.astype(np.float32)
-        grad *= scale
-        own, own_squares = p["input"].take(at, 0), squares.take(at, 0)
-        descend(own, own_squares, grad, rate)
-        p["input"][at], squares[at] = own, own_squares
-        grad = np.concatenate([grads[k].ravel() for k in others])
-        grad *= scale
-        descend(flat, held_others, grad, rate)
-    params.update(p)
-    memory.update(unflatten(held))
+                old = old.copy()
+                old[: 5 * HIDDEN] *= k
+            dot(to_old, old, d)
+        parts[:n, 0] += parts[:n, 3]
+        arguments = parts[:n, :2].reshape(n, 2 * HIDDEN, lanes).transpose(0, 2, 1).copy()
+        both = (rows[1 : n + 1, 3:5].reshape(n, 2 * HIDDEN, lanes) @ arguments).sum(0)
+        gate_grad[:] = both[:HIDDEN, :HIDDEN]
+        np.multiply(both[:HIDDEN, HIDDEN:] + both[HIDDEN:, HIDDEN:], 0.5, state_grad)
+        # Only tokens that were read have a gradient. Two numbers are added up at once, as one complex number.
+        in_order = arguments.reshape(-1, 2 * HIDDEN).take(order, 0)
+        sums = np.add.reduceat(in_order.view(np.complex64), first, 0).view(np.float32)
+        tokens = read.reshape(-1)[order[first]]
+        own, own_squares = table.take(tokens, 0), squares.take(tokens, 0)
+        descend(own, own_squares, sums, rate)
+        table[tokens], squares[tokens] = own, own_squares
+        descend(flat, held, grad, rate)
+        rows[0] = rows[n]
+    for p, inputs, packed in ((params, table, flat), (memory, squares, held)):
+        gate, state, of_class, of_word = named(packed)
+        p.update({"input": inputs, "gate": gate, "state": state, "class": of_class[:-1], "class_bias": of_class[-1], "word": of_word[:, :-1], "word_bias": of_word[:, -1]})

@@ -3,7 +3,8 @@
 Two scores come from the training documents: the sum of smoothed word frequencies, and a gated
 recurrent model's probability of the text. Both learn from every training document. The recurrent
 model learns in many tasks at once, each on its own share of the documents; the tasks' weights are
-averaged after each pass.
+averaged after each pass. Texts are split into words once to count them and once to replace them by
+the model's ids, which are stored: training and scoring read those.
 """
 from __future__ import annotations
 
@@ -63,14 +64,6 @@ class Vocabulary:
         ids[others] = np.arange(WORD_ID, WORD_ID + len(others))
         order = np.argsort(words)
         self.words, self.counts, self.ids = words[order], counts[order], ids[order]
-        named = np.r_[np.uint64(END), words[others]]
-        order = np.argsort(named)
-        self.named, self.named_ids = named[order], np.r_[END_ID, ids[others]].astype(np.int32)[order]
-
-    def output_ids(self, h: np.ndarray) -> np.ndarray:
-        """The output id of each token, found among the words that the model tells apart."""
-        at = np.minimum(np.searchsorted(self.named, h), len(self.named) - 1)
-        return np.where(self.named[at] == h, self.named_ids[at], np.int32(RARE_ID))
 
     def look_up(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each token is common, its count (0 if not), and its output id."""
@@ -81,8 +74,13 @@ class Vocabulary:
         return there, np.where(there, self.counts[at], 0), np.where(there, self.ids[at], np.where(h == END, END_ID, RARE_ID)).astype(np.int32)
 
 
+def id_arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The output ids of each document, from the column ids, which holds two bytes for each."""
+    return [np.frombuffer(ids, np.int16) for ids in batch.column("ids").to_pylist()]
+
+
 def trained_model(texts: DataFrame, vocabulary: Vocabulary, total: int) -> Params:
-    """Weights learnt from texts (text): the average, by tokens, of what the tasks learnt in each pass."""
+    """Weights learnt from texts (ids): the average, by tokens, of what the tasks learnt in each pass."""
     counts = np.zeros(OUTPUTS)
     np.add.at(counts, vocabulary.ids, vocabulary.counts)
     counts[RARE_ID] = max(0, total - counts[1:].sum())
@@ -94,7 +92,7 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary, total: int) -> Param
             memory = {k: np.full(s, 1e-4, np.float32) for k, s in SHAPES.items()}
             seen = 0
             for batch in batches:
-                docs = [ids for h, ends in tokens(batch) for ids in np.split(vocabulary.output_ids(h), ends[:-1])]
+                docs = id_arrays(batch)
                 if docs:
                     train(own, docs, memory)
                 seen += sum(map(len, docs))
@@ -102,7 +100,7 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary, total: int) -> Param
                 flat = flatten(own).astype(np.float64) * seen
                 yield pa.RecordBatch.from_arrays([pa.array(range(-1, len(flat)), pa.int32()), pa.array(np.r_[seen, flat])], names=["i", "x"])
 
-        sums = texts.select("text").mapInArrow(learn, "i int, x double").groupBy("i").agg(F.sum("x").alias("x")).orderBy("i").toArrow()
+        sums = texts.select("ids").mapInArrow(learn, "i int, x double").groupBy("i").agg(F.sum("x").alias("x")).orderBy("i").toArrow()
         if sums.num_rows:
             x = sums.column("x").to_numpy()
             p = unflatten(x[1:] / x[0])
@@ -124,12 +122,11 @@ def language_model_scores(docs: DataFrame, learns: Column) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     common = counts.orderBy(F.desc("c"), "word").limit(COMMON).toArrow()
     vocabulary = Vocabulary(common.column("word").to_numpy().astype(np.int64).view(np.uint64), common.column("c").to_numpy())
-    model = trained_model(texts.where("learns"), vocabulary, total)
     named = vocabulary.ids != RARE_ID
     base_of = np.log10(total + 0.5 * (distinct + 1))
     rare_of = np.log10(total - int(vocabulary.counts[named].sum()) + 0.5 * (distinct - int(named.sum()) + 1))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -140,18 +137,26 @@ def language_model_scores(docs: DataFrame, learns: Column) -> DataFrame:
                 # Sums over each text's tokens.
                 n, known, others, log_all, log_others = (np.add.reduceat(x, np.r_[0, ends[:-1]], dtype=x.dtype if x.dtype == float else np.int64) for x in (np.ones_like(there), there, unnamed, log_c, log_c * unnamed))
                 rows.append((n, known, log_all - n * base_of, log_others - others * rare_of))
-                ids.extend(np.split(own, ends[:-1])), rare.append(h[~there].astype(np.int64))
+                ids.extend(x.tobytes() for x in np.split(own.astype(np.int16), ends[:-1]))
+                rare.append(h[~there].astype(np.int64))
             n, known, base, rest = map(np.concatenate, zip(*rows))
             ends = np.r_[0, np.cumsum(n - known)]
-            likely = log_likelihoods(model, ids) / np.log(10) + rest
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), batch.column("learns"), pa.array(n), pa.array(known), pa.array(base), pa.array(likely), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare)))], names=["doc_id", "key", "learns", "n_tokens", "known", "base", "likely", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), batch.column("learns"), pa.array(n), pa.array(known), pa.array(base), pa.array(rest), pa.array(ids, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare)))], names=["doc_id", "key", "learns", "n_tokens", "known", "base", "rest", "ids", "rare"])
+
+    encoded = stored(texts.mapInArrow(encode, "doc_id long, key long, learns boolean, n_tokens long, known long, base double, rest double, ids binary, rare array<long>"), "encoded")
+    model = trained_model(encoded.where("learns"), vocabulary, total)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likely = log_likelihoods(model, id_arrays(batch)) / np.log(10) + batch.column("rest").to_numpy()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(likely)], names=[*batch.schema.names[:-2], "likely"])
 
-    scored = stored(texts.mapInArrow(score, "doc_id long, key long, learns boolean, n_tokens long, known long, base double, likely double, rare array<long>"), "scored")
-    rare = scored.select("key", F.explode("rare").alias("word")).groupBy("key", "word").agg(F.count("*").alias("times"))
+    scored = stored(encoded.drop("rare").mapInArrow(score, "doc_id long, key long, learns boolean, n_tokens long, known long, base double, likely double"), "scored")
+    rare = encoded.select("key", F.explode("rare").alias("word")).groupBy("key", "word").agg(F.count("*").alias("times"))
     rare = rare.join(counts, "word", "left").groupBy("key").agg(F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("log_c"))
     # Rows that repeat id and text were added up under one key.
     copies = scored.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
-    out = scored.drop("rare").join(rare, "key", "left").join(copies, "key", "left")
+    out = scored.join(rare, "key", "left").join(copies, "key", "left")
     share = lambda c: F.coalesce(F.col(c) / F.coalesce("copies", F.lit(1)), F.lit(0))
     return out.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", (F.col("known") + share("more")).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + share("log_c")).alias("base_score"), (F.col("likely") + share("log_c")).alias("score"))
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_benchmark
-from lifelens.llm import scoring
+from lifelens.llm import recurrent, scoring
 from lifelens.llm.decontamination import benchmark_leaks
 from lifelens.llm.encoding import decode_tokens, encode_texts, round_trip_digests
 from lifelens.llm.hashing import word_hashes
 from lifelens.llm.languages import identify_language, language_profiles
-from lifelens.llm.recurrent import OUTPUTS, flatten, log_likelihoods, new_params, outputs, unflatten
+from lifelens.llm.recurrent import OUTPUTS, flatten, log_likelihoods, new_params, outputs, train, unflatten
 from lifelens.llm.scoring import language_model_scores
 from lifelens.llm.sharding import shard_by_size
 from tests.llm.rows import SCHEMA, distinct_texts, documents
@@ -125,6 +125,18 @@ def test_model_learns_from_every_training_document(docs, monkeypatch):
     assert sorted(learnt) == sorted(i for i, *_ in documents() if i is not None and i % 2 == 0)
 
 
+def test_training_reads_ids_and_no_text(docs, monkeypatch):
+    """Each text is split into words before the training passes, not in each of them."""
+    given = []
+    train = scoring.trained_model
+    monkeypatch.setattr(scoring, "trained_model", lambda texts, *rest: given.append(texts) or train(texts, *rest))
+    language_model_scores(docs, F.lit(True))
+    assert "text" not in given[0].columns
+    for r in given[0].where("doc_id IS NOT NULL").collect():
+        ids = np.frombuffer(r.ids, np.int16)
+        assert len(ids) == len((distinct_texts()[r.doc_id] or "").encode().split()) + 1 and ids[-1] == scoring.END_ID
+
+
 def test_tokens_of_several_texts_at_once():
     texts = [None, "The cat", "", " a\tB  c ", "the", None]
     ((h, ends),) = scoring.tokens(pa.record_batch({"text": pa.array([t and t.encode() for t in texts], pa.binary())}))
@@ -166,6 +178,31 @@ def test_gradients_of_the_model():
     assert not grads["word"][5].any()
 
 
+def test_large_weights_keep_probabilities_finite():
+    p = new_params(np.arange(OUTPUTS))
+    h, target = np.ones((OUTPUTS, p["class"].shape[0]), np.float32), np.arange(OUTPUTS)
+    p["class_bias"] += 200
+    p["word_bias"] -= 300
+    assert np.exp(outputs(p, h, target)[0].astype(float)).sum() == pytest.approx(1, rel=1e-3)
+
+
+def test_training_gradients(monkeypatch):
+    """Squared gradients of one update, against differences of the documents' likelihood; two documents share a lane."""
+    monkeypatch.setattr(recurrent, "UPDATES", 1)
+    rng = np.random.default_rng(3)
+    p = {k: 4 * v if k in ("input", "gate", "state", "class") else v for k, v in new_params(np.ones(OUTPUTS)).items()}
+    docs = [np.r_[rng.integers(2, 6, n - 1), 1] for n in (24, 12, 12)]
+    memory = {k: np.zeros_like(v) for k, v in p.items()}
+    train({k: v.copy() for k, v in p.items()}, docs, memory, lanes=2)
+    for name, at in (("gate", (3, 1)), ("gate", (8, 12)), ("state", (0, 5)), ("state", (7, 7)), ("input", (1, 4)), ("input", (3, 20)), ("class", (2, 0)), ("word", (0, 3, 4))):
+        was, loss = p[name][at], []
+        for change in (0.02, -0.02):
+            p[name][at] = was + change
+            loss.append(log_likelihoods(p, docs).sum() / 48)
+        p[name][at] = was
+        assert np.sqrt(memory[name][at]) == pytest.approx(abs(loss[0] - loss[1]) / 0.04, rel=0.03, abs=1e-4)
+
+
 def test_shards(docs):
     out = shard_by_size(docs, 4).collect()
     sizes = Counter()
